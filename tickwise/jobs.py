@@ -341,3 +341,110 @@ def request_latest_leverage(spark: SparkSession, base: str, alias: bool = False)
     """The leverage each symbol holds after all accepted submissions, in arrival order."""
     parsed = ing.parse_leverage_requests(_read(spark, base, "leverage_requests"), alias)
     return ing.latest_from_requests(ing.accepted_leverage(parsed))
+
+
+# Streaming jobs ---------------------------------------------------------------------
+# Each reads its logs as file streams from ``base`` (picking a table's files
+# by name), runs until it has caught up with the files present, and returns
+# the table it maintains or publishes, read back.
+
+def _stream(spark: SparkSession, base: str, name: str):
+    from tickwise.streaming.common import stream_source
+    use_utc(spark)
+    return stream_source(spark, base, name, file_glob=f"{name}.parquet")
+
+
+def total_counts_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Live totals per symbol, resolved to each symbol's last published total."""
+    from tickwise.streaming.publish import publish_totals, published_totals
+    root, ck = scratch_path(spark, "total_counts"), scratch_path(spark, "checkpoints")
+    sink = publish_totals(spark, _stream(spark, base, "quote_log"), root, ck)
+    return published_totals(sink)
+
+
+def stream_total_changelog(spark: SparkSession, base: str) -> DataFrame:
+    """The running-total changelog: changed totals per micro-batch, with the batch id."""
+    from tickwise.streaming.publish import TOTALS, publish_totals
+    root, ck = scratch_path(spark, "total_changelog"), scratch_path(spark, "checkpoints")
+    return publish_totals(spark, _stream(spark, base, "quote_log"), root, ck).read(TOTALS)
+
+
+def window_counts_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Live 30 s window counts, resolved to the last revision per (symbol, startTime)."""
+    from tickwise.streaming.publish import publish_window_counts, published_windows
+    root, ck = scratch_path(spark, "window_counts"), scratch_path(spark, "checkpoints")
+    return published_windows(publish_window_counts(spark, _stream(spark, base, "quote_log"), root, ck))
+
+
+def stream_late_records(spark: SparkSession, base: str) -> DataFrame:
+    """Side stream of the quotes refused by the live window counts."""
+    from tickwise.streaming.publish import LATE, publish_late_records
+    root, ck = scratch_path(spark, "late_records"), scratch_path(spark, "checkpoints")
+    return publish_late_records(spark, _stream(spark, base, "quote_log"), root, ck).read(LATE)
+
+
+def leverage_table_sync(spark: SparkSession, base: str) -> DataFrame:
+    """The leverage table maintained from the leverage log stream."""
+    from tickwise.streaming.tables import leverage_table, sync_leverage_table
+    root, ck = scratch_path(spark, "leverage_table"), scratch_path(spark, "checkpoints")
+    return leverage_table(spark, sync_leverage_table(spark, _stream(spark, base, "leverage_log"), root, ck))
+
+
+def window_store_sync(spark: SparkSession, base: str) -> DataFrame:
+    """The window store maintained from the published window changelog stream."""
+    from tickwise.streaming.tables import sync_window_store, window_store
+    root, ck = scratch_path(spark, "window_store_sync"), scratch_path(spark, "checkpoints")
+    return window_store(spark, sync_window_store(spark, _stream(spark, base, "window_updates"), root, ck))
+
+
+def quote_topology_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The whole quote dataflow as streams; returns the processed quotes it published."""
+    from tickwise.streaming.topology import run_topology
+    root, ck = scratch_path(spark, "topology"), scratch_path(spark, "checkpoints")
+    out = run_topology(spark, lambda: _stream(spark, base, "quote_log"),
+                       _stream(spark, base, "leverage_log"), root, ck)
+    from tickwise.streaming.topology import PROCESSED as STREAM_PROCESSED
+    return out["processed"].read(STREAM_PROCESSED).select(
+        "seq", "symbol", "tradeValue", "tradeTime", "leverage", "route")
+
+
+def stream_leverage_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Leverage read requests answered as they arrive against the live leverage table."""
+    from tickwise.streaming.tables import sync_leverage_table
+    from tickwise.streaming.topology import LEVERAGE_ANSWERS, answer_leverage_requests
+    root, ck = scratch_path(spark, "leverage_service"), scratch_path(spark, "checkpoints")
+    table = sync_leverage_table(spark, _stream(spark, base, "leverage_log"), f"{root}/table", f"{ck}/table")
+    answers = answer_leverage_requests(spark, _stream(spark, base, "read_requests"), table,
+                                       f"{root}/answers", f"{ck}/answers")
+    return answers.read(LEVERAGE_ANSWERS).select("request_id", "symbol", "leverage")
+
+
+def stream_recent_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Past-minutes requests answered as they arrive against the live window store."""
+    from tickwise.streaming.publish import publish_window_counts, published_windows
+    from tickwise.streaming.topology import COUNT_ANSWERS, answer_count_requests
+    root, ck = scratch_path(spark, "count_service"), scratch_path(spark, "checkpoints")
+    windows = publish_window_counts(spark, _stream(spark, base, "quote_log"), f"{root}/windows",
+                                    f"{ck}/windows")
+    answers = answer_count_requests(spark, _stream(spark, base, "read_requests"),
+                                    lambda: published_windows(windows), f"{root}/answers",
+                                    f"{ck}/answers")
+    return answers.read(COUNT_ANSWERS).select("request_id", "symbol", "count", "start", "end")
+
+
+def quote_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Validated quote requests appended to a quote log; returns the accepted records."""
+    from tickwise.streaming.topology import QUOTE_LOG_OUT, ingest_requests
+    root, ck = scratch_path(spark, "quote_ingest"), scratch_path(spark, "checkpoints")
+    log = ingest_requests(spark, _stream(spark, base, "quote_requests"), "quote", root, ck)
+    return log.read(QUOTE_LOG_OUT).select("request_id", "symbol", "tradeValue", "tradeTime",
+                                          "record_ms")
+
+
+def leverage_ingest(spark: SparkSession, base: str, alias: bool = False) -> DataFrame:
+    """Validated leverage requests appended to a leverage log; returns the accepted updates."""
+    from tickwise.streaming.topology import LEVERAGE_LOG_OUT, ingest_requests
+    root, ck = scratch_path(spark, "leverage_ingest"), scratch_path(spark, "checkpoints")
+    log = ingest_requests(spark, _stream(spark, base, "leverage_requests"), "leverage", root, ck,
+                          alias=alias)
+    return log.read(LEVERAGE_LOG_OUT).select("request_id", "symbol", "leverage", "record_ms")

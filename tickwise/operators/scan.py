@@ -62,15 +62,16 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartition(*keys).dropDuplicates([*keys, "seq"])
 
 
-def running_count(df: DataFrame, keys: list[str], order: str, bucket: str,
+def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,
                   out: str = "count") -> DataFrame:
     """Adds ``out``: rows with the same ``keys`` and ``order`` up to the row's own.
 
-    ``order`` must be unique within ``keys`` and ``bucket`` must be an
-    increasing function of it.
+    ``order`` (one column or several) must be unique within ``keys`` and
+    ``bucket`` must not decrease along it.
     """
     parts = [*keys, bucket]
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(order)))
+    order_cols = [order] if isinstance(order, str) else list(order)
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
     per = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
     carry = per.select(*parts, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))
