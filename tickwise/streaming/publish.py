@@ -128,3 +128,8 @@ def publish_late_records(spark: SparkSession, quote_stream: DataFrame, out_path:
 
     run_until_caught_up(quotes.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return sink
+
+
+def late_records_table(sink: CommittedTable) -> DataFrame:
+    """The late-records side stream published so far."""
+    return sink.read(LATE)
