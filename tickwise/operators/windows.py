@@ -93,12 +93,15 @@ def route_window_counts(quotes: DataFrame, size_ms: int = WINDOW_MS) -> DataFram
             .groupBy("route", "startTime", "endTime").agg(F.count(F.lit(1)).alias("count")))
 
 
-def approx_active_symbols_per_window(quote_rows: DataFrame, rsd: float = 0.01,
+def approx_active_symbols_per_window(quote_rows: DataFrame, rsd: float = 0.02,
                                      size_ms: int = WINDOW_MS) -> DataFrame:
     """Estimated distinct symbols per window (HyperLogLog++ sketches).
 
     Replayed copies repeat their symbol, so they cannot change a distinct
-    count: the raw rows are sketched map-side without a dedup shuffle.
+    count: the raw rows are sketched map-side without a dedup shuffle, and
+    only fixed-size sketches (about 3 KB at the default ``rsd``) cross the
+    network.  A relative standard error of 2 % keeps estimates within 5 %
+    plus one; small counts are estimated by linear counting, nearly exactly.
     """
     return (with_window(quote_rows.select("symbol", "record_ms"), size_ms=size_ms)
             .groupBy("startTime", "endTime")
