@@ -52,12 +52,12 @@ def _timed(spark: SparkSession, base: str, rows_per_bucket: int = ROWS_PER_BUCKE
 
 def count_per_window(spark: SparkSession, base: str) -> DataFrame:
     """Quotes per symbol in 30 s tumbling windows of publish time."""
-    return win.count_per_window(quotes(_read(spark, base, "quote_log")))
+    return win.count_per_window(quotes(_read(spark, base, "quote_log"), ["symbol", "record_ms"]))
 
 
 def count_by_symbol(spark: SparkSession, base: str) -> DataFrame:
     """Total quotes per symbol (late ones included)."""
-    return quotes(_read(spark, base, "quote_log")).groupBy("symbol").agg(
+    return quotes(_read(spark, base, "quote_log"), ["symbol"]).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("count"))
 
 
@@ -88,7 +88,7 @@ def window_total_reconcile(spark: SparkSession, base: str) -> DataFrame:
 
 def route_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Quotes per route branch and window."""
-    return win.route_window_counts(quotes(_read(spark, base, "quote_log")))
+    return win.route_window_counts(quotes(_read(spark, base, "quote_log"), ["symbol", "record_ms"]))
 
 
 def approx_active_symbols_per_window(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def approx_active_symbols_per_window(spark: SparkSession, base: str) -> DataFram
 
 def approx_heavy_symbols(spark: SparkSession, base: str) -> DataFrame:
     """Symbols holding at least 1 % of all quotes."""
-    return win.heavy_symbols(quotes(_read(spark, base, "quote_log")))
+    return win.heavy_symbols(quotes(_read(spark, base, "quote_log"), ["symbol"]))
 
 
 def symbol_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -129,27 +129,28 @@ def log_record_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def processed_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Quotes in the processed shape, leverage empty."""
-    return qt.processed_quotes(quotes(_read(spark, base, "quote_log")))
+    return qt.processed_quotes(quotes(_read(spark, base, "quote_log"),
+                                         ["symbol", "tradeValue", "tradeTime"]))
 
 
 def route_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Each quote's route branch."""
-    return qt.route_quotes(quotes(_read(spark, base, "quote_log")))
+    return qt.route_quotes(quotes(_read(spark, base, "quote_log"), ["symbol"]))
 
 
 def route_counts(spark: SparkSession, base: str) -> DataFrame:
     """Quotes per route branch."""
-    return qt.route_counts(quotes(_read(spark, base, "quote_log")))
+    return qt.route_counts(quotes(_read(spark, base, "quote_log"), ["symbol"]))
 
 
 def key_payload_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Quotes whose key differs from the payload symbol."""
-    return qt.key_payload_mismatch(quotes(_read(spark, base, "quote_log")))
+    return qt.key_payload_mismatch(quotes(_read(spark, base, "quote_log"), ["symbol", "payload_symbol"]))
 
 
 def symbol_case_variants(spark: SparkSession, base: str) -> DataFrame:
     """Symbols that differ only in letter case."""
-    return qt.symbol_case_variants(quotes(_read(spark, base, "quote_log")))
+    return qt.symbol_case_variants(quotes(_read(spark, base, "quote_log"), ["symbol"]))
 
 
 def log_replay_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +182,7 @@ def _lev_records(spark: SparkSession, base: str) -> DataFrame:
 def enrich_latest(spark: SparkSession, base: str) -> DataFrame:
     """Every quote with its symbol's current leverage, or null."""
     table = lev.latest_leverage(_lev_records(spark, base))
-    q = quotes(_read(spark, base, "quote_log")).select("seq", "symbol", "tradeValue", "tradeTime")
+    q = quotes(_read(spark, base, "quote_log"), ["symbol", "tradeValue", "tradeTime"])
     return q.join(table, "symbol", "left").select("seq", "symbol", "tradeValue", "tradeTime",
                                                   "leverage")
 
@@ -210,7 +211,8 @@ def leverage_lookup_service(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _arrived(spark: SparkSession, base: str) -> DataFrame:
-    return lev.leverage_at_arrival(quotes(_read(spark, base, "quote_log")), _lev_records(spark, base))
+    return lev.leverage_at_arrival(quotes(_read(spark, base, "quote_log"), ["symbol", "record_ms"]),
+                                   _lev_records(spark, base))
 
 
 def leverage_coverage_by_route(spark: SparkSession, base: str) -> DataFrame:

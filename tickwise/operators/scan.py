@@ -39,14 +39,21 @@ class Buckets:
         return F.floor((F.col(self.column) - F.lit(self.low)) / F.lit(self.width)).cast("long")
 
 
-def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
-    """Plans equal-width buckets of about ``rows_per_bucket`` rows over ``column``."""
+def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                  min_buckets: int | None = None) -> Buckets:
+    """Plans equal-width buckets of about ``rows_per_bucket`` rows over ``column``.
+
+    At least ``min_buckets`` buckets (default: the session's shuffle
+    partitions) are planned, so small inputs still use every core.
+    """
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                  F.count(column).alias("n")).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if not n:
         return Buckets(column, 0, 1, 1)
-    count = max(1, -(-int(n) // int(rows_per_bucket)))
+    if min_buckets is None:
+        min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    count = max(1, min_buckets, -(-int(n) // int(rows_per_bucket)))
     width = max(1, (int(hi) - int(lo)) // count + 1)
     return Buckets(column, int(lo), width, count)
 
@@ -57,9 +64,10 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str]) -> DataFrame:
     ``keys`` must be values every copy of a record shares (columns of the
     record, or functions of them such as a seq bucket); copies then meet in
     one partition and the later operators keyed by ``keys`` reuse this
-    shuffle.
+    shuffle.  Copies are identical rows, so a row-level distinct of the
+    selected columns removes them.
     """
-    return df.repartition(*keys).dropDuplicates([*keys, "seq"])
+    return df.repartition(*keys).distinct()
 
 
 def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,

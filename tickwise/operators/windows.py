@@ -39,7 +39,7 @@ def quotes_with_stream_time(quote_log: DataFrame, grace_ms: int = GRACE_MS,
     buckets, so the global running maximum costs one exchange of the log.
     The seq bucket is kept as ``_qb`` for later ordered scans.
     """
-    q = valid_quotes(quote_log)
+    q = valid_quotes(quote_log).select("seq", "symbol", "record_ms")
     buckets = order_buckets(q, "seq", rows_per_bucket)
     q = distinct_by_seq_within(q.withColumn("_qb", buckets.of()), ["_qb"])
     q = running_max_global(q, "record_ms", "seq", buckets, "_qb", "stream_ms")

@@ -29,7 +29,9 @@ PROCESSED = _schema(("seq", LongType(), True), ("symbol", StringType(), True),
 def processed_at_arrival(quote_log: DataFrame, leverage_log: DataFrame,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Distinct quotes with the leverage in force at their publish time and their route."""
-    arrived = leverage_at_arrival(quotes(quote_log), leverage_rows(leverage_log), rows_per_bucket)
+    columns = ["symbol", "tradeValue", "tradeTime", "record_ms"]
+    arrived = leverage_at_arrival(quotes(quote_log, columns), leverage_rows(leverage_log),
+                                  rows_per_bucket)
     return arrived.select("seq", "symbol", "tradeValue", "tradeTime", "record_ms", "leverage",
                           route("symbol").alias("route"))
 

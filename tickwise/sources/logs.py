@@ -33,9 +33,16 @@ def stream_table(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows repeating a seq are replayed copies of one record."""
-    return log.dropDuplicates(["seq"])
+def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``seq``: rows repeating a seq are replayed copies of one record.
+
+    Copies are identical rows, so a row-level distinct over ``seq`` and the
+    ``columns`` a job needs is the same as keeping one row per seq; it
+    aggregates by hash on the pruned columns only.
+    """
+    if columns:
+        log = log.select("seq", *[c for c in columns if c != "seq"])
+    return log.distinct()
 
 
 def valid_quotes(quote_log: DataFrame) -> DataFrame:
@@ -46,9 +53,12 @@ def valid_quotes(quote_log: DataFrame) -> DataFrame:
     return quote_log.where(F.col("symbol").isNotNull() & F.col("tradeValue").isNotNull())
 
 
-def quotes(quote_log: DataFrame) -> DataFrame:
-    """Distinct quotes: one row per seq with a non-null key and value."""
-    return distinct_records(valid_quotes(quote_log))
+def quotes(quote_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct quotes: one row per seq with a non-null key and value.
+
+    ``columns`` (besides ``seq``) limits what is kept and shuffled.
+    """
+    return distinct_records(valid_quotes(quote_log), columns)
 
 
 def leverage_rows(leverage_log: DataFrame) -> DataFrame:
