@@ -1,9 +1,9 @@
 """The leverage table: latest value per symbol, its history and as-of lookups.
 
 The leverage log is a compacted topic: for each symbol the record with the
-greatest ``seq`` decides, and a null leverage deletes the symbol.  Taking
-the maximum of ``struct(seq, leverage)`` picks that record and is unchanged
-by replayed copies, so none of these jobs needs a dedup shuffle.
+greatest ``seq`` decides, and a null leverage deletes the symbol.  Picking
+that record (``max_by`` over ``seq``) is unchanged by replayed copies, so
+none of these jobs needs a dedup shuffle.
 """
 
 from __future__ import annotations
@@ -18,15 +18,14 @@ from tickwise.operators.scan import asof_latest, order_buckets
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def _deciding(records: DataFrame) -> DataFrame:
-    return records.groupBy("symbol").agg(
-        F.max(F.struct(F.col("seq"), F.col("leverage"))).alias("_d"))
-
-
 def latest_leverage(records: DataFrame) -> DataFrame:
-    """The current leverage table: one row per symbol whose last record is not a delete."""
-    return (_deciding(records).where(F.col("_d.leverage").isNotNull())
-            .select("symbol", F.col("_d.leverage").alias("leverage")))
+    """The current leverage table: one row per symbol whose last record is not a delete.
+
+    ``max_by`` keeps the value of the greatest-seq record even when it is
+    null (a delete), and aggregates by hash with partial aggregation.
+    """
+    return (records.groupBy("symbol").agg(F.max_by("leverage", "seq").alias("leverage"))
+            .where(F.col("leverage").isNotNull()))
 
 
 def leverage_table_as_of(records: DataFrame, at_ms: int) -> DataFrame:

@@ -121,20 +121,29 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     scanned once with a running maximum; records win ties with probes.  Both
     sides are bucketed by time, so a hot key spreads over many tasks.
     """
-    rec_type = f"struct<order:bigint,value:{dict(records.dtypes)[value]}>"
+    value_type = dict(records.dtypes)[value]
     p = probes.select("*", F.col(probe_time).cast("long").alias("_t"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast(rec_type).alias("_rec"))
+                      F.lit(None).cast("long").alias("_ro"), F.lit(None).cast(value_type).alias("_rv"))
     r = records.select(F.col(key), F.col(record_time).cast("long").alias("_t"), F.lit(0).alias("_kind"),
-                       F.struct(F.col(record_order).cast("long").alias("order"),
-                                F.col(value).alias("value")).alias("_rec"))
+                       F.col(record_order).cast("long").alias("_ro"), F.col(value).alias("_rv"))
     merged = p.unionByName(r, allowMissingColumns=True)
     buckets = order_buckets(merged, "_t", rows_per_bucket)
     merged = merged.withColumn("_b", buckets.of())
+    # Within a bucket: the greatest record order so far, and that record's value.
     upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
-    local = merged.withColumn("_run", F.max("_rec").over(upto)).where(F.col("_kind") == 1)
-    per = merged.groupBy(key, "_b").agg(F.max("_rec").alias("_m"))
+    local = (merged.select("*", F.max("_ro").over(upto).alias("_lo"),
+                           F.max_by("_rv", "_ro").over(upto).alias("_lv"))
+             .where(F.col("_kind") == 1))
+    # Carry-in: the same over all earlier buckets of the key (max_by keeps a
+    # null value of the winning record, which is how deletes stay visible).
+    per = merged.groupBy(key, "_b").agg(F.max("_ro").alias("_po"), F.max_by("_rv", "_ro").alias("_pv"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(_UNBOUNDED, -1)
-    carry = per.select(key, "_b", F.max("_m").over(earlier).alias("_carry"))
-    return (local.join(carry, [key, "_b"], "left")
-            .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
-            .drop("_t", "_kind", "_rec", "_b", "_run", "_carry"))
+    carry = per.select(key, "_b", F.max("_po").over(earlier).alias("_co"),
+                       F.max_by("_pv", "_po").over(earlier).alias("_cv"))
+    joined = local.join(carry, [key, "_b"], "left")
+    use_local = F.col("_lo").isNotNull() & (F.col("_co").isNull() | (F.col("_lo") > F.col("_co")))
+    order = F.when(use_local, F.col("_lo")).otherwise(F.col("_co"))
+    chosen = F.when(use_local, F.col("_lv")).otherwise(F.col("_cv"))
+    decided = F.when(order.isNotNull(), F.struct(order.alias("order"), chosen.alias("value")))
+    return (joined.withColumn(out, decided)
+            .drop("_t", "_kind", "_ro", "_rv", "_b", "_lo", "_lv", "_co", "_cv"))

@@ -55,10 +55,8 @@ def fetch_windows(requests: DataFrame, updates: DataFrame,
     upd = updates.select("symbol", "startTime", "endTime", "count", "seq", "record_ms")
     pairs = _candidate_pairs(requests, upd, retention_ms).where(
         F.col("record_ms") <= F.col("requested_ms"))
-    reduced = pairs.groupBy("request_id", "symbol", "startTime").agg(
-        F.max(F.struct(F.col("seq"), F.col("endTime"), F.col("count"))).alias("_u"))
-    return reduced.select("request_id", "symbol", "startTime",
-                          F.col("_u.endTime").alias("endTime"), F.col("_u.count").alias("count"))
+    return pairs.groupBy("request_id", "symbol", "startTime").agg(
+        F.max_by("endTime", "seq").alias("endTime"), F.max_by("count", "seq").alias("count"))
 
 
 def fetch_static_windows(requests: DataFrame, store: DataFrame,

@@ -3,8 +3,8 @@
 The window-count changelog carries one update per window revision.  The
 store keeps, per (symbol, startTime), the update with the greatest ``seq``;
 it is keyed by symbol *and* window, never by symbol alone.  Reducing with
-``max(struct(seq, ...))`` is unchanged by replayed copies, so no dedup
-shuffle is needed, and the reduction aggregates map-side first.
+``max_by(..., seq)`` is unchanged by replayed copies, so no dedup shuffle
+is needed, and the reduction hash-aggregates map-side first.
 """
 
 from __future__ import annotations
@@ -19,10 +19,8 @@ from tickwise.sources.logs import distinct_records
 
 def window_store(updates: DataFrame) -> DataFrame:
     """Last update per (symbol, startTime): symbol, startTime, endTime, count."""
-    reduced = updates.groupBy("symbol", "startTime").agg(
-        F.max(F.struct(F.col("seq"), F.col("endTime"), F.col("count"))).alias("_u"))
-    return reduced.select("symbol", "startTime", F.col("_u.endTime").alias("endTime"),
-                          F.col("_u.count").alias("count"))
+    return updates.groupBy("symbol", "startTime").agg(
+        F.max_by("endTime", "seq").alias("endTime"), F.max_by("count", "seq").alias("count"))
 
 
 def retained(store: DataFrame, stream_ms: int | Column, retention_ms: int = RETENTION_MS) -> DataFrame:
@@ -95,8 +93,7 @@ def changelog_anomalies(updates: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
 
 def compact_totals(updates: DataFrame) -> DataFrame:
     """Each symbol's total from its greatest-seq update, as log compaction keeps it."""
-    reduced = updates.groupBy("symbol").agg(F.max(F.struct(F.col("seq"), F.col("count"))).alias("_u"))
-    return reduced.select("symbol", F.col("_u.count").alias("count"))
+    return updates.groupBy("symbol").agg(F.max_by("count", "seq").alias("count"))
 
 
 def changelog_reconcile(total_updates: DataFrame, window_updates: DataFrame) -> DataFrame:

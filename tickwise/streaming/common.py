@@ -61,5 +61,8 @@ def dedupe_by_seq(stream: DataFrame, horizon: int = REPLAY_HORIZON) -> DataFrame
 
 def resolve_latest(upserts: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """Reduces an upsert log to the row with the greatest ``order`` per key."""
+    if len(order) == 1:
+        picks = [F.max_by(c, order[0]).alias(c) for c in values]
+        return upserts.groupBy(*keys).agg(*picks)
     packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_l")
     return upserts.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])

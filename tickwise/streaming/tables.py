@@ -38,8 +38,7 @@ def sync_leverage_table(spark: SparkSession, leverage_stream: DataFrame, out_pat
         bad = batch.where(F.col("symbol").isNull()).withColumn("reason", F.lit("null_key"))
         quarantine.write(bad, batch_id, key_column="batch_id")
         reduced = (batch.where(F.col("symbol").isNotNull()).groupBy("symbol")
-                   .agg(F.max(F.struct(F.col("seq"), F.col("leverage"))).alias("_u"))
-                   .select("symbol", F.col("_u.seq").alias("seq"), F.col("_u.leverage").alias("leverage")))
+                   .agg(F.max("seq").alias("seq"), F.max_by("leverage", "seq").alias("leverage")))
         upserts.write(reduced, batch_id, key_column="batch_id")
         batch.unpersist()
 
@@ -61,9 +60,8 @@ def sync_window_store(spark: SparkSession, window_stream: DataFrame, out_path: s
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         reduced = (batch.groupBy("symbol", "startTime")
-                   .agg(F.max(F.struct(F.col("seq"), F.col("endTime"), F.col("count"))).alias("_u"))
-                   .select("symbol", "startTime", F.col("_u.seq").alias("seq"),
-                           F.col("_u.endTime").alias("endTime"), F.col("_u.count").alias("count")))
+                   .agg(F.max("seq").alias("seq"), F.max_by("endTime", "seq").alias("endTime"),
+                        F.max_by("count", "seq").alias("count")))
         upserts.write(reduced, batch_id, key_column="batch_id")
 
     run_until_caught_up(window_stream.writeStream.foreachBatch(apply), checkpoint)
