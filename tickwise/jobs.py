@@ -121,7 +121,7 @@ def log_record_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """
     bad = qt.quarantine_reasons(_read(spark, base, "quote_log"))
     table = CommittedTable(spark, scratch_path(spark, "quote_quarantine"))
-    table.write(bad, next_version(table))
+    table.write(bad, next_version(table), skip_committed=False)
     schema = _schema(*[(f.name, f.dataType, True) for f in QUOTE_LOG.fields],
                      ("reason", StringType(), True))
     return table.read(schema, latest_only=True).select("seq", "reason")
@@ -258,14 +258,14 @@ def retained_windows(spark: SparkSession, base: str, stream_ms: int | None = Non
         stream_ms = updates.agg(F.max("record_ms").alias("m")).first()["m"] or 0
     table = CommittedTable(spark, scratch_path(spark, "window_store"))
     store = st.window_store(updates).withColumn("day", st.day_of("startTime"))
-    table.write(store, next_version(table), partition_by=["day"])
+    table.write(store, next_version(table), partition_by=["day"], skip_committed=False)
     schema = _schema(*[(f.name, f.dataType, True) for f in WINDOW_UPDATES.fields
                        if f.name in ("symbol", "startTime", "endTime", "count")],
                      ("day", LongType(), True))
     cut = int(stream_ms) - RETENTION_MS
     stored = table.read(schema, latest_only=True)
     kept = stored.where((F.col("day") >= F.lit(cut // 86_400_000)) & (F.col("startTime") > F.lit(cut)))
-    table.write(kept, next_version(table), partition_by=["day"])
+    table.write(kept, next_version(table), partition_by=["day"], skip_committed=False)
     return table.read(schema, latest_only=True).select("symbol", "startTime", "endTime", "count")
 
 
@@ -278,7 +278,7 @@ def window_changelog_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Window-changelog updates that break its rules; broken updates are quarantined."""
     found = st.changelog_anomalies(_read(spark, base, "window_updates"))
     table = CommittedTable(spark, scratch_path(spark, "window_changelog_quarantine"))
-    table.write(found, next_version(table))
+    table.write(found, next_version(table), skip_committed=False)
     schema = _schema(*[(f.name, f.dataType, True) for f in WINDOW_UPDATES.fields],
                      ("problem", StringType(), True))
     return table.read(schema, latest_only=True).select("seq", "symbol", "startTime", "problem")
@@ -287,7 +287,8 @@ def window_changelog_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def compact_total_changelog(spark: SparkSession, base: str) -> DataFrame:
     """Each symbol's last published total, written as a new snapshot version."""
     table = CommittedTable(spark, scratch_path(spark, "total_counts_compacted"))
-    table.write(st.compact_totals(_read(spark, base, "total_updates")), next_version(table))
+    table.write(st.compact_totals(_read(spark, base, "total_updates")), next_version(table),
+                skip_committed=False)
     schema = _schema(("symbol", StringType(), True), ("count", LongType(), True))
     return table.read(schema, latest_only=True)
 

@@ -44,10 +44,10 @@ def run_backfill(spark: SparkSession, quote_log: DataFrame, leverage_log: DataFr
               for name in ("processed", "total_counts", "window_counts")}
     version = max(next_version(t) for t in tables.values())
     processed = processed_at_arrival(quote_log, leverage_log, rows_per_bucket)
-    tables["processed"].write(processed, version, partition_by=["route"])
+    tables["processed"].write(processed, version, partition_by=["route"], skip_committed=False)
     written = tables["processed"].read(PROCESSED, latest_only=True)
     totals = written.groupBy("symbol").agg(F.count(F.lit(1)).alias("count"))
-    tables["total_counts"].write(totals, version)
+    tables["total_counts"].write(totals, version, skip_committed=False)
     timed = quotes_with_stream_time(quote_log, grace_ms, size_ms, rows_per_bucket)
-    tables["window_counts"].write(window_counts_on_time(timed), version, partition_by=None)
+    tables["window_counts"].write(window_counts_on_time(timed), version, skip_committed=False)
     return tables
