@@ -79,13 +79,17 @@ def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket
     """
     parts = [*keys, bucket]
     order_cols = [order] if isinstance(order, str) else list(order)
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
-    per = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    # Both the rank and the bucket size come from windows over the same
+    # partitioning, and the carry-in is derived from this frame, so the
+    # input is shuffled once.
+    local = (df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
+             .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*parts))))
+    per = local.where(F.col("_local") == 1).select(*parts, "_rows")
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
-    carry = per.select(*parts, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry"))
+    carry = per.select(*parts, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_carry"))
     return (local.join(carry, parts, "inner")
             .withColumn(out, (F.col("_local") + F.col("_carry")).cast("long"))
-            .drop("_local", "_carry"))
+            .drop("_local", "_rows", "_carry"))
 
 
 def running_max_global(df: DataFrame, value: str, order: str, buckets: Buckets,
