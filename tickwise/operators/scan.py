@@ -25,6 +25,19 @@ from tickwise.config import ROWS_PER_BUCKET
 _UNBOUNDED = Window.unboundedPreceding
 
 
+def _non_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keeps rows whose ``columns`` are set.
+
+    Stating this once below a shared subtree keeps the branches of a scan
+    identical: otherwise a join infers the condition for one branch only, and
+    the shuffle below them can no longer be reused.
+    """
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df if cond is None else df.where(cond)
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Equal-width buckets over an order column."""
@@ -67,7 +80,7 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str]) -> DataFrame:
     shuffle.  Copies are identical rows, so a row-level distinct of the
     selected columns removes them.
     """
-    return df.repartition(*keys).distinct()
+    return _non_null(df, keys).repartition(*keys).distinct()
 
 
 def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,
@@ -79,6 +92,7 @@ def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket
     """
     parts = [*keys, bucket]
     order_cols = [order] if isinstance(order, str) else list(order)
+    df = _non_null(df, parts)
     # Both the rank and the bucket size come from windows over the same
     # partitioning, and the carry-in is derived from this frame, so the
     # input is shuffled once.
@@ -99,16 +113,21 @@ def running_max_global(df: DataFrame, value: str, order: str, buckets: Buckets,
     The order is global (no key).  The carry-in table has one row per bucket,
     ``buckets.count`` rows at most, so broadcasting it is bounded by the plan.
     """
-    upto = Window.partitionBy(bucket).orderBy(order).rowsBetween(_UNBOUNDED, 0)
-    local = df.withColumn("_run", F.max(value).over(upto))
-    per = df.groupBy(bucket).agg(F.max(value).alias("_bmax"))
+    part = Window.partitionBy(bucket)
+    upto = part.orderBy(order).rowsBetween(_UNBOUNDED, 0)
+    # The running maximum, the bucket's maximum and one marker row per bucket
+    # come from windows over one partitioning, so the rows shuffle once.
+    local = df.select("*", F.max(value).over(upto).alias("_run"),
+                      F.max(value).over(part).alias("_bmax"),
+                      F.row_number().over(part.orderBy(order)).alias("_rn"))
+    per = local.where(F.col("_rn") == 1).select(bucket, "_bmax")
     earlier = Window.orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
     carry = per.select(bucket, F.max("_bmax").over(earlier).alias("_carry"))
     if buckets.count <= 1_000_000:
         carry = F.broadcast(carry)
     return (local.join(carry, bucket, "left")
             .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
-            .drop("_run", "_carry"))
+            .drop("_run", "_bmax", "_rn", "_carry"))
 
 
 def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str,
@@ -130,17 +149,22 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
                       F.lit(None).cast("long").alias("_ro"), F.lit(None).cast(value_type).alias("_rv"))
     r = records.select(F.col(key), F.col(record_time).cast("long").alias("_t"), F.lit(0).alias("_kind"),
                        F.col(record_order).cast("long").alias("_ro"), F.col(value).alias("_rv"))
-    merged = p.unionByName(r, allowMissingColumns=True)
+    merged = _non_null(p.unionByName(r, allowMissingColumns=True), [key, "_t"])
     buckets = order_buckets(merged, "_t", rows_per_bucket)
     merged = merged.withColumn("_b", buckets.of())
-    # Within a bucket: the greatest record order so far, and that record's value.
-    upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
-    local = (merged.select("*", F.max("_ro").over(upto).alias("_lo"),
-                           F.max_by("_rv", "_ro").over(upto).alias("_lv"))
-             .where(F.col("_kind") == 1))
+    # Within a bucket: the greatest record order so far and that record's
+    # value, plus the same over the whole bucket for the carry-in.  All come
+    # from windows over one partitioning, so the merged rows shuffle once.
+    part = Window.partitionBy(key, "_b")
+    upto = part.orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
+    framed = merged.select(
+        "*", F.max("_ro").over(upto).alias("_lo"), F.max_by("_rv", "_ro").over(upto).alias("_lv"),
+        F.max("_ro").over(part).alias("_po"), F.max_by("_rv", "_ro").over(part).alias("_pv"),
+        F.row_number().over(part.orderBy("_t", "_kind")).alias("_rn"))
+    local = framed.where(F.col("_kind") == 1)
     # Carry-in: the same over all earlier buckets of the key (max_by keeps a
     # null value of the winning record, which is how deletes stay visible).
-    per = merged.groupBy(key, "_b").agg(F.max("_ro").alias("_po"), F.max_by("_rv", "_ro").alias("_pv"))
+    per = framed.where(F.col("_rn") == 1).select(key, "_b", "_po", "_pv")
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(_UNBOUNDED, -1)
     carry = per.select(key, "_b", F.max("_po").over(earlier).alias("_co"),
                        F.max_by("_pv", "_po").over(earlier).alias("_cv"))
@@ -150,4 +174,4 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     chosen = F.when(use_local, F.col("_lv")).otherwise(F.col("_cv"))
     decided = F.when(order.isNotNull(), F.struct(order.alias("order"), chosen.alias("value")))
     return (joined.withColumn(out, decided)
-            .drop("_t", "_kind", "_ro", "_rv", "_b", "_lo", "_lv", "_co", "_cv"))
+            .drop("_t", "_kind", "_ro", "_rv", "_b", "_lo", "_lv", "_po", "_pv", "_rn", "_co", "_cv"))
