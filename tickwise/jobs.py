@@ -211,8 +211,8 @@ def leverage_lookup_service(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _arrived(spark: SparkSession, base: str) -> DataFrame:
-    return lev.leverage_at_arrival(quotes(_read(spark, base, "quote_log"), ["symbol", "record_ms"]),
-                                   _lev_records(spark, base))
+    raw = valid_quotes(_read(spark, base, "quote_log")).select("seq", "symbol", "record_ms")
+    return lev.leverage_at_arrival(raw, _lev_records(spark, base))
 
 
 def leverage_coverage_by_route(spark: SparkSession, base: str) -> DataFrame:

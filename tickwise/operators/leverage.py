@@ -79,7 +79,7 @@ def leverage_at_arrival(quotes: DataFrame, records: DataFrame,
                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Each quote with the leverage in force at its publish time.
 
-    Adds ``leverage`` (null when none or deleted) and ``_decided`` (the
+    ``quotes`` may hold replayed copies; each record comes out once.  Adds ``leverage`` (null when none or deleted) and ``_decided`` (the
     deciding record as ``struct(order, value)``, null when there is none).
     An update published at the same instant as the quote applies to it.
     """

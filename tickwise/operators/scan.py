@@ -143,15 +143,17 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     Probes and records are merged into one time-ordered sequence per key and
     scanned once with a running maximum; records win ties with probes.  Both
     sides are bucketed by time, so a hot key spreads over many tasks.
+    Replayed copies (identical rows) on either side are dropped inside the
+    same shuffle, so callers can pass raw log rows.
     """
     value_type = dict(records.dtypes)[value]
     p = probes.select("*", F.col(probe_time).cast("long").alias("_t"), F.lit(1).alias("_kind"),
                       F.lit(None).cast("long").alias("_ro"), F.lit(None).cast(value_type).alias("_rv"))
     r = records.select(F.col(key), F.col(record_time).cast("long").alias("_t"), F.lit(0).alias("_kind"),
                        F.col(record_order).cast("long").alias("_ro"), F.col(value).alias("_rv"))
-    merged = _non_null(p.unionByName(r, allowMissingColumns=True), [key, "_t"])
+    merged = p.unionByName(r, allowMissingColumns=True)
     buckets = order_buckets(merged, "_t", rows_per_bucket)
-    merged = merged.withColumn("_b", buckets.of())
+    merged = distinct_by_seq_within(merged.withColumn("_b", buckets.of()), [key, "_b"])
     # Within a bucket: the greatest record order so far and that record's
     # value, plus the same over the whole bucket for the carry-in.  All come
     # from windows over one partitioning, so the merged rows shuffle once.

@@ -16,7 +16,7 @@ from tickwise.functions.columns import route
 from tickwise.operators.leverage import leverage_at_arrival
 from tickwise.operators.windows import quotes_with_stream_time, window_counts_on_time
 from tickwise.schemas import _schema
-from tickwise.sources.logs import leverage_rows, quotes
+from tickwise.sources.logs import leverage_rows, valid_quotes
 from tickwise.sources.sinks import CommittedTable, next_version
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -29,9 +29,8 @@ PROCESSED = _schema(("seq", LongType(), True), ("symbol", StringType(), True),
 def processed_at_arrival(quote_log: DataFrame, leverage_log: DataFrame,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Distinct quotes with the leverage in force at their publish time and their route."""
-    columns = ["symbol", "tradeValue", "tradeTime", "record_ms"]
-    arrived = leverage_at_arrival(quotes(quote_log, columns), leverage_rows(leverage_log),
-                                  rows_per_bucket)
+    raw = valid_quotes(quote_log).select("seq", "symbol", "tradeValue", "tradeTime", "record_ms")
+    arrived = leverage_at_arrival(raw, leverage_rows(leverage_log), rows_per_bucket)
     return arrived.select("seq", "symbol", "tradeValue", "tradeTime", "record_ms", "leverage",
                           route("symbol").alias("route"))
 
