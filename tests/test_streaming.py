@@ -105,7 +105,21 @@ def test_leverage_table_sync_equals_batch(spark, data_dir):
     os.makedirs(f"{work}/live")
     _land(_split(f"{data_dir}/sf0.001/leverage_log.parquet", f"{work}/staging", 3), f"{work}/live")
     src = stream_source(spark, f"{work}/live", "leverage_log", max_files_per_trigger=1)
-    table = leverage_table(spark, sync_leverage_table(spark, src, f"{work}/t", f"{work}/ck"))
+    table = leverage_table(spark, sync_leverage_table(spark, src, f"{work}/t", f"{work}/ck",
+                                                      snapshot_every=2))
     base = f"{data_dir}/sf0.001"
     expected = jobs.leverage_table_as_of(spark, base, at_ms=2 ** 62)
     assert sorted(table.collect()) == sorted(expected.collect())
+
+
+def test_window_store_sync_with_snapshots_equals_batch(spark, data_dir):
+    from tickwise.streaming.tables import sync_window_store, window_store
+    work = tempfile.mkdtemp(prefix="tickwise-store-")
+    os.makedirs(f"{work}/staging")
+    os.makedirs(f"{work}/live")
+    _land(_split(f"{data_dir}/sf0.001/window_updates.parquet", f"{work}/staging", 5), f"{work}/live")
+    src = stream_source(spark, f"{work}/live", "window_updates", max_files_per_trigger=1)
+    store = window_store(spark, sync_window_store(spark, src, f"{work}/s", f"{work}/ck", snapshot_every=2))
+    from tickwise.operators.store import window_store as reduce_store
+    expected = reduce_store(read_table(spark, f"{data_dir}/sf0.001", "window_updates"))
+    assert sorted(store.collect()) == sorted(expected.select("symbol", "startTime", "endTime", "count").collect())

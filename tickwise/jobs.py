@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import GRACE_MS, RETENTION_MS, ROWS_PER_BUCKET, WINDOW_MS
 from tickwise.operators import ingest as ing
+from tickwise.operators.joins import bounded_lookup
 from tickwise.operators import leverage as lev
 from tickwise.operators import quotes as qt
 from tickwise.operators import services as svc
@@ -181,7 +182,7 @@ def _lev_records(spark: SparkSession, base: str) -> DataFrame:
 
 def enrich_latest(spark: SparkSession, base: str) -> DataFrame:
     """Every quote with its symbol's current leverage, or null."""
-    table = lev.latest_leverage(_lev_records(spark, base))
+    table = bounded_lookup(lev.latest_leverage(_lev_records(spark, base)))
     q = quotes(_read(spark, base, "quote_log"), ["symbol", "tradeValue", "tradeTime"])
     return q.join(table, "symbol", "left").select("seq", "symbol", "tradeValue", "tradeTime",
                                                   "leverage")

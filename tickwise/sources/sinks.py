@@ -67,17 +67,25 @@ class CommittedTable:
         commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
         return True
 
-    def _paths(self, latest_only: bool) -> list[tuple[int, str]]:
+    def latest_key(self) -> int | None:
+        """The greatest committed key, or None when nothing is committed."""
+        row = self.commits().agg(F.max("key").alias("k")).first()
+        return None if row["k"] is None else int(row["k"])
+
+    def _paths(self, latest_only: bool, after_key: int | None = None) -> list[tuple[int, str]]:
         commits = self.commits()
+        if after_key is not None:
+            commits = commits.where(F.col("key") > F.lit(int(after_key)))
         if latest_only:
             commits = commits.orderBy(F.col("key").desc()).limit(1)
         # One row per committed key: metadata, bounded by the number of batches.
         return [(r["key"], f"{self.path}/data/{r['key']}-{r['attempt']}")
                 for r in commits.select("key", "attempt").collect()]
 
-    def read(self, schema: StructType, latest_only: bool = False) -> DataFrame:
-        """Reads the committed attempts (all, or the latest key only) with ``schema``."""
-        paths = self._paths(latest_only)
+    def read(self, schema: StructType, latest_only: bool = False,
+             after_key: int | None = None) -> DataFrame:
+        """Reads committed attempts with ``schema``: all, the latest, or those after a key."""
+        paths = self._paths(latest_only, after_key)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[p for _, p in paths])

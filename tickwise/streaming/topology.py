@@ -17,6 +17,7 @@ from tickwise.config import GRACE_MS, RETENTION_MS, WINDOW_MS
 from tickwise.functions.columns import route
 from tickwise.operators import ingest as ing
 from tickwise.operators import services as svc
+from tickwise.operators.joins import bounded_lookup
 from tickwise.operators.scan import order_buckets, running_count
 from tickwise.operators.store import day_of
 from tickwise.schemas import QUOTE_LOG, REQUESTS, _schema
@@ -25,9 +26,6 @@ from tickwise.streaming.common import REPLAY_HORIZON, dedupe_by_seq, run_until_c
 from tickwise.streaming.publish import publish_totals, publish_window_counts
 from tickwise.streaming.tables import leverage_table, sync_leverage_table
 
-# The leverage table is broadcast into each micro-batch's join only when it
-# has at most this many rows; larger tables are joined with a shuffle.
-BROADCAST_ROWS = 2_000_000
 
 PROCESSED = _schema(("seq", LongType(), True), ("symbol", StringType(), True),
                     ("tradeValue", DoubleType(), True), ("tradeTime", LongType(), True),
@@ -52,11 +50,6 @@ REJECTS = _schema(*[(f.name, f.dataType, True) for f in REQUESTS.fields],
                   ("reason", StringType(), True))
 
 
-def _sized_for_join(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcasts a (persisted) lookup table only when its row count is within bounds."""
-    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
-
-
 def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path: str,
                      out_path: str, checkpoint: str, horizon: int = REPLAY_HORIZON) -> CommittedTable:
     """Processed quotes: each micro-batch joined to the leverage table as it stands, then routed.
@@ -74,13 +67,12 @@ def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path
         bad = batch.where(F.col("symbol").isNull() | F.col("tradeValue").isNull())
         reason = F.when(F.col("symbol").isNull(), F.lit("null_key")).otherwise(F.lit("null_value"))
         quarantine.write(bad.withColumn("reason", reason), batch_id, key_column="batch_id")
-        table = leverage_table(spark, leverage_path).persist()
+        table = bounded_lookup(leverage_table(spark, leverage_path))
         good = batch.where(F.col("symbol").isNotNull() & F.col("tradeValue").isNotNull())
-        enriched = (good.join(_sized_for_join(table), "symbol", "left")
+        enriched = (good.join(table, "symbol", "left")
                     .select("seq", "symbol", "tradeValue", "tradeTime", "record_ms", "leverage",
                             route("symbol").alias("route")))
         processed.write(enriched, batch_id, partition_by=["route"], key_column="batch_id")
-        table.unpersist()
         batch.unpersist()
 
     run_until_caught_up(dedupe_by_seq(quote_stream, horizon).writeStream.foreachBatch(handle),
@@ -114,11 +106,9 @@ def answer_leverage_requests(spark: SparkSession, request_stream: DataFrame, lev
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         asked = batch.where(F.col("kind") == "leverage").select("request_id", "symbol")
-        table = leverage_table(spark, leverage_path).persist()
-        found = asked.join(_sized_for_join(table), "symbol", "inner").select("request_id", "symbol",
-                                                                            "leverage")
+        table = bounded_lookup(leverage_table(spark, leverage_path))
+        found = asked.join(table, "symbol", "inner").select("request_id", "symbol", "leverage")
         answers.write(found, batch_id, key_column="batch_id")
-        table.unpersist()
 
     run_until_caught_up(request_stream.writeStream.foreachBatch(handle), checkpoint)
     return answers
