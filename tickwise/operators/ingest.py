@@ -41,9 +41,9 @@ def _type_of(field: Column) -> Column:
 
 
 def _is_object(body: Column, v: Column) -> Column:
+    """A body that parses as JSON and is written as one ``{...}`` value is an object."""
     text = F.trim(body, F.lit(" \t\r\n"))
-    return (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-            & text.endswith("}") & text.startswith("{"))
+    return v.isNotNull() & text.startswith("{") & text.endswith("}")
 
 
 def _numeric_value(field: Column) -> tuple[Column, Column]:
@@ -113,22 +113,35 @@ def parse_leverage_requests(requests: DataFrame, alias: bool = False) -> DataFra
             .drop("_v"))
 
 
+def _rows_where(df: DataFrame, cond: Column, columns: list[Column]) -> DataFrame:
+    """The ``columns`` of the rows where ``cond`` holds, evaluated in one projection.
+
+    A plain filter on the validation result would be pushed below the
+    projection that parses the body, and the body would be parsed twice;
+    emitting zero or one row per input row keeps a single parse.
+    """
+    kept = F.filter(F.array(F.when(cond, F.struct(*columns))), lambda row: row.isNotNull())
+    return df.select(F.inline(kept))
+
+
 def accepted_quotes(parsed: DataFrame) -> DataFrame:
     """Accepted quote requests as typed records stamped with their arrival time."""
-    return (parsed.where(F.col("reason").isNull())
-            .select("request_id", "symbol", "tradeValue", "tradeTime",
-                    F.col("received_ms").alias("record_ms")))
+    return _rows_where(parsed, F.col("reason").isNull(),
+                       [F.col("request_id"), F.col("symbol"), F.col("tradeValue"), F.col("tradeTime"),
+                        F.col("received_ms").alias("record_ms")])
 
 
 def accepted_leverage(parsed: DataFrame) -> DataFrame:
     """Accepted leverage requests as typed updates stamped with their arrival time."""
-    return (parsed.where(F.col("reason").isNull())
-            .select("request_id", "symbol", "leverage", F.col("received_ms").alias("record_ms")))
+    return _rows_where(parsed, F.col("reason").isNull(),
+                       [F.col("request_id"), F.col("symbol"), F.col("leverage"),
+                        F.col("received_ms").alias("record_ms")])
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Rejected requests with their body and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("request_id", "received_ms", "body", "reason")
+    return _rows_where(parsed, F.col("reason").isNotNull(),
+                       [F.col("request_id"), F.col("received_ms"), F.col("body"), F.col("reason")])
 
 
 def latest_from_requests(accepted: DataFrame) -> DataFrame:
