@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.config import DAY_MS, MINUTE_MS, RETENTION_MS, WINDOW_MS
 from tickwise.functions.columns import ms_to_timestamp
-from tickwise.sources.logs import distinct_records
+from tickwise.operators.scan import distinct_by_seq_within
 
 
 def window_store(updates: DataFrame) -> DataFrame:
@@ -71,9 +71,10 @@ def changelog_anomalies(updates: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
     Rules: ``misaligned`` start, ``bad_end``, ``non_positive`` count,
     ``count_decrease`` against the previous update of the same window, and
     ``before_start`` emission.  The previous-update lookup is a window per
-    (symbol, startTime), a group that holds one window's revisions only.
+    (symbol, startTime), a group that holds one window's revisions only;
+    copies are dropped in the same shuffle.
     """
-    distinct = distinct_records(updates)
+    distinct = distinct_by_seq_within(updates, ["symbol", "startTime"])
     prev = F.lag("count").over(Window.partitionBy("symbol", "startTime").orderBy("seq"))
     checked = distinct.withColumn("_prev", prev)
     rules = [
