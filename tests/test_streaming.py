@@ -123,3 +123,63 @@ def test_window_store_sync_with_snapshots_equals_batch(spark, data_dir):
     from tickwise.operators.store import window_store as reduce_store
     expected = reduce_store(read_table(spark, f"{data_dir}/sf0.001", "window_updates"))
     assert sorted(store.collect()) == sorted(expected.select("symbol", "startTime", "endTime", "count").collect())
+
+
+def _staged_table(data_dir, name, parts):
+    work = tempfile.mkdtemp(prefix=f"tickwise-{name}-")
+    os.makedirs(f"{work}/staging")
+    os.makedirs(f"{work}/live")
+    files = _split_by(f"{data_dir}/sf0.001/{name}.parquet", f"{work}/staging", parts,
+                      "request_id" if "request" in name else "seq")
+    return work, files
+
+
+def _split_by(src: str, folder: str, parts: int, key: str) -> list[str]:
+    table = pq.read_table(src)
+    table = table.take(pc.sort_indices(table, sort_keys=[(key, "ascending")]))
+    size = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * size, size), path)
+        paths.append(path)
+    return paths
+
+
+def test_ingest_resumes_and_ignores_replays(spark, data_dir):
+    from tickwise.streaming.topology import QUOTE_LOG_OUT, ingest_requests
+    work, files = _staged_table(data_dir, "quote_requests", 3)
+    live = f"{work}/live"
+    src = lambda: stream_source(spark, live, "quote_requests", max_files_per_trigger=1)
+    _land(files[:2], live)
+    ingest_requests(spark, src(), "quote", f"{work}/out", f"{work}/ck")
+    replay = f"{work}/staging/replayed.parquet"
+    shutil.copy(files[0], replay)
+    _land([files[2], replay], live)
+    log = ingest_requests(spark, src(), "quote", f"{work}/out", f"{work}/ck")
+    rows = log.read(QUOTE_LOG_OUT).collect()
+    expected = jobs.quote_reject_reasons(spark, f"{data_dir}/sf0.001").count()
+    total = read_table(spark, f"{data_dir}/sf0.001", "quote_requests").count()
+    assert len(rows) == total - expected
+    assert len({r["request_id"] for r in rows}) == len(rows)
+    ordered = sorted(rows, key=lambda r: (r["record_ms"], r["request_id"]))
+    assert [r["seq"] for r in ordered] == list(range(len(rows)))
+
+
+def test_topology_stream_resumes_without_duplicates(spark, data_dir):
+    from tickwise.streaming.topology import PROCESSED, run_topology
+    work, files = _staged_table(data_dir, "quote_log", 3)
+    lev_work, lev_files = _staged_table(data_dir, "leverage_log", 2)
+    live, lev_live = f"{work}/live", f"{lev_work}/live"
+    _land(lev_files, lev_live)
+    quotes_src = lambda: stream_source(spark, live, "quote_log", max_files_per_trigger=1)
+    lev_src = lambda: stream_source(spark, lev_live, "leverage_log", max_files_per_trigger=1)
+    _land(files[:1], live)
+    run_topology(spark, quotes_src, lev_src(), f"{work}/out", f"{work}/ck")
+    _land(files[1:], live)
+    out = run_topology(spark, quotes_src, lev_src(), f"{work}/out", f"{work}/ck")
+    processed = out["processed"].read(PROCESSED)
+    expected = jobs.route_quotes(spark, f"{data_dir}/sf0.001")
+    assert sorted(processed.select("seq", "symbol", "route").collect()) == sorted(expected.collect())
+    totals = sorted(published_totals(out["totals"]).collect())
+    assert totals == sorted(jobs.count_by_symbol(spark, f"{data_dir}/sf0.001").collect())

@@ -9,8 +9,11 @@ removed.
 
 Layout::
 
-    <path>/data/<key>-<attempt>/...      data of one attempt (optionally partitioned)
-    <path>/_commits/                     JSON rows (key, attempt, committed_ms)
+    <path>/data/key=<key>/attempt=<attempt>/...   data of one attempt (optionally partitioned)
+    <path>/_commits/                               JSON rows (key, attempt, committed_ms, has_rows)
+
+All attempts share one base folder, so partitioned attempts are read
+together with partition discovery.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 _COMMIT_SCHEMA = StructType([StructField("key", LongType()), StructField("attempt", StringType()),
-                             StructField("committed_ms", LongType())])
+                             StructField("committed_ms", LongType()),
+                             StructField("has_rows", BooleanType())])
 
 
 class CommittedTable:
@@ -40,9 +44,10 @@ class CommittedTable:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
         except AnalysisException:
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-        first = rows.groupBy("key").agg(F.min(F.struct("committed_ms", "attempt")).alias("_c"))
+        first = rows.groupBy("key").agg(F.min(F.struct("committed_ms", "attempt", "has_rows")).alias("_c"))
         return first.select("key", F.col("_c.attempt").alias("attempt"),
-                            F.col("_c.committed_ms").alias("committed_ms"))
+                            F.col("_c.committed_ms").alias("committed_ms"),
+                            F.coalesce(F.col("_c.has_rows"), F.lit(True)).alias("has_rows"))
 
     def is_committed(self, key: int) -> bool:
         return self.commits().where(F.col("key") == F.lit(int(key))).limit(1).count() > 0
@@ -61,9 +66,19 @@ class CommittedTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/data/{int(key)}-{attempt}")
-        commit = self.spark.createDataFrame([(int(key), attempt, int(time.time() * 1000))],
-                                            _COMMIT_SCHEMA)
+        target = f"{self.path}/data/key={int(key)}/attempt={attempt}"
+        writer.parquet(target)
+        # An empty partitioned write leaves no partition folders (at most a
+        # schema-only file at the top); such attempts are marked so readers
+        # skip them rather than mix the two layouts.
+        has_rows = True
+        if partition_by:
+            try:
+                has_rows = self.spark.read.parquet(target).limit(1).count() > 0
+            except AnalysisException:
+                has_rows = False
+        commit = self.spark.createDataFrame(
+            [(int(key), attempt, int(time.time() * 1000), has_rows)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
         return True
 
@@ -79,8 +94,8 @@ class CommittedTable:
         if latest_only:
             commits = commits.orderBy(F.col("key").desc()).limit(1)
         # One row per committed key: metadata, bounded by the number of batches.
-        return [(r["key"], f"{self.path}/data/{r['key']}-{r['attempt']}")
-                for r in commits.select("key", "attempt").collect()]
+        return [(r["key"], f"{self.path}/data/key={r['key']}/attempt={r['attempt']}")
+                for r in commits.select("key", "attempt", "has_rows").collect() if r["has_rows"]]
 
     def read(self, schema: StructType, latest_only: bool = False,
              after_key: int | None = None) -> DataFrame:
@@ -88,7 +103,9 @@ class CommittedTable:
         paths = self._paths(latest_only, after_key)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[p for _, p in paths])
+        df = (self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+              .parquet(*[p for _, p in paths]))
+        return df.select(*schema.fieldNames())
 
 
 def next_version(table: CommittedTable) -> int:
