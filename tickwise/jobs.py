@@ -452,3 +452,28 @@ def leverage_ingest(spark: SparkSession, base: str, alias: bool = False) -> Data
     log = ingest_requests(spark, _stream(spark, base, "leverage_requests"), "leverage", root, ck,
                           alias=alias)
     return log.read(LEVERAGE_LOG_OUT).select("request_id", "symbol", "leverage", "record_ms")
+
+
+# Dataflow building blocks ----------------------------------------------------------
+
+def quote_source(spark: SparkSession, base: str) -> DataFrame:
+    """The quote log as stored, with its fixed schema (copies and bad records included)."""
+    return _read(spark, base, "quote_log")
+
+
+def leverage_source(spark: SparkSession, base: str) -> DataFrame:
+    """The leverage log as stored, deletes (null leverage) included."""
+    return _read(spark, base, "leverage_log")
+
+
+def latest_leverage(spark: SparkSession, base: str) -> DataFrame:
+    """The final leverage table: last record per symbol, deleted symbols left out."""
+    return lev.latest_leverage(_lev_records(spark, base))
+
+
+def enrich_asof(spark: SparkSession, base: str) -> DataFrame:
+    """Every quote with the leverage in force when it was published."""
+    raw = valid_quotes(_read(spark, base, "quote_log")).select(
+        "seq", "symbol", "tradeValue", "tradeTime", "record_ms")
+    arrived = lev.leverage_at_arrival(raw, _lev_records(spark, base))
+    return arrived.select("seq", "symbol", "tradeValue", "tradeTime", "leverage")
