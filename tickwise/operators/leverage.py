@@ -44,32 +44,37 @@ def leverage_history(records: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET)
 
     The state at time t is decided by the greatest-seq record published by t,
     a step function that only changes at publish times.  States are computed
-    per (symbol, time bucket) with a carry-in from earlier buckets; a period
-    ends where the next change starts, looked up in later buckets when the
-    bucket has none.
+    per (symbol, time bucket) with a carry-in from earlier buckets, all from
+    windows over one partitioning; a period ends where the next change
+    starts, looked up in later buckets when the bucket has none.
     """
-    points = (records.groupBy("symbol", "record_ms")
-              .agg(F.max(F.struct(F.col("seq"), F.col("leverage"))).alias("_m")))
+    points = records.groupBy("symbol", "record_ms").agg(
+        F.max("seq").alias("_ps"), F.max_by("leverage", "seq").alias("_pv"))
     buckets = order_buckets(points, "record_ms", rows_per_bucket)
-    points = points.withColumn("_b", buckets.of())
-    part = Window.partitionBy("symbol", "_b").orderBy("record_ms")
-    per_bucket = points.groupBy("symbol", "_b").agg(F.max("_m").alias("_bm"))
+    points = points.withColumn("_b", buckets.of()).where(F.col("_b").isNotNull())
+    part = Window.partitionBy("symbol", "_b")
+    ordered = part.orderBy("record_ms")
+    upto = ordered.rowsBetween(_UNBOUNDED, 0)
+    framed = points.select(
+        "*", F.max("_ps").over(upto).alias("_so"), F.max_by("_pv", "_ps").over(upto).alias("_sv"),
+        F.max("_ps").over(part).alias("_bo"), F.max_by("_pv", "_ps").over(part).alias("_bv"),
+        F.row_number().over(ordered).alias("_rn"))
+    per = framed.where(F.col("_rn") == 1).select("symbol", "_b", "_bo", "_bv")
     earlier = Window.partitionBy("symbol").orderBy("_b").rowsBetween(_UNBOUNDED, -1)
-    carry = per_bucket.select("symbol", "_b", F.max("_bm").over(earlier).alias("_carry"))
-    state = (points.join(carry, ["symbol", "_b"], "left")
-             .withColumn("_state", F.greatest(F.max("_m").over(part.rowsBetween(_UNBOUNDED, 0)),
-                                              F.col("_carry")))
-             .withColumn("_value", F.col("_state.leverage")))
-    previous = F.coalesce(F.lag("_state").over(part), F.col("_carry"))
-    changes = (state.withColumn("_prev", previous.getField("leverage"))
+    carry = per.select("symbol", "_b", F.max("_bo").over(earlier).alias("_co"),
+                       F.max_by("_bv", "_bo").over(earlier).alias("_cv"))
+    use_local = F.col("_co").isNull() | (F.col("_so") > F.col("_co"))
+    state = (framed.join(carry, ["symbol", "_b"], "left")
+             .withColumn("_value", F.when(use_local, F.col("_sv")).otherwise(F.col("_cv"))))
+    previous = F.when(F.col("_rn") == 1, F.col("_cv")).otherwise(F.lag("_value").over(ordered))
+    changes = (state.withColumn("_prev", previous)
                .where(~F.col("_value").eqNullSafe(F.col("_prev")))
                .select("symbol", "_b", "record_ms", "_value"))
     first_change = changes.groupBy("symbol", "_b").agg(F.min("record_ms").alias("_first"))
     later = Window.partitionBy("symbol").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
     next_bucket = first_change.select("symbol", "_b", F.min("_first").over(later).alias("_next_b"))
-    within = Window.partitionBy("symbol", "_b").orderBy("record_ms")
     return (changes.join(next_bucket, ["symbol", "_b"], "left")
-            .withColumn("valid_to_ms", F.coalesce(F.lead("record_ms").over(within), F.col("_next_b")))
+            .withColumn("valid_to_ms", F.coalesce(F.lead("record_ms").over(ordered), F.col("_next_b")))
             .where(F.col("_value").isNotNull())
             .select("symbol", F.col("_value").alias("leverage"),
                     F.col("record_ms").alias("valid_from_ms"), "valid_to_ms"))
