@@ -44,22 +44,21 @@ def leverage_history(records: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET)
 
     The state at time t is decided by the greatest-seq record published by t,
     a step function that only changes at publish times.  States are computed
-    per (symbol, time bucket) with a carry-in from earlier buckets, all from
-    windows over one partitioning; a period ends where the next change
-    starts, looked up in later buckets when the bucket has none.
+    per (symbol, time bucket) with a carry-in from earlier buckets (a hash
+    aggregate per bucket); a period ends where the next change starts,
+    looked up in later buckets when the bucket has none.
     """
     points = records.groupBy("symbol", "record_ms").agg(
         F.max("seq").alias("_ps"), F.max_by("leverage", "seq").alias("_pv"))
     buckets = order_buckets(points, "record_ms", rows_per_bucket)
     points = points.withColumn("_b", buckets.of()).where(F.col("_b").isNotNull())
-    part = Window.partitionBy("symbol", "_b")
-    ordered = part.orderBy("record_ms")
+    ordered = Window.partitionBy("symbol", "_b").orderBy("record_ms")
     upto = ordered.rowsBetween(_UNBOUNDED, 0)
     framed = points.select(
         "*", F.max("_ps").over(upto).alias("_so"), F.max_by("_pv", "_ps").over(upto).alias("_sv"),
-        F.max("_ps").over(part).alias("_bo"), F.max_by("_pv", "_ps").over(part).alias("_bv"),
         F.row_number().over(ordered).alias("_rn"))
-    per = framed.where(F.col("_rn") == 1).select("symbol", "_b", "_bo", "_bv")
+    per = points.groupBy("symbol", "_b").agg(F.max("_ps").alias("_bo"),
+                                             F.max_by("_pv", "_ps").alias("_bv"))
     earlier = Window.partitionBy("symbol").orderBy("_b").rowsBetween(_UNBOUNDED, -1)
     carry = per.select("symbol", "_b", F.max("_bo").over(earlier).alias("_co"),
                        F.max_by("_bv", "_bo").over(earlier).alias("_cv"))

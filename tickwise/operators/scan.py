@@ -93,41 +93,40 @@ def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket
     parts = [*keys, bucket]
     order_cols = [order] if isinstance(order, str) else list(order)
     df = _non_null(df, parts)
-    # Both the rank and the bucket size come from windows over the same
-    # partitioning, and the carry-in is derived from this frame, so the
-    # input is shuffled once.
-    local = (df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
-             .withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*parts))))
-    per = local.where(F.col("_local") == 1).select(*parts, "_rows")
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*parts).orderBy(*order_cols)))
+    # Rows per (keys, bucket): a hash aggregate over the same input, which
+    # reads the shuffle the window uses when the input is already partitioned
+    # by these columns.
+    per = df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
     carry = per.select(*parts, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_carry"))
     return (local.join(carry, parts, "inner")
             .withColumn(out, (F.col("_local") + F.col("_carry")).cast("long"))
-            .drop("_local", "_rows", "_carry"))
+            .drop("_local", "_carry"))
 
 
 def running_max_global(df: DataFrame, value: str, order: str, buckets: Buckets,
-                       bucket: str, out: str) -> DataFrame:
+                       bucket: str, out: str, carry_source: DataFrame | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over all rows with ``order`` up to the row's own.
 
     The order is global (no key).  The carry-in table has one row per bucket,
     ``buckets.count`` rows at most, so broadcasting it is bounded by the plan.
+    A maximum ignores repeated rows, so ``carry_source`` may be the input
+    before copies were dropped (and before its shuffle): the per-bucket
+    maxima then aggregate map-side and only one row per bucket and task is
+    shuffled.
     """
-    part = Window.partitionBy(bucket)
-    upto = part.orderBy(order).rowsBetween(_UNBOUNDED, 0)
-    # The running maximum, the bucket's maximum and one marker row per bucket
-    # come from windows over one partitioning, so the rows shuffle once.
-    local = df.select("*", F.max(value).over(upto).alias("_run"),
-                      F.max(value).over(part).alias("_bmax"),
-                      F.row_number().over(part.orderBy(order)).alias("_rn"))
-    per = local.where(F.col("_rn") == 1).select(bucket, "_bmax")
+    upto = Window.partitionBy(bucket).orderBy(order).rowsBetween(_UNBOUNDED, 0)
+    local = df.withColumn("_run", F.max(value).over(upto))
+    source = df if carry_source is None else carry_source
+    per = source.groupBy(bucket).agg(F.max(value).alias("_bmax"))
     earlier = Window.orderBy(bucket).rowsBetween(_UNBOUNDED, -1)
     carry = per.select(bucket, F.max("_bmax").over(earlier).alias("_carry"))
     if buckets.count <= 1_000_000:
         carry = F.broadcast(carry)
     return (local.join(carry, bucket, "left")
             .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
-            .drop("_run", "_bmax", "_rn", "_carry"))
+            .drop("_run", "_carry"))
 
 
 def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str,
@@ -154,19 +153,15 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     merged = p.unionByName(r, allowMissingColumns=True)
     buckets = order_buckets(merged, "_t", rows_per_bucket)
     merged = distinct_by_seq_within(merged.withColumn("_b", buckets.of()), [key, "_b"])
-    # Within a bucket: the greatest record order so far and that record's
-    # value, plus the same over the whole bucket for the carry-in.  All come
-    # from windows over one partitioning, so the merged rows shuffle once.
-    part = Window.partitionBy(key, "_b")
-    upto = part.orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
-    framed = merged.select(
-        "*", F.max("_ro").over(upto).alias("_lo"), F.max_by("_rv", "_ro").over(upto).alias("_lv"),
-        F.max("_ro").over(part).alias("_po"), F.max_by("_rv", "_ro").over(part).alias("_pv"),
-        F.row_number().over(part.orderBy("_t", "_kind")).alias("_rn"))
-    local = framed.where(F.col("_kind") == 1)
+    # Within a bucket: the greatest record order so far and that record's value.
+    upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
+    local = (merged.select("*", F.max("_ro").over(upto).alias("_lo"),
+                           F.max_by("_rv", "_ro").over(upto).alias("_lv"))
+             .where(F.col("_kind") == 1))
     # Carry-in: the same over all earlier buckets of the key (max_by keeps a
     # null value of the winning record, which is how deletes stay visible).
-    per = framed.where(F.col("_rn") == 1).select(key, "_b", "_po", "_pv")
+    # The per-bucket aggregate reads the shuffle the window uses.
+    per = merged.groupBy(key, "_b").agg(F.max("_ro").alias("_po"), F.max_by("_rv", "_ro").alias("_pv"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(_UNBOUNDED, -1)
     carry = per.select(key, "_b", F.max("_po").over(earlier).alias("_co"),
                        F.max_by("_pv", "_po").over(earlier).alias("_cv"))
@@ -176,4 +171,4 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     chosen = F.when(use_local, F.col("_lv")).otherwise(F.col("_cv"))
     decided = F.when(order.isNotNull(), F.struct(order.alias("order"), chosen.alias("value")))
     return (joined.withColumn(out, decided)
-            .drop("_t", "_kind", "_ro", "_rv", "_b", "_lo", "_lv", "_po", "_pv", "_rn", "_co", "_cv"))
+            .drop("_t", "_kind", "_ro", "_rv", "_b", "_lo", "_lv", "_co", "_cv"))

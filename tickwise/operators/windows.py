@@ -36,13 +36,15 @@ def quotes_with_stream_time(quote_log: DataFrame, grace_ms: int = GRACE_MS,
     """Distinct quotes with ``stream_ms``, their window and a ``late`` flag.
 
     Copies are dropped in the same shuffle that orders the log into seq
-    buckets, so the global running maximum costs one exchange of the log.
-    The seq bucket is kept as ``_qb`` for later ordered scans.
+    buckets, so the global running maximum costs one exchange of the log
+    (its per-bucket carry-in aggregates map-side from the raw rows).  The
+    seq bucket is kept as ``_qb`` for later ordered scans.
     """
-    q = valid_quotes(quote_log).select("seq", "symbol", "record_ms")
-    buckets = order_buckets(q, "seq", rows_per_bucket)
-    q = distinct_by_seq_within(q.withColumn("_qb", buckets.of()), ["_qb"])
-    q = running_max_global(q, "record_ms", "seq", buckets, "_qb", "stream_ms")
+    rows = valid_quotes(quote_log).select("seq", "symbol", "record_ms")
+    buckets = order_buckets(rows, "seq", rows_per_bucket)
+    rows = rows.withColumn("_qb", buckets.of())
+    q = distinct_by_seq_within(rows, ["_qb"])
+    q = running_max_global(q, "record_ms", "seq", buckets, "_qb", "stream_ms", carry_source=rows)
     q = with_window(q, size_ms=size_ms)
     return q.withColumn("late", F.col("endTime") <= F.col("stream_ms") - F.lit(grace_ms))
 
