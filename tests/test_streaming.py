@@ -60,9 +60,9 @@ def test_totals_survive_restart_and_replay(spark, data_dir, staged):
     expected = sorted(jobs.count_by_symbol(spark, f"{data_dir}/sf0.001").collect())
     _land(files[:2], live)
     src = lambda: stream_source(spark, live, "quote_log", max_files_per_trigger=1)
-    sink = publish_totals(spark, src(), f"{work}/totals", f"{work}/ck")
+    sink = publish_totals(spark, src(), f"{work}/totals", f"{work}/ck", snapshot_every=3)
     _land(files[2:], live)
-    sink = publish_totals(spark, src(), f"{work}/totals", f"{work}/ck")
+    sink = publish_totals(spark, src(), f"{work}/totals", f"{work}/ck", snapshot_every=3)
     assert sorted(published_totals(sink).collect()) == expected
     replay = f"{os.path.dirname(files[1])}/replayed-copy.parquet"
     shutil.copy(files[1], replay)
@@ -75,7 +75,7 @@ def test_window_counts_between_on_time_and_all(spark, data_dir, staged):
     work, live, files = staged
     _land(files, live)
     src = stream_source(spark, live, "quote_log", max_files_per_trigger=1)
-    got = published_windows(publish_window_counts(spark, src, f"{work}/w", f"{work}/ckw"))
+    got = published_windows(publish_window_counts(spark, src, f"{work}/w", f"{work}/ckw", snapshot_every=2))
     log = read_table(spark, f"{data_dir}/sf0.001", "quote_log")
     timed = win.quotes_with_stream_time(log)
     lo = win.window_counts_on_time(timed).withColumnRenamed("count", "lo")

@@ -66,3 +66,18 @@ def resolve_latest(upserts: DataFrame, keys: list[str], order: list[str], values
         return upserts.groupBy(*keys).agg(*picks)
     packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values])).alias("_l")
     return upserts.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
+
+
+def resolve_with_snapshot(upserts, snapshots, schema, keys: list[str], order: str,
+                          values: list[str]) -> DataFrame:
+    """Resolves an upsert log from its latest snapshot plus the upserts committed after it.
+
+    ``upserts`` and ``snapshots`` are ``CommittedTable``s keyed by batch id;
+    a snapshot written at batch n holds the resolved rows (``order`` and
+    ``values`` included) of batches up to n.
+    """
+    last = snapshots.latest_key()
+    rows = upserts.read(schema, after_key=last)
+    if last is not None:
+        rows = rows.unionByName(snapshots.read(schema, latest_only=True))
+    return resolve_latest(rows, keys, [order], [order, *[v for v in values if v != order]])

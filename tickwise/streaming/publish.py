@@ -24,7 +24,8 @@ from tickwise.operators.scan import order_buckets, running_max_global
 from tickwise.schemas import _schema
 from tickwise.sources.logs import valid_quotes
 from tickwise.sources.sinks import CommittedTable
-from tickwise.streaming.common import REPLAY_HORIZON, dedupe_by_seq, resolve_latest, run_until_caught_up
+from tickwise.streaming.common import (REPLAY_HORIZON, dedupe_by_seq, resolve_with_snapshot,
+                                       run_until_caught_up)
 
 TOTALS = _schema(("symbol", StringType(), True), ("count", LongType(), True),
                  ("batch_id", LongType(), True))
@@ -36,29 +37,46 @@ LATE = _schema(("seq", LongType(), True), ("symbol", StringType(), True),
                ("batch_id", LongType(), True))
 _MARK = _schema(("stream_ms", LongType(), True), ("batch_id", LongType(), True))
 
+# Batches between snapshots of a resolved changelog.
+SNAPSHOT_EVERY = 20
+
+
+def _snapshots(sink: CommittedTable) -> CommittedTable:
+    return CommittedTable(sink.spark, f"{sink.path}/snapshots")
+
 
 def publish_totals(spark: SparkSession, quote_stream: DataFrame, out_path: str, checkpoint: str,
-                   horizon: int = REPLAY_HORIZON) -> CommittedTable:
-    """Counts distinct quotes per symbol; each micro-batch publishes its changed totals."""
+                   horizon: int = REPLAY_HORIZON, snapshot_every: int = SNAPSHOT_EVERY) -> CommittedTable:
+    """Counts distinct quotes per symbol; each micro-batch publishes its changed totals.
+
+    Every ``snapshot_every`` batches the resolved totals are written as a
+    snapshot, so resolving the changelog reads a bounded number of batches.
+    """
     counts = (dedupe_by_seq(valid_quotes(quote_stream).select("seq", "symbol"), horizon)
               .groupBy("symbol").agg(F.count(F.lit(1)).alias("count")))
     sink = CommittedTable(spark, out_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         sink.write(batch, batch_id, key_column="batch_id")
+        if (batch_id + 1) % snapshot_every == 0:
+            _snapshots(sink).write(_resolve_totals(sink), batch_id)
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return sink
 
 
+def _resolve_totals(sink: CommittedTable) -> DataFrame:
+    return resolve_with_snapshot(sink, _snapshots(sink), TOTALS, ["symbol"], "batch_id", ["count"])
+
+
 def published_totals(sink: CommittedTable) -> DataFrame:
     """The totals changelog resolved to each symbol's last published total."""
-    return resolve_latest(sink.read(TOTALS), ["symbol"], ["batch_id"], ["count"])
+    return _resolve_totals(sink).select("symbol", "count")
 
 
 def publish_window_counts(spark: SparkSession, quote_stream: DataFrame, out_path: str,
                           checkpoint: str, grace_ms: int = GRACE_MS,
-                          size_ms: int = WINDOW_MS) -> CommittedTable:
+                          size_ms: int = WINDOW_MS, snapshot_every: int = SNAPSHOT_EVERY) -> CommittedTable:
     """Counts distinct quotes per (symbol, 30 s window) and publishes each batch's revisions.
 
     The event time of a quote's state is the end of its window, with a
@@ -82,15 +100,21 @@ def publish_window_counts(spark: SparkSession, quote_stream: DataFrame, out_path
         rows = batch.select("symbol", (end_ms - F.lit(size_ms)).alias("startTime"),
                             end_ms.alias("endTime"), "count")
         sink.write(rows, batch_id, key_column="batch_id")
+        if (batch_id + 1) % snapshot_every == 0:
+            _snapshots(sink).write(_resolve_windows(sink), batch_id)
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     return sink
 
 
+def _resolve_windows(sink: CommittedTable) -> DataFrame:
+    return resolve_with_snapshot(sink, _snapshots(sink), WINDOWS, ["symbol", "startTime"], "batch_id",
+                                 ["endTime", "count"])
+
+
 def published_windows(sink: CommittedTable) -> DataFrame:
     """The window changelog resolved to the last revision per (symbol, startTime)."""
-    return resolve_latest(sink.read(WINDOWS), ["symbol", "startTime"], ["batch_id"],
-                          ["endTime", "count"]).select("symbol", "startTime", "endTime", "count")
+    return _resolve_windows(sink).select("symbol", "startTime", "endTime", "count")
 
 
 def publish_late_records(spark: SparkSession, quote_stream: DataFrame, out_path: str,

@@ -21,7 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tickwise.schemas import LEVERAGE_LOG, _schema
 from tickwise.sources.sinks import CommittedTable
-from tickwise.streaming.common import resolve_latest, run_until_caught_up
+from tickwise.streaming.common import resolve_with_snapshot, run_until_caught_up
 
 # Batches between snapshots of a maintained table.
 SNAPSHOT_EVERY = 20
@@ -38,12 +38,9 @@ QUARANTINE = _schema(*[(f.name, f.dataType, True) for f in LEVERAGE_LOG.fields],
 def _resolved(spark: SparkSession, out_path: str, schema, keys: list[str],
               values: list[str]) -> DataFrame:
     """Latest snapshot plus later upserts, resolved by greatest seq per key (tombstones kept)."""
-    snapshots = CommittedTable(spark, f"{out_path}/snapshots")
-    last = snapshots.latest_key()
-    rows = CommittedTable(spark, f"{out_path}/upserts").read(schema, after_key=last)
-    if last is not None:
-        rows = rows.unionByName(snapshots.read(schema, latest_only=True))
-    return resolve_latest(rows, keys, ["seq"], ["seq", *values])
+    return resolve_with_snapshot(CommittedTable(spark, f"{out_path}/upserts"),
+                                 CommittedTable(spark, f"{out_path}/snapshots"),
+                                 schema, keys, "seq", values)
 
 
 def sync_leverage_table(spark: SparkSession, leverage_stream: DataFrame, out_path: str,
