@@ -41,7 +41,8 @@ def run_backfill(spark: SparkSession, quote_log: DataFrame, leverage_log: DataFr
     """Writes processed (partitioned by route), totals and on-time window counts as new versions."""
     tables = {name: CommittedTable(spark, f"{out_path}/{name}")
               for name in ("processed", "total_counts", "window_counts")}
-    version = max(next_version(t) for t in tables.values())
+    # The processed table is written first, so no other output is ever ahead of it.
+    version = next_version(tables["processed"])
     processed = processed_at_arrival(quote_log, leverage_log, rows_per_bucket)
     tables["processed"].write(processed, version, partition_by=["route"], skip_committed=False)
     written = tables["processed"].read(PROCESSED, latest_only=True)
