@@ -10,7 +10,7 @@ removed.
 Layout::
 
     <path>/data/key=<key>/attempt=<attempt>/...   data of one attempt (optionally partitioned)
-    <path>/_commits/                               JSON rows (key, attempt, committed_ms, has_rows)
+    <path>/_commits/key=<key>/                     JSON rows (attempt, committed_ms, has_rows)
 
 All attempts share one base folder, so partitioned attempts are read
 together with partition discovery.
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType([StructField("key", LongType()), StructField("attempt", StringType()),
-                             StructField("committed_ms", LongType()),
-                             StructField("has_rows", BooleanType())])
+# Commit rows live in one folder per key (``_commits/key=<key>``), so checking
+# one key reads one folder and reads after a key prune the older ones.
+_COMMIT_ROW = StructType([StructField("attempt", StringType()), StructField("committed_ms", LongType()),
+                          StructField("has_rows", BooleanType())])
+_COMMIT_SCHEMA = StructType([*_COMMIT_ROW.fields, StructField("key", LongType())])
 
 
 class CommittedTable:
@@ -38,19 +40,25 @@ class CommittedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commits(self) -> DataFrame:
-        """Committed (key, attempt) rows, the first commit of each key."""
+    def commits(self, after_key: int | None = None) -> DataFrame:
+        """Committed (key, attempt) rows, the first commit of each key (after ``after_key``)."""
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
         except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+            rows = self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        if after_key is not None:
+            rows = rows.where(F.col("key") > F.lit(int(after_key)))
         first = rows.groupBy("key").agg(F.min(F.struct("committed_ms", "attempt", "has_rows")).alias("_c"))
         return first.select("key", F.col("_c.attempt").alias("attempt"),
                             F.col("_c.committed_ms").alias("committed_ms"),
                             F.coalesce(F.col("_c.has_rows"), F.lit(True)).alias("has_rows"))
 
     def is_committed(self, key: int) -> bool:
-        return self.commits().where(F.col("key") == F.lit(int(key))).limit(1).count() > 0
+        try:
+            found = self.spark.read.schema(_COMMIT_ROW).json(f"{self.path}/_commits/key={int(key)}")
+        except AnalysisException:
+            return False
+        return found.limit(1).count() > 0
 
     def write(self, df: DataFrame, key: int, partition_by: list[str] | None = None,
               skip_committed: bool = True, key_column: str | None = None) -> bool:
@@ -77,9 +85,8 @@ class CommittedTable:
                 has_rows = self.spark.read.parquet(target).limit(1).count() > 0
             except AnalysisException:
                 has_rows = False
-        commit = self.spark.createDataFrame(
-            [(int(key), attempt, int(time.time() * 1000), has_rows)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        commit = self.spark.createDataFrame([(attempt, int(time.time() * 1000), has_rows)], _COMMIT_ROW)
+        commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits/key={int(key)}")
         return True
 
     def latest_key(self) -> int | None:
@@ -88,9 +95,7 @@ class CommittedTable:
         return None if row["k"] is None else int(row["k"])
 
     def _paths(self, latest_only: bool, after_key: int | None = None) -> list[tuple[int, str]]:
-        commits = self.commits()
-        if after_key is not None:
-            commits = commits.where(F.col("key") > F.lit(int(after_key)))
+        commits = self.commits(after_key)
         if latest_only:
             commits = commits.orderBy(F.col("key").desc()).limit(1)
         # One row per committed key: metadata, bounded by the number of batches.
