@@ -97,3 +97,38 @@ def test_store_keeps_windows_apart_and_last_update(spark):
             (3, "A", T0, T0 + 30_000, 3, T0)]
     store = st.window_store(spark.createDataFrame(rows, WINDOW_UPDATES)).collect()
     assert sorted((r["startTime"] - T0, r["count"]) for r in store) == [(0, 3), (30_000, 1)]
+
+
+def test_retention_cuts_exactly_by_window_start(spark):
+    rows = [(1, "A", T0, T0 + 30_000, 1, T0), (2, "A", T0 + 30_000, T0 + 60_000, 1, T0)]
+    store = st.window_store(spark.createDataFrame(rows, WINDOW_UPDATES))
+    kept = st.retained(store, T0 + DAY).collect()
+    assert [r["startTime"] - T0 for r in kept] == [30_000]
+
+
+def test_requests_select_windows_as_of_request_time(spark):
+    from tickwise.operators import services as svc
+    from tickwise.schemas import READ_REQUESTS
+    # Window T0 is revised at T0+40 s (count 2) and re-emitted lower at T0+90 s
+    # under a higher seq (count 1); requests see the state current when made.
+    updates = spark.createDataFrame([
+        (1, "A", T0, T0 + 30_000, 2, T0 + 40_000),
+        (2, "A", T0, T0 + 30_000, 1, T0 + 90_000),
+        (3, "a", T0, T0 + 30_000, 7, T0 + 40_000),
+    ], WINDOW_UPDATES)
+    requests = spark.createDataFrame([
+        (10, "count", "A", 5, T0 + 60_000),
+        (11, "count", "A", 5, T0 + 120_000),
+        (12, "count", "A", -1, T0 + 120_000),
+        (13, "count", "A", 2_147_483_647, T0 + 120_000),
+        (14, "count", "A", 5, T0 + 10_000),
+        (15, "leverage", "A", None, T0 + 60_000),
+    ], READ_REQUESTS)
+    asked = svc.count_requests(requests)
+    fetched = {r["request_id"]: r["count"] for r in svc.fetch_windows(asked, updates).collect()}
+    assert fetched == {10: 2, 11: 1, 13: 1}
+    # The bounds of request 13 lie before year 1, which Python datetimes cannot
+    # hold, so only ids and counts are collected.
+    summed = svc.sum_per_request(asked, svc.fetch_windows(asked, updates)).select("request_id", "count")
+    answered = {r["request_id"]: r["count"] for r in summed.collect()}
+    assert answered == {10: 2, 11: 1, 13: 1}
