@@ -63,3 +63,35 @@ def test_bucket_size_is_invisible(spark, rows, size):
     assert sorted(small.select(*cols).collect()) == sorted(big.select(*cols).collect())
     assert (sorted(win.window_count_changelog(small).collect())
             == sorted(win.window_count_changelog(big).collect()))
+
+
+@st.composite
+def leverage_cases(draw):
+    symbols = ["A", "a", "B"]
+    n_lev = draw(st.integers(min_value=0, max_value=15))
+    levs = []
+    for i in range(n_lev):
+        value = draw(st.one_of(st.none(), st.floats(min_value=0, max_value=100, allow_nan=False)))
+        levs.append((draw(st.integers(min_value=0, max_value=10_000)), draw(st.sampled_from(symbols)),
+                     value, T0 + draw(st.integers(min_value=0, max_value=20)) * 1000))
+    levs = list({r[0]: r for r in levs}.values())  # one record per seq
+    quotes = [(i, draw(st.sampled_from(symbols)), "p", 1.0, None,
+               T0 + draw(st.integers(min_value=0, max_value=20)) * 1000)
+              for i in range(draw(st.integers(min_value=1, max_value=20)))]
+    return quotes, levs
+
+
+@SETTINGS
+@given(case=leverage_cases(), size=st.integers(min_value=1, max_value=5))
+def test_leverage_at_arrival_matches_brute_force(spark, case, size):
+    from tickwise.operators.leverage import leverage_at_arrival
+    from tickwise.schemas import LEVERAGE_LOG
+    quote_rows, lev_rows = case
+    got = {r["seq"]: r["leverage"] for r in leverage_at_arrival(
+        spark.createDataFrame(quote_rows, QUOTE_LOG), spark.createDataFrame(lev_rows, LEVERAGE_LOG),
+        rows_per_bucket=size).select("seq", "leverage").collect()}
+    expected = {}
+    for seq, symbol, _, _, _, t in quote_rows:
+        seen = [r for r in lev_rows if r[1] == symbol and r[3] <= t]
+        expected[seq] = max(seen)[2] if seen else None
+    assert got == expected
