@@ -113,3 +113,12 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, length: int = 10, id_co
     return (all_docs.join(hits.join(by_item, "doc"), "doc", "left")
             .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", none).alias("items"), "doc"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", item_col: str = "item_id",
+                      text_col: str = "text") -> DataFrame:
+    """The documents, all columns, without those that hold a phrase of an item."""
+    found = mark_contaminated(docs, items, length, id_col, item_col, text_col)
+    dropped = saved(found.where("n_hit > 0").select("doc").distinct(), "dropped")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("doc"))
+    return rows.join(dropped, "doc", "left_anti").select("row.*")

@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
               .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed))
     chosen = bits_of(likely.join(texts, "text_key"), row_key(F.col("id"), F.col("text_key")))
     sets = saved(_sets(only_members(rows, row_key(F.col("id"), F.col("text_key")), chosen), words, lambda n: n)
-                 .where("size > 0"), "sets")
+                 .where("size > 0").dropDuplicates(["text_key"]), "sets")
 
     prefixed = saved(_by_rarity(sets, percent).select("text_key", "size", "prefix", F.xxhash64("size", "prefix").alias("group")), "prefixes")
     groups = prefixed.groupBy("group").agg(F.min("text_key").alias("first"), F.count(F.lit(1)).alias("members"))
@@ -151,4 +151,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     # Documents without words stay by themselves, though their texts are equal.
     return (screen.select("id", "text_key", "size").join(answer, "text_key", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "text_key"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, all columns, without those that link to one with a smaller id."""
+    found = near_duplicates(docs, percent, words, id_col, text_col)
+    dropped = saved(found.where(F.col(id_col) != F.col("component_id"))
+                    .select(F.col(id_col).alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct(), "dropped")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("dropped_id"), F.xxhash64(text_col).alias("dropped_text"))
+    return rows.join(dropped, ["dropped_id", "dropped_text"], "left_anti").select("doc.*")

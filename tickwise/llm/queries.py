@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, exact, jaccard, language, licenses, packing, token_counts
+from tickwise.llm import decontaminate, exact, jaccard, language, licenses, packing, passages, pitman_yor, quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 END_TOKEN = 2
@@ -74,3 +74,26 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 80 % of their five-word shingles."""
     return jaccard.near_duplicates(table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learned from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    model, counts = pitman_yor.learn(docs.where(~held_out(7)))
+    found = pitman_yor.score(docs, model, counts)
+    return found.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                        "base_score", "score", "perplexity")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that several documents have."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is well written and not toxic."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    metadata = [F.col("source"), F.col("lang"), F.floor(F.log2(F.col("n_chars") + 1))]
+    model = quality.learn_quality(docs, labels, metadata)
+    return quality.score_quality(docs, model, metadata).withColumn("keep", F.col("quality") >= 0.5)

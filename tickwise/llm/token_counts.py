@@ -45,12 +45,12 @@ def _counts(steps: bytes) -> np.ndarray:
 
 
 @F.udf("long")
-def _tokens_at(steps: bytes, chars: int) -> int | None:
+def _tokens_at(steps, chars):
     return None if steps is None or chars is None else int(_counts(steps[:max(0, chars)])[-1:].sum())
 
 
 @F.udf("long")
-def _longest_within(steps: bytes, budget: int) -> int | None:
+def _longest_within(steps, budget):
     if steps is None or budget is None:
         return None
     fits = np.flatnonzero(_counts(steps) <= budget)

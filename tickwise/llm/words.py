@@ -45,7 +45,8 @@ class Block(NamedTuple):
 
     first: int  # row of the first text
     rows: int
-    data: np.ndarray  # lower-cased bytes of all texts
+    raw: np.ndarray  # bytes of all texts
+    data: np.ndarray  # the same with A-Z in lower case
     edges: np.ndarray  # where each text starts in data, and the end
     row: np.ndarray  # of each word: its text, counted within the block
     start: np.ndarray
@@ -58,7 +59,7 @@ class Block(NamedTuple):
 
 
 def _hashed(first: int, data: np.ndarray, edges: np.ndarray, kind: np.ndarray) -> Block:
-    data = LOWER[data]
+    raw, data = data, LOWER[data]
     inside = kind[data]
     before, after = np.zeros_like(inside), np.zeros_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
@@ -68,12 +69,12 @@ def _hashed(first: int, data: np.ndarray, edges: np.ndarray, kind: np.ndarray) -
     up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * up[:len(data)], out=total[1:])
-    return Block(first, len(edges) - 1, data, edges, np.searchsorted(edges, start, "right") - 1, start, end,
+    return Block(first, len(edges) - 1, raw, data, edges, np.searchsorted(edges, start, "right") - 1, start, end,
                  mix((total[end] - total[start]) * down[start]))
 
 
-def word_blocks(texts: pa.Array, kind: np.ndarray) -> Iterator[Block]:
-    """Words of all texts (null: none), in blocks of about ``BLOCK_BYTES``; a longer text is a block."""
+def word_blocks(texts: pa.Array, kind: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Words of all texts (null: none), in blocks of about ``block_bytes``; a longer text is a block."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
@@ -82,7 +83,7 @@ def word_blocks(texts: pa.Array, kind: np.ndarray) -> Iterator[Block]:
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(edges, edges[first] + BLOCK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + block_bytes, "right")) - 1)
         yield _hashed(first, data[edges[first]:edges[last]], edges[first:last + 1] - edges[first], kind)
         first = last
 
