@@ -44,13 +44,11 @@ def _counts(steps: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
 
 
-@F.udf("long")
-def _tokens_at(steps, chars):
+def _at(steps, chars):
     return None if steps is None or chars is None else int(_counts(steps[:max(0, chars)])[-1:].sum())
 
 
-@F.udf("long")
-def _longest_within(steps, budget):
+def _within(steps, budget):
     if steps is None or budget is None:
         return None
     fits = np.flatnonzero(_counts(steps) <= budget)
@@ -59,9 +57,9 @@ def _longest_within(steps, budget):
 
 def tokens_at(steps: Column, chars: Column) -> Column:
     """Tokens of the text's first ``chars`` characters."""
-    return _tokens_at(steps, chars)
+    return F.udf(_at, "long")(steps, chars)
 
 
 def longest_within(steps: Column, budget: Column) -> Column:
     """Characters of the longest prefix with at most ``budget`` tokens."""
-    return _longest_within(steps, budget)
+    return F.udf(_within, "long")(steps, budget)
