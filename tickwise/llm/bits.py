@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 26
+SLOTS = 1 << 24
 
 
 def _slot(key: Column, slots: int) -> Column:
