@@ -42,7 +42,7 @@ def codewords(n: int) -> np.ndarray:
     """All different splits of up to six languages; random ones, 10 log2(n) of them, for more."""
     if n <= 6:
         bits = [[1 if i == 0 or not split >> i - 1 & 1 else -1 for i in range(n)] for split in range(1, 1 << max(0, n - 1))]
-        return np.array(bits, float).reshape(-1, n).T
+        return np.array(bits, float).reshape(len(bits), n).T
     return np.random.default_rng(n).choice([-1.0, 1.0], (n, math.ceil(10 * math.log2(n))))
 
 

@@ -147,7 +147,7 @@ def learn(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     spark, rows = texts.sparkSession, texts.select(F.col(text_col).alias("text"))
     counts = saved(rows.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = (int(x) for x in counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
-    often = counts.where(F.col("n") * FREQUENT >= tokens).toPandas()  # at most FREQUENT words
+    often = counts.where((F.col("n") * FREQUENT >= tokens) | (F.col("word") == 0)).toPandas()  # at most FREQUENT words and the end
     often["word"] = often["word"].to_numpy(np.int64).view(np.uint64)
     often = often.sort_values(["n", "word"], ascending=[False, True])
     often["kind"] = OTHER
