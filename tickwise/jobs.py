@@ -226,10 +226,13 @@ def leverage_miss_reasons(spark: SparkSession, base: str) -> DataFrame:
     return lev.leverage_miss_reasons(_arrived(spark, base), _lev_records(spark, base))
 
 
-def quote_topology_backfill(spark: SparkSession, base: str) -> DataFrame:
-    """Batch replay of the dataflow; returns the processed quotes it wrote."""
+def quote_topology_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Batch replay of the dataflow; returns the processed quotes it wrote.
+
+    A rerun with the same ``out`` replaces the outputs.
+    """
     tables = run_backfill(spark, _read(spark, base, "quote_log"), _read(spark, base, "leverage_log"),
-                          scratch_path(spark, "backfill"))
+                          out or scratch_path(spark, "backfill"))
     return tables["processed"].read(PROCESSED, latest_only=True)
 
 
@@ -285,9 +288,9 @@ def window_changelog_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return table.read(schema, latest_only=True).select("seq", "symbol", "startTime", "problem")
 
 
-def compact_total_changelog(spark: SparkSession, base: str) -> DataFrame:
-    """Each symbol's last published total, written as a new snapshot version."""
-    table = CommittedTable(spark, scratch_path(spark, "total_counts_compacted"))
+def compact_total_changelog(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each symbol's last published total, written as a new version of the snapshot in ``out``."""
+    table = CommittedTable(spark, out or scratch_path(spark, "total_counts_compacted"))
     table.write(st.compact_totals(_read(spark, base, "total_updates")), next_version(table),
                 skip_committed=False)
     schema = _schema(("symbol", StringType(), True), ("count", LongType(), True))
@@ -348,108 +351,126 @@ def request_latest_leverage(spark: SparkSession, base: str, alias: bool = False)
 
 
 # Streaming jobs ---------------------------------------------------------------------
-# Each reads its logs as file streams from ``base`` (picking a table's files
-# by name), runs until it has caught up with the files present, and returns
-# the table it maintains or publishes, read back.
+# Each reads its logs as file streams from ``base``, runs until it has caught up
+# with the files present, and returns the table it maintains or publishes, read
+# back.  With ``out``, a later run of the job resumes where this one stopped.
 
-def _stream(spark: SparkSession, base: str, name: str):
+def _stream(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None):
     from tickwise.streaming.common import stream_source
     use_utc(spark)
-    return stream_source(spark, base, name, file_glob=f"{name}.parquet")
+    # As a pattern, the path stands for a single file and for a folder of part files alike.
+    return stream_source(spark, f"{base.rstrip('/')}/{name}.parque[t]", name, files_per_trigger)
+
+
+def _folders(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
+    """Where a job writes, and the checkpoint inside: ``out``, which a later run resumes, or a new folder."""
+    root = out.rstrip("/") if out else scratch_path(spark, name)
+    return root, f"{root}/_checkpoints"
 
 
-def total_counts_publish(spark: SparkSession, base: str) -> DataFrame:
+def total_counts_publish(spark: SparkSession, base: str, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Live totals per symbol, resolved to each symbol's last published total."""
     from tickwise.streaming.publish import publish_totals, published_totals
-    root, ck = scratch_path(spark, "total_counts"), scratch_path(spark, "checkpoints")
-    sink = publish_totals(spark, _stream(spark, base, "quote_log"), root, ck)
+    root, ck = _folders(spark, "total_counts", out)
+    sink = publish_totals(spark, _stream(spark, base, "quote_log", files_per_trigger), root, ck)
     return published_totals(sink)
 
 
-def stream_total_changelog(spark: SparkSession, base: str) -> DataFrame:
+def stream_total_changelog(spark: SparkSession, base: str, out: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
     """The running-total changelog: changed totals per micro-batch, with the batch id."""
     from tickwise.streaming.publish import TOTALS, publish_totals
-    root, ck = scratch_path(spark, "total_changelog"), scratch_path(spark, "checkpoints")
-    return publish_totals(spark, _stream(spark, base, "quote_log"), root, ck).read(TOTALS)
+    root, ck = _folders(spark, "total_changelog", out)
+    return publish_totals(spark, _stream(spark, base, "quote_log", files_per_trigger), root, ck).read(TOTALS)
 
 
-def window_counts_publish(spark: SparkSession, base: str) -> DataFrame:
+def window_counts_publish(spark: SparkSession, base: str, out: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Live 30 s window counts, resolved to the last revision per (symbol, startTime)."""
     from tickwise.streaming.publish import publish_window_counts, published_windows
-    root, ck = scratch_path(spark, "window_counts"), scratch_path(spark, "checkpoints")
-    return published_windows(publish_window_counts(spark, _stream(spark, base, "quote_log"), root, ck))
+    root, ck = _folders(spark, "window_counts", out)
+    return published_windows(publish_window_counts(spark, _stream(spark, base, "quote_log", files_per_trigger), root, ck))
 
 
-def stream_late_records(spark: SparkSession, base: str) -> DataFrame:
+def stream_late_records(spark: SparkSession, base: str, out: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Side stream of the quotes refused by the live window counts."""
     from tickwise.streaming.publish import LATE, publish_late_records
-    root, ck = scratch_path(spark, "late_records"), scratch_path(spark, "checkpoints")
-    return publish_late_records(spark, _stream(spark, base, "quote_log"), root, ck).read(LATE)
+    root, ck = _folders(spark, "late_records", out)
+    return publish_late_records(spark, _stream(spark, base, "quote_log", files_per_trigger), root, ck).read(LATE)
 
 
-def leverage_table_sync(spark: SparkSession, base: str) -> DataFrame:
+def leverage_table_sync(spark: SparkSession, base: str, out: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """The leverage table maintained from the leverage log stream."""
     from tickwise.streaming.tables import leverage_table, sync_leverage_table
-    root, ck = scratch_path(spark, "leverage_table"), scratch_path(spark, "checkpoints")
-    return leverage_table(spark, sync_leverage_table(spark, _stream(spark, base, "leverage_log"), root, ck))
+    root, ck = _folders(spark, "leverage_table", out)
+    return leverage_table(spark, sync_leverage_table(spark, _stream(spark, base, "leverage_log", files_per_trigger), root, ck))
 
 
-def window_store_sync(spark: SparkSession, base: str) -> DataFrame:
+def window_store_sync(spark: SparkSession, base: str, out: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
     """The window store maintained from the published window changelog stream."""
     from tickwise.streaming.tables import sync_window_store, window_store
-    root, ck = scratch_path(spark, "window_store_sync"), scratch_path(spark, "checkpoints")
-    return window_store(spark, sync_window_store(spark, _stream(spark, base, "window_updates"), root, ck))
+    root, ck = _folders(spark, "window_store_sync", out)
+    return window_store(spark, sync_window_store(spark, _stream(spark, base, "window_updates", files_per_trigger), root, ck))
 
 
-def quote_topology_stream(spark: SparkSession, base: str) -> DataFrame:
+def quote_topology_stream(spark: SparkSession, base: str, out: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
     """The whole quote dataflow as streams; returns the processed quotes it published."""
     from tickwise.streaming.topology import run_topology
-    root, ck = scratch_path(spark, "topology"), scratch_path(spark, "checkpoints")
-    out = run_topology(spark, lambda: _stream(spark, base, "quote_log"),
-                       _stream(spark, base, "leverage_log"), root, ck)
+    root, ck = _folders(spark, "topology", out)
+    made = run_topology(spark, lambda: _stream(spark, base, "quote_log", files_per_trigger),
+                       _stream(spark, base, "leverage_log", files_per_trigger), root, ck)
     from tickwise.streaming.topology import PROCESSED as STREAM_PROCESSED
-    return out["processed"].read(STREAM_PROCESSED).select(
+    return made["processed"].read(STREAM_PROCESSED).select(
         "seq", "symbol", "tradeValue", "tradeTime", "leverage", "route")
 
 
-def stream_leverage_lookup(spark: SparkSession, base: str) -> DataFrame:
+def stream_leverage_lookup(spark: SparkSession, base: str, out: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Leverage read requests answered as they arrive against the live leverage table."""
     from tickwise.streaming.tables import sync_leverage_table
     from tickwise.streaming.topology import LEVERAGE_ANSWERS, answer_leverage_requests
-    root, ck = scratch_path(spark, "leverage_service"), scratch_path(spark, "checkpoints")
-    table = sync_leverage_table(spark, _stream(spark, base, "leverage_log"), f"{root}/table", f"{ck}/table")
-    answers = answer_leverage_requests(spark, _stream(spark, base, "read_requests"), table,
+    root, ck = _folders(spark, "leverage_service", out)
+    table = sync_leverage_table(spark, _stream(spark, base, "leverage_log", files_per_trigger), f"{root}/table", f"{ck}/table")
+    answers = answer_leverage_requests(spark, _stream(spark, base, "read_requests", files_per_trigger), table,
                                        f"{root}/answers", f"{ck}/answers")
     return answers.read(LEVERAGE_ANSWERS).select("request_id", "symbol", "leverage")
 
 
-def stream_recent_counts(spark: SparkSession, base: str) -> DataFrame:
+def stream_recent_counts(spark: SparkSession, base: str, out: str | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Past-minutes requests answered as they arrive against the live window store."""
     from tickwise.streaming.publish import publish_window_counts, published_windows
     from tickwise.streaming.topology import COUNT_ANSWERS, answer_count_requests
-    root, ck = scratch_path(spark, "count_service"), scratch_path(spark, "checkpoints")
-    windows = publish_window_counts(spark, _stream(spark, base, "quote_log"), f"{root}/windows",
+    root, ck = _folders(spark, "count_service", out)
+    windows = publish_window_counts(spark, _stream(spark, base, "quote_log", files_per_trigger), f"{root}/windows",
                                     f"{ck}/windows")
-    answers = answer_count_requests(spark, _stream(spark, base, "read_requests"),
+    answers = answer_count_requests(spark, _stream(spark, base, "read_requests", files_per_trigger),
                                     lambda: published_windows(windows), f"{root}/answers",
                                     f"{ck}/answers")
     return answers.read(COUNT_ANSWERS).select("request_id", "symbol", "count", "start", "end")
 
 
-def quote_ingest(spark: SparkSession, base: str) -> DataFrame:
+def quote_ingest(spark: SparkSession, base: str, out: str | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Validated quote requests appended to a quote log; returns the accepted records."""
     from tickwise.streaming.topology import QUOTE_LOG_OUT, ingest_requests
-    root, ck = scratch_path(spark, "quote_ingest"), scratch_path(spark, "checkpoints")
-    log = ingest_requests(spark, _stream(spark, base, "quote_requests"), "quote", root, ck)
+    root, ck = _folders(spark, "quote_ingest", out)
+    log = ingest_requests(spark, _stream(spark, base, "quote_requests", files_per_trigger), "quote", root, ck)
     return log.read(QUOTE_LOG_OUT).select("request_id", "symbol", "tradeValue", "tradeTime",
                                           "record_ms")
 
 
-def leverage_ingest(spark: SparkSession, base: str, alias: bool = False) -> DataFrame:
+def leverage_ingest(spark: SparkSession, base: str, alias: bool = False, out: str | None = None,
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Validated leverage requests appended to a leverage log; returns the accepted updates."""
     from tickwise.streaming.topology import LEVERAGE_LOG_OUT, ingest_requests
-    root, ck = scratch_path(spark, "leverage_ingest"), scratch_path(spark, "checkpoints")
-    log = ingest_requests(spark, _stream(spark, base, "leverage_requests"), "leverage", root, ck,
+    root, ck = _folders(spark, "leverage_ingest", out)
+    log = ingest_requests(spark, _stream(spark, base, "leverage_requests", files_per_trigger), "leverage", root, ck,
                           alias=alias)
     return log.read(LEVERAGE_LOG_OUT).select("request_id", "symbol", "leverage", "record_ms")
 

@@ -23,10 +23,10 @@ from tickwise.operators.windows import with_window
 
 # A decimal number written as text: optional sign, digits with an optional
 # fraction (or a bare fraction), and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An instant in UTC: date, T, time, 0 to 9 fraction digits and a final Z.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -40,10 +40,17 @@ def _type_of(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
-def _is_object(body: Column, v: Column) -> Column:
-    """A body that parses as JSON and is written as one ``{...}`` value is an object."""
+def _parsed(body: Column) -> Column:
+    """The body as a variant if it is one complete JSON object, else null.
+
+    The parser stops after the first complete value, so a body followed by more text would pass.
+    Such a body can't stand both as the only element of an array and as the only field of an object.
+    """
     text = F.trim(body, F.lit(" \t\r\n"))
-    return v.isNotNull() & text.startswith("{") & text.endswith("}")
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    whole = text.startswith("{") & named.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def _numeric_value(field: Column) -> tuple[Column, Column]:
@@ -61,14 +68,14 @@ def instant_ms(text: Column) -> Column:
     """Epoch milliseconds of a valid ISO instant ending in Z, extra digits floored; else null."""
     whole = F.try_to_timestamp(F.concat(F.substring(text, 1, 19), F.lit("Z")),
                                F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
-    frac = F.regexp_extract(text, r"\.([0-9]{1,9})Z$", 1)
+    frac = F.regexp_extract(text, r"\.([0-9]{1,9})Z\z", 1)
     millis = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 3, "0").substr(1, 3).cast("long"))
     return F.when(text.rlike(ISO_INSTANT) & whole.isNotNull(), F.unix_millis(whole) + millis)
 
 
 def parse_quote_requests(requests: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when accepted) and typed ``symbol``, ``tradeValue``, ``tradeTime``."""
-    v = F.try_parse_json(F.col("body"))
+    v = _parsed(F.col("body"))
     sym = _field(F.col("_v"), "symbol")
     val = _field(F.col("_v"), "tradeValue")
     ts = _field(F.col("_v"), "isoDateTime")
@@ -78,7 +85,7 @@ def parse_quote_requests(requests: DataFrame) -> DataFrame:
     ts_ms = instant_ms(ts_text)
     time_absent = ts_type.isNull() | (ts_type == "VOID")
     time_ok = time_absent | ((ts_type == "STRING") & ts_ms.isNotNull())
-    reason = (F.when(~_is_object(F.col("body"), F.col("_v")), F.lit("bad_json"))
+    reason = (F.when(F.col("_v").isNull(), F.lit("bad_json"))
               .when(F.coalesce(_type_of(sym) != "STRING", F.lit(True)), F.lit("bad_symbol"))
               .when(~ok_value, F.lit("bad_value"))
               .when(~time_ok, F.lit("bad_time")))
@@ -97,13 +104,13 @@ def parse_leverage_requests(requests: DataFrame, alias: bool = False) -> DataFra
     from ``leveragePrice``; when both exist, ``leverage`` is used.  A missing
     value is a reject, never a delete.
     """
-    v = F.try_parse_json(F.col("body"))
+    v = _parsed(F.col("body"))
     sym = _field(F.col("_v"), "symbol")
     lev = _field(F.col("_v"), "leverage")
     if alias:
         lev = F.when(_type_of(lev).isNull(), _field(F.col("_v"), "leveragePrice")).otherwise(lev)
     ok_value, value = _numeric_value(lev)
-    reason = (F.when(~_is_object(F.col("body"), F.col("_v")), F.lit("bad_json"))
+    reason = (F.when(F.col("_v").isNull(), F.lit("bad_json"))
               .when(F.coalesce(_type_of(sym) != "STRING", F.lit(True)), F.lit("bad_symbol"))
               .when(~ok_value, F.lit("bad_value")))
     return (requests.withColumn("_v", v)

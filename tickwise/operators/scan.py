@@ -8,13 +8,14 @@ buckets contribute (the carry-in) comes from a small per-bucket aggregate
 joined back.  Per-task work is bounded by the bucket size, whatever the key
 distribution.
 
-The bucket width is derived from one statistics pass (min, max and count of
-the order column) so that buckets hold about ``rows_per_bucket`` rows when
-the order column is dense, as log offsets and event times are.
+Buckets are cut by rows, not by width: one statistics pass takes the quantiles
+of the order column, so busy hours get more buckets than quiet ones, and a
+record with a wrong clock does not stretch the others.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,38 +41,74 @@ def _non_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width buckets over an order column."""
+    """Buckets over an order column, made of equal-width cells.
+
+    Neighbouring cells with few rows share a bucket; a cell with many has ``parts`` buckets of its own.
+    """
 
     column: str
     low: int
     width: int
     count: int
+    first: tuple[int, ...]
+    parts: tuple[int, ...]
 
     def of(self) -> Column:
-        """Bucket number of each row (0-based, increasing with the order)."""
-        return F.floor((F.col(self.column) - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        """Bucket number of each row (0-based, never decreasing with the order)."""
+        value = F.col(self.column)
+        cell = F.greatest(F.lit(0), F.least(F.lit(len(self.first) - 1), F.floor((value - F.lit(self.low)) / F.lit(self.width))))
+        if len(self.first) == 1:
+            first, parts = F.lit(self.first[0]), F.lit(self.parts[0])
+        else:
+            first, parts = (F.element_at(F.lit(list(x)), (cell + 1).cast("int")) for x in (self.first, self.parts))
+        within = F.greatest(F.lit(0), F.least(F.lit(self.width - 1), value - F.lit(self.low) - cell * F.lit(self.width)))
+        return F.when(value.isNotNull(), first + F.floor(within * parts / F.lit(self.width))).cast("long")
+
+
+# Steps of the quantile statistics, and cells between the outermost of them.
+QUANTILES, CELLS = 256, 2048
 
 
 def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET,
                   min_buckets: int | None = None) -> Buckets:
-    """Plans equal-width buckets of about ``rows_per_bucket`` rows over ``column``.
+    """Plans buckets of about ``rows_per_bucket`` rows over ``column``.
 
     At least ``min_buckets`` buckets (default: the session's shuffle
     partitions) are planned, so small inputs still use every core.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                 F.count(column).alias("n")).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if not n:
-        return Buckets(column, 0, 1, 1)
+    shares = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
+    row = df.agg(F.count(column).alias("n"), F.percentile_approx(column, shares, 4 * QUANTILES).alias("at")).first()
+    if not row["n"]:
+        return Buckets(column, 0, 1, 1, (0,), (1,))
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    count = max(1, min_buckets, -(-int(n) // int(rows_per_bucket)))
-    width = max(1, (int(hi) - int(lo)) // count + 1)
-    return Buckets(column, int(lo), width, count)
-
-
-def distinct_by_seq_within(df: DataFrame, keys: list[str]) -> DataFrame:
+    target = 1 / max(min_buckets, -(-int(row["n"]) // int(rows_per_bucket)))
+    # The outermost quantiles may be stray values; what lies beyond the next ones joins the cells at the ends.
+    at = row["at"][1:-1]
+    low, width = at[0], max(1, -(-(at[-1] - at[0] + 1) // CELLS))
+    cells = min(CELLS, (at[-1] - low) // width + 1)
+
+    def share_below(value: int) -> float:
+        i = bisect_right(at, value)
+        if not 0 < i < len(at):
+            return i / len(at)
+        return (i + (value - at[i - 1]) / (at[i] - at[i - 1]) - 1) / (len(at) - 1)
+
+    first, parts, bucket, held = [], [], 0, 0.0
+    for cell in range(cells):
+        share = share_below(low + (cell + 1) * width) - share_below(low + cell * width)
+        own = min(width, max(1, round(share / target)))
+        if held and (own > 1 or held + share > 1.5 * target):
+            bucket, held = bucket + 1, 0.0
+        first.append(bucket)
+        parts.append(own)
+        held += share
+        if own > 1 or held >= target:
+            bucket, held = bucket + own, 0.0
+    return Buckets(column, low, width, bucket + 1, tuple(first), tuple(parts))
+
+
+def distinct_by_seq_within(df: DataFrame, keys: list[str], buckets: Buckets | None = None) -> DataFrame:
     """Shuffles once by ``keys`` and drops replayed copies (equal ``seq``) there.
 
     ``keys`` must be values every copy of a record shares (columns of the
@@ -80,7 +117,11 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str]) -> DataFrame:
     shuffle.  Copies are identical rows, so a row-level distinct of the
     selected columns removes them.
     """
-    return _non_null(df, keys).repartition(*keys).distinct()
+    rows = _non_null(df, keys)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    if buckets is not None and buckets.count > usual:  # every bucket gets a task
+        return rows.repartition(buckets.count, *keys).distinct()
+    return rows.repartition(*keys).distinct()
 
 
 def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,
@@ -152,7 +193,7 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
                        F.col(record_order).cast("long").alias("_ro"), F.col(value).alias("_rv"))
     merged = p.unionByName(r, allowMissingColumns=True)
     buckets = order_buckets(merged, "_t", rows_per_bucket)
-    merged = distinct_by_seq_within(merged.withColumn("_b", buckets.of()), [key, "_b"])
+    merged = distinct_by_seq_within(merged.withColumn("_b", buckets.of()), [key, "_b"], buckets)
     # Within a bucket: the greatest record order so far and that record's value.
     upto = Window.partitionBy(key, "_b").orderBy("_t", "_kind").rowsBetween(_UNBOUNDED, 0)
     local = (merged.select("*", F.max("_ro").over(upto).alias("_lo"),

@@ -113,7 +113,6 @@ def approx_active_symbols_per_window(quote_rows: DataFrame, rsd: float = 0.02,
 def heavy_symbols(quotes: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols holding at least ``share`` of all quotes, with their counts."""
     per = quotes.groupBy("symbol").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = F.sum("approx_count").over(Window.partitionBy())
-    return (per.withColumn("_n", total)
-            .where(F.col("approx_count") >= F.lit(share) * F.col("_n"))
+    total = quotes.agg(F.count(F.lit(1)).alias("total"))  # one row
+    return (per.join(F.broadcast(total), F.col("approx_count") >= F.lit(share) * F.col("total"))
             .select("symbol", "approx_count"))

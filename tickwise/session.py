@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,12 +46,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
-    path = f"{checkpoint_dir(spark)}/tickwise/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_dir(spark)}/tickwise/{name}/{uuid.uuid4().hex}"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Instants are shown and parsed in UTC, whatever the session default."""
+    """Instants are shown and parsed in UTC, and a repeated JSON key has its last value, whatever the session default."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -21,18 +21,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder (or file) of Parquet files with a fixed schema.
-
-    New files that land in the folder are picked up in later micro-batches.
-    """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``seq``: rows repeating a seq are replayed copies of one record.
 

@@ -40,14 +40,16 @@ class CommittedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def commits(self, after_key: int | None = None) -> DataFrame:
-        """Committed (key, attempt) rows, the first commit of each key (after ``after_key``)."""
+    def commits(self, after_key: int | None = None, before_key: int | None = None) -> DataFrame:
+        """Committed (key, attempt) rows, the first commit of each key between the given ones."""
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits")
         except AnalysisException:
             rows = self.spark.createDataFrame([], _COMMIT_SCHEMA)
         if after_key is not None:
             rows = rows.where(F.col("key") > F.lit(int(after_key)))
+        if before_key is not None:
+            rows = rows.where(F.col("key") < F.lit(int(before_key)))
         first = rows.groupBy("key").agg(F.min(F.struct("committed_ms", "attempt", "has_rows")).alias("_c"))
         return first.select("key", F.col("_c.attempt").alias("attempt"),
                             F.col("_c.committed_ms").alias("committed_ms"),
@@ -94,8 +96,8 @@ class CommittedTable:
         row = self.commits().agg(F.max("key").alias("k")).first()
         return None if row["k"] is None else int(row["k"])
 
-    def _paths(self, latest_only: bool, after_key: int | None = None) -> list[tuple[int, str]]:
-        commits = self.commits(after_key)
+    def _paths(self, latest_only: bool, after_key: int | None, before_key: int | None) -> list[tuple[int, str]]:
+        commits = self.commits(after_key, before_key)
         if latest_only:
             commits = commits.orderBy(F.col("key").desc()).limit(1)
         # One row per committed key: metadata, bounded by the number of batches.
@@ -103,9 +105,9 @@ class CommittedTable:
                 for r in commits.select("key", "attempt", "has_rows").collect() if r["has_rows"]]
 
     def read(self, schema: StructType, latest_only: bool = False,
-             after_key: int | None = None) -> DataFrame:
-        """Reads committed attempts with ``schema``: all, the latest, or those after a key."""
-        paths = self._paths(latest_only, after_key)
+             after_key: int | None = None, before_key: int | None = None) -> DataFrame:
+        """Reads committed attempts with ``schema``: all or the latest, of the keys between the given ones."""
+        paths = self._paths(latest_only, after_key, before_key)
         if not paths:
             return self.spark.createDataFrame([], schema)
         df = (self.spark.read.schema(schema).option("basePath", f"{self.path}/data")

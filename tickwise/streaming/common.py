@@ -1,31 +1,28 @@
-"""Shared pieces of the streaming jobs: sources, runs, dedup and resolved upserts."""
+"""Shared pieces of the streaming jobs: sources, runs, exact dedup and resolved upserts."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickwise.schemas import TABLES
+from tickwise.session import checkpoint_dir
 
-# How far (in seq units) a replayed copy can trail the newest record seen.
-# Replays re-read from the last committed offset, so copies arrive within a
-# bounded distance of the original; dedup state older than this is dropped.
-REPLAY_HORIZON = 1_000_000_000
+# Log offsets per folder of the table of processed offsets: a micro-batch opens only the folders it touches.
+SEQS_PER_RANGE = 10_000_000
+_SEEN = "seq long, batch_id long, seq_range long"
 
 
-def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
-                  file_glob: str | None = None) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of the Parquet files of one log or request table.
 
-    ``path`` is the folder the table's files land in; ``file_glob`` limits
-    the files taken from it (for a folder shared by several tables).
+    ``path`` names a file, a folder of part files, or a pattern of either.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
 
@@ -44,19 +41,28 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, name: str | N
         raise RuntimeError(str(query.exception()))
 
 
-def dedupe_by_seq(stream: DataFrame, horizon: int = REPLAY_HORIZON) -> DataFrame:
-    """Drops replayed copies (equal ``seq``) from a stream with bounded state.
+def unseen_records(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The batch's records, one per ``seq``, that no earlier micro-batch had; remembers their offsets.
 
-    The log offset is used as the event time of the dedup state (one
-    microsecond per offset), so a seq is remembered until records more than
-    ``horizon`` offsets newer have been seen.  The window counts use their
-    own watermark instead (see ``window_counts_publish``).
+    However late a record lands, it counts once.  Offsets are kept in folders by range, and only the
+    ranges that the batch touches are read.  A retried batch looks at earlier batches alone, so it
+    finds the same records again.
     """
-    # Offsets start at 0, and an event time at the epoch counts as behind the
-    # initial watermark, so offset n maps to microsecond n + 1.
-    keyed = stream.withColumn("_seq_time", F.timestamp_micros(F.col("seq") + F.lit(1)))
-    return (keyed.withWatermark("_seq_time", f"{int(horizon)} microseconds")
-            .dropDuplicates(["seq", "_seq_time"]).drop("_seq_time"))
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / F.lit(SEQS_PER_RANGE)))
+    # One row per range, which spans SEQS_PER_RANGE offsets.
+    ranges = [r["seq_range"] for r in batch.select("seq_range").distinct().collect()]
+    try:
+        seen = spark.read.schema(_SEEN).parquet(seen_path).where(F.col("seq_range").isin(ranges) & (F.col("batch_id") < batch_id))
+        batch = batch.join(seen.select("seq"), "seq", "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    checkpoint_dir(spark)
+    fresh = batch.checkpoint()
+    (fresh.select("seq", F.lit(batch_id).cast("long").alias("batch_id"), "seq_range")
+     .write.mode("append").partitionBy("seq_range").parquet(seen_path))
+    return fresh.drop("seq_range")
 
 
 def resolve_latest(upserts: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Live counts from the quote stream, published as idempotent changelogs.
 
-* Running totals per symbol: a stateful count that never expires, in
-  ``update`` mode; each micro-batch publishes the totals it changed.
+* Running totals per symbol, which never expire: each micro-batch publishes
+  the totals it changed.
 * 30-second window counts: a stateful count per (symbol, window) whose state
   closes with the watermark, in ``update`` mode; each micro-batch publishes
   the windows it revised.
@@ -24,8 +24,7 @@ from tickwise.operators.scan import order_buckets, running_max_global
 from tickwise.schemas import _schema
 from tickwise.sources.logs import valid_quotes
 from tickwise.sources.sinks import CommittedTable
-from tickwise.streaming.common import (REPLAY_HORIZON, dedupe_by_seq, resolve_with_snapshot,
-                                       run_until_caught_up)
+from tickwise.streaming.common import resolve_with_snapshot, run_until_caught_up, unseen_records
 
 TOTALS = _schema(("symbol", StringType(), True), ("count", LongType(), True),
                  ("batch_id", LongType(), True))
@@ -46,22 +45,28 @@ def _snapshots(sink: CommittedTable) -> CommittedTable:
 
 
 def publish_totals(spark: SparkSession, quote_stream: DataFrame, out_path: str, checkpoint: str,
-                   horizon: int = REPLAY_HORIZON, snapshot_every: int = SNAPSHOT_EVERY) -> CommittedTable:
+                   snapshot_every: int = SNAPSHOT_EVERY) -> CommittedTable:
     """Counts distinct quotes per symbol; each micro-batch publishes its changed totals.
 
+    A batch adds its quotes that no earlier batch had to the last published totals of their symbols.
     Every ``snapshot_every`` batches the resolved totals are written as a
     snapshot, so resolving the changelog reads a bounded number of batches.
     """
-    counts = (dedupe_by_seq(valid_quotes(quote_stream).select("seq", "symbol"), horizon)
-              .groupBy("symbol").agg(F.count(F.lit(1)).alias("count")))
     sink = CommittedTable(spark, out_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, batch_id, key_column="batch_id")
+        if not sink.is_committed(batch_id):
+            fresh = unseen_records(batch, batch_id, f"{sink.path}/seen")
+            added = fresh.groupBy("symbol").agg(F.count(F.lit(1)).alias("added"))
+            before = _resolve_totals(sink).select("symbol", "count")
+            totals = added.join(before, "symbol", "left").select(
+                "symbol", (F.col("added") + F.coalesce("count", F.lit(0))).alias("count"))
+            sink.write(totals, batch_id, key_column="batch_id")
         if (batch_id + 1) % snapshot_every == 0:
             _snapshots(sink).write(_resolve_totals(sink), batch_id)
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    quotes = valid_quotes(quote_stream).select("seq", "symbol")
+    run_until_caught_up(quotes.writeStream.foreachBatch(publish), checkpoint)
     return sink
 
 
@@ -119,7 +124,6 @@ def published_windows(sink: CommittedTable) -> DataFrame:
 
 def publish_late_records(spark: SparkSession, quote_stream: DataFrame, out_path: str,
                          checkpoint: str, grace_ms: int = GRACE_MS, size_ms: int = WINDOW_MS,
-                         horizon: int = REPLAY_HORIZON,
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> CommittedTable:
     """Side stream of the quotes refused by the window counts because their window closed.
 
@@ -128,16 +132,15 @@ def publish_late_records(spark: SparkSession, quote_stream: DataFrame, out_path:
     in log order, computed with the bucketed scan.  A quote is refused when
     its window ended at least ``grace`` before the stream time at it.
     """
-    quotes = dedupe_by_seq(valid_quotes(quote_stream).select("seq", "symbol", "record_ms"), horizon)
+    quotes = valid_quotes(quote_stream).select("seq", "symbol", "record_ms")
     marks = CommittedTable(spark, f"{out_path}/stream_time")
     sink = CommittedTable(spark, f"{out_path}/late")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if sink.is_committed(batch_id):
             return
-        batch = batch.persist()
-        before = (marks.read(_MARK).where(F.col("batch_id") < F.lit(batch_id))
-                  .agg(F.max("stream_ms").alias("m")).first()["m"])
+        batch = unseen_records(batch, batch_id, f"{out_path}/seen")
+        before = marks.read(_MARK, latest_only=True, before_key=batch_id).agg(F.max("stream_ms").alias("m")).first()["m"]
         buckets = order_buckets(batch, "seq", rows_per_bucket)
         timed = running_max_global(batch.withColumn("_qb", buckets.of()), "record_ms", "seq",
                                    buckets, "_qb", "stream_ms")
@@ -146,9 +149,10 @@ def publish_late_records(spark: SparkSession, quote_stream: DataFrame, out_path:
         end = window_start("record_ms", size_ms) + F.lit(size_ms)
         late = (timed.where(end <= F.col("stream_ms") - F.lit(grace_ms))
                 .select("seq", "symbol", "record_ms", "stream_ms"))
+        # The mark goes first: a batch that stops in between is done again and finds the same mark before it.
+        newest = F.greatest(F.max("record_ms"), F.lit(before).cast("long"))
+        marks.write(batch.agg(newest.alias("stream_ms")), batch_id, key_column="batch_id")
         sink.write(late, batch_id, key_column="batch_id")
-        marks.write(batch.agg(F.max("record_ms").alias("stream_ms")), batch_id, key_column="batch_id")
-        batch.unpersist()
 
     run_until_caught_up(quotes.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
     return sink

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tickwise.config import GRACE_MS, RETENTION_MS, WINDOW_MS
+from tickwise.config import DAY_MS, GRACE_MS, RETENTION_MS, WINDOW_MS
 from tickwise.functions.columns import route
 from tickwise.operators import ingest as ing
 from tickwise.operators import services as svc
@@ -22,7 +22,7 @@ from tickwise.operators.scan import order_buckets, running_count
 from tickwise.operators.store import day_of
 from tickwise.schemas import QUOTE_LOG, REQUESTS, _schema
 from tickwise.sources.sinks import CommittedTable
-from tickwise.streaming.common import REPLAY_HORIZON, dedupe_by_seq, run_until_caught_up
+from tickwise.streaming.common import run_until_caught_up, unseen_records
 from tickwise.streaming.publish import publish_totals, publish_window_counts
 from tickwise.streaming.tables import leverage_table, sync_leverage_table
 
@@ -47,11 +47,11 @@ LEVERAGE_LOG_OUT = _schema(("request_id", LongType(), True), ("symbol", StringTy
                            ("seq", LongType(), True), ("day", LongType(), True))
 _SEQ_MARK = _schema(("last_seq", LongType(), True), ("batch_id", LongType(), True))
 REJECTS = _schema(*[(f.name, f.dataType, True) for f in REQUESTS.fields],
-                  ("reason", StringType(), True))
+                  ("reason", StringType(), True), ("day", LongType(), True))
 
 
 def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path: str,
-                     out_path: str, checkpoint: str, horizon: int = REPLAY_HORIZON) -> CommittedTable:
+                     out_path: str, checkpoint: str) -> CommittedTable:
     """Processed quotes: each micro-batch joined to the leverage table as it stands, then routed.
 
     Records with a null key or value are quarantined with a reason.  A later
@@ -63,7 +63,7 @@ def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path
     def handle(batch: DataFrame, batch_id: int) -> None:
         if processed.is_committed(batch_id):
             return
-        batch = batch.persist()
+        batch = unseen_records(batch, batch_id, f"{out_path}/seen")
         bad = batch.where(F.col("symbol").isNull() | F.col("tradeValue").isNull())
         reason = F.when(F.col("symbol").isNull(), F.lit("null_key")).otherwise(F.lit("null_value"))
         quarantine.write(bad.withColumn("reason", reason), batch_id, key_column="batch_id")
@@ -73,16 +73,14 @@ def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path
                     .select("seq", "symbol", "tradeValue", "tradeTime", "record_ms", "leverage",
                             route("symbol").alias("route")))
         processed.write(enriched, batch_id, partition_by=["route"], key_column="batch_id")
-        batch.unpersist()
 
-    run_until_caught_up(dedupe_by_seq(quote_stream, horizon).writeStream.foreachBatch(handle),
-                        checkpoint)
+    run_until_caught_up(quote_stream.writeStream.foreachBatch(handle), checkpoint)
     return processed
 
 
 def run_topology(spark: SparkSession, quote_stream_factory, leverage_stream: DataFrame,
                  out_path: str, checkpoint_path: str, grace_ms: int = GRACE_MS,
-                 size_ms: int = WINDOW_MS, horizon: int = REPLAY_HORIZON) -> dict[str, object]:
+                 size_ms: int = WINDOW_MS) -> dict[str, object]:
     """Runs the leverage table, processed quotes, totals and window counts streams.
 
     ``quote_stream_factory`` returns a new streaming DataFrame of the quote
@@ -91,9 +89,9 @@ def run_topology(spark: SparkSession, quote_stream_factory, leverage_stream: Dat
     leverage_path = sync_leverage_table(spark, leverage_stream, f"{out_path}/leverage",
                                         f"{checkpoint_path}/leverage")
     processed = enrich_processed(spark, quote_stream_factory(), leverage_path, out_path,
-                                 f"{checkpoint_path}/processed", horizon)
+                                 f"{checkpoint_path}/processed")
     totals = publish_totals(spark, quote_stream_factory(), f"{out_path}/total_counts",
-                            f"{checkpoint_path}/total_counts", horizon)
+                            f"{checkpoint_path}/total_counts")
     windows = publish_window_counts(spark, quote_stream_factory(), f"{out_path}/window_counts",
                                     f"{checkpoint_path}/window_counts", grace_ms, size_ms)
     return {"leverage": leverage_path, "processed": processed, "totals": totals, "windows": windows}
@@ -159,14 +157,17 @@ def ingest_requests(spark: SparkSession, request_stream: DataFrame, kind: str, o
             parsed = ing.parse_leverage_requests(batch, alias)
             accepted = ing.accepted_leverage(parsed)
         parsed = parsed.persist()
-        rejected.write(ing.rejects(parsed), batch_id)
         span = batch.agg(F.min("received_ms").alias("lo"), F.max("received_ms").alias("hi")).first()
-        existing = log.read(log_schema)
-        if span["lo"] is not None:
-            existing = existing.where(F.col("day").between(span["lo"] // 86_400_000,
-                                                           span["hi"] // 86_400_000))
-        last = marks.read(_SEQ_MARK).agg(F.max("last_seq").alias("m")).first()["m"]
-        fresh = accepted.join(existing.select("request_id"), "request_id", "left_anti")
+
+        def earlier(table: CommittedTable, schema) -> DataFrame:
+            """Requests of the batch's days that earlier batches have dealt with."""
+            days = F.col("day").between(*[(span[k] or 0) // DAY_MS for k in ("lo", "hi")])
+            return table.read(schema, before_key=batch_id).where(days).select("request_id")
+
+        refused = ing.rejects(parsed).join(earlier(rejected, REJECTS), "request_id", "left_anti")
+        rejected.write(refused.withColumn("day", day_of("received_ms")), batch_id, partition_by=["day"])
+        last = marks.read(_SEQ_MARK, latest_only=True, before_key=batch_id).agg(F.max("last_seq").alias("m")).first()["m"]
+        fresh = accepted.join(earlier(log, log_schema), "request_id", "left_anti")
         buckets = order_buckets(fresh, "record_ms")
         numbered = running_count(fresh.withColumn("_b", buckets.of()), [], ["record_ms", "request_id"],
                                  "_b", out="_n")
@@ -174,9 +175,10 @@ def ingest_requests(spark: SparkSession, request_stream: DataFrame, kind: str, o
         out = (numbered.withColumn("seq", F.col("_n") + F.lit(start)).drop("_n", "_b")
                .withColumn("day", day_of("record_ms")))
         out = out.persist()
-        log.write(out, batch_id, partition_by=["day"])
+        # The log is committed last: a batch that stops before it is done again with the same seqs.
         marks.write(out.agg(F.coalesce(F.max("seq"), F.lit(start)).alias("last_seq")), batch_id,
                     key_column="batch_id")
+        log.write(out, batch_id, partition_by=["day"])
         out.unpersist()
         parsed.unpersist()
         batch.unpersist()
