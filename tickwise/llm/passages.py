@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.bits import bits_of, only_members
+from tickwise.llm.bits import bits_of, flag_members, only_members
 from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, mix, shingles, word_blocks
 
@@ -100,16 +100,16 @@ def _text_windows(rows: DataFrame, words: int, least: int) -> DataFrame:
 
 
 def _sequences(rows: DataFrame, words: int) -> DataFrame:
-    """(doc, runs): all shingles of each text in order."""
+    """(doc, runs): all shingles of each text in order, as 32-bit hashes, which are enough to compare two texts."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), SPACED):
                 runs, places = shingles(block, words, short=False)
                 ends = pa.array(np.searchsorted(block.row[places], np.arange(block.rows + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows),
-                                                  pa.ListArray.from_arrays(ends, pa.array(runs.view(np.int64)))], names=["doc", "runs"])
+                                                  pa.ListArray.from_arrays(ends, pa.array(runs.astype(np.uint32).view(np.int32)))], names=["doc", "runs"])
 
-    return rows.select("doc", "text").mapInArrow(compute, "doc long, runs array<long>")
+    return rows.select("doc", "text").mapInArrow(compute, "doc long, runs array<int>")
 
 
 def covered(own: np.ndarray, other: np.ndarray, words: int, least: int) -> list[tuple[int, int]]:
@@ -140,7 +140,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id
     """
     least = least_words - words + 1
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    windows = (saved(_text_windows(rows, words, least), "windows")
+    by_text = saved(_text_windows(rows, words, least), "windows")
+    windows = (by_text
                .select("doc", F.explode(F.arrays_zip("key", "left", "centre", "right")).alias("w")).select("doc", "w.*"))
     repeated = windows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = saved(only_members(windows, F.col("key"), bits_of(repeated, F.col("key"))), "shared_windows")
@@ -150,7 +151,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id
              .agg(F.count_distinct("key").alias("agree")).where(F.col("agree") >= AGREE).select("doc", "other").distinct())
     pairs = saved(pairs, "pairs")
     needed = bits_of(pairs.select("doc").unionByName(pairs.select(F.col("other").alias("doc"))), F.col("doc"))
-    texts = saved(_sequences(only_members(rows, F.col("doc"), needed), words).dropDuplicates(["doc"]), "sequences")
+    # Only texts of repeated rows are shuffled to keep one of each.
+    repeats = bits_of(by_text.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.col("doc"))
+    flagged = flag_members(only_members(rows, F.col("doc"), needed), F.col("doc"), repeats, "again")
+    texts = saved(_sequences(flagged.where("not again"), words)
+                  .unionByName(_sequences(flagged.where("again"), words).dropDuplicates(["doc"])), "sequences")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
