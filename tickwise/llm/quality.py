@@ -129,10 +129,10 @@ def _featured(docs: DataFrame) -> pd.DataFrame:
         for batch in batches:
             for block in word_blocks(batch.column("text"), ALNUM):
                 part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([pa.array(text_features(block), pa.list_(pa.int64())), part.column("metadata"), part.column("good")],
+                yield pa.RecordBatch.from_arrays([pa.array([f.astype(np.int32) for f in text_features(block)], pa.list_(pa.int32())), part.column("metadata"), part.column("good")],
                                                  names=["words", "metadata", "good"])
 
-    return docs.select("text", "metadata", "good").mapInArrow(compute, "words array<long>, metadata array<long>, good boolean").toPandas()
+    return docs.select("text", "metadata", "good").mapInArrow(compute, "words array<int>, metadata array<long>, good boolean").toPandas()
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, metadata: list[Column], id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
