@@ -60,7 +60,9 @@ class Buckets:
         if len(self.first) == 1:
             first, parts = F.lit(self.first[0]), F.lit(self.parts[0])
         else:
-            first, parts = (F.element_at(F.lit(list(x)), (cell + 1).cast("int")) for x in (self.first, self.parts))
+            # Each table is one text, which the optimizer turns into an array once; thousands of literals would slow planning.
+            tables = (F.split(F.lit(",".join(map(str, x))), ",").cast("array<bigint>") for x in (self.first, self.parts))
+            first, parts = (F.element_at(x, (cell + 1).cast("int")) for x in tables)
         within = F.greatest(F.lit(0), F.least(F.lit(self.width - 1), value - F.lit(self.low) - cell * F.lit(self.width)))
         return F.when(value.isNotNull(), first + F.floor(within * parts / F.lit(self.width))).cast("long")
 
