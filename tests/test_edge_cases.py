@@ -132,3 +132,16 @@ def test_requests_select_windows_as_of_request_time(spark):
     summed = svc.sum_per_request(asked, svc.fetch_windows(asked, updates)).select("request_id", "count")
     answered = {r["request_id"]: r["count"] for r in summed.collect()}
     assert answered == {10: 2, 11: 1, 13: 1}
+
+
+def test_requests_see_late_revisions_of_lower_seq_as_superseded(spark):
+    from tickwise.operators import services as svc
+    from tickwise.schemas import READ_REQUESTS
+    # One window with 200 made-up revisions; every tenth is published a minute late, when newer ones are out.
+    revisions = [(i, "A", T0, T0 + 30_000, i * 3, T0 + i * 1000 + (60_000 if i % 10 == 0 else 0)) for i in range(1, 201)]
+    times = [T0 + t for t in (500, 1000, 9_999, 10_000, 75_500, 199_000, 200_000, 259_000, 260_000, 400_000)]
+    requests = spark.createDataFrame([(n, "count", "A", 60, t) for n, t in enumerate(times)], READ_REQUESTS)
+    updates = spark.createDataFrame(revisions + revisions[:50], WINDOW_UPDATES)
+    found = {r["request_id"]: r["count"] for r in svc.fetch_windows(svc.count_requests(requests), updates).collect()}
+    expected = {n: max(r for r in revisions if r[5] <= t)[4] for n, t in enumerate(times) if any(r[5] <= t for r in revisions)}
+    assert found == expected

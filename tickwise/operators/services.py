@@ -10,11 +10,12 @@ windows meet hour by hour instead of all at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.config import MINUTE_MS, RETENTION_MS
 from tickwise.functions.columns import ms_to_timestamp
+from tickwise.operators.scan import asof_latest
 
 HOUR_MS = 3_600_000
 
@@ -45,39 +46,21 @@ def _candidate_pairs(requests: DataFrame, windows: DataFrame, retention_ms: int)
     return r.join(w, cond, "inner").drop(w["symbol"]).drop(w["_hour"])
 
 
-def window_states(updates: DataFrame) -> DataFrame:
-    """Each window's stored state as a step function of time.
-
-    At time t a window holds its greatest-seq update among those published
-    by t.  One row per window and distinct publish time: the state from
-    ``valid_from`` until the next publish time ``valid_to`` (null: still
-    current).  The windows run per (symbol, startTime), one window's
-    revisions each, and replayed copies do not change a maximum.
-    """
-    points = updates.groupBy("symbol", "startTime", "record_ms").agg(
-        F.max("seq").alias("_seq"), F.max_by("endTime", "seq").alias("_end"),
-        F.max_by("count", "seq").alias("_count"))
-    window = Window.partitionBy("symbol", "startTime").orderBy("record_ms")
-    upto = window.rowsBetween(Window.unboundedPreceding, 0)
-    return points.select(
-        "symbol", "startTime", F.col("record_ms").alias("valid_from"),
-        F.lead("record_ms").over(window).alias("valid_to"),
-        F.max_by("_end", "_seq").over(upto).alias("endTime"),
-        F.max_by("_count", "_seq").over(upto).alias("count"))
-
-
 def fetch_windows(requests: DataFrame, updates: DataFrame,
                   retention_ms: int = RETENTION_MS) -> DataFrame:
     """The individual windows the store held for each request at request time.
 
-    Each request meets the one state of each selected window that was
-    current when it was made, so the join output is the answer itself.
+    A request first meets each selected window once, however often that was
+    revised, if it was published by then.  These pairs are the rows of the
+    answer; the as-of scan then finds the revision each of them saw.
     """
-    states = window_states(updates)
-    pairs = _candidate_pairs(requests, states, retention_ms).where(
-        (F.col("valid_from") <= F.col("requested_ms"))
-        & (F.col("valid_to").isNull() | (F.col("requested_ms") < F.col("valid_to"))))
-    return pairs.select("request_id", "symbol", "startTime", "endTime", "count")
+    window = F.struct("symbol", "startTime").alias("window")
+    published = updates.groupBy("symbol", "startTime").agg(F.min("record_ms").alias("first_ms"))
+    seen = (_candidate_pairs(requests, published, retention_ms)
+            .where(F.col("first_ms") <= F.col("requested_ms")).select("request_id", "requested_ms", window))
+    revisions = updates.select(window, "record_ms", "seq", F.struct("endTime", "count").alias("state"))
+    found = asof_latest(seen, revisions, "window", "requested_ms", "record_ms", "seq", "state")
+    return found.select("request_id", "window.symbol", "window.startTime", "_asof.value.endTime", "_asof.value.count")
 
 
 def fetch_static_windows(requests: DataFrame, store: DataFrame,
