@@ -174,6 +174,15 @@ def log_archive_avro(spark: SparkSession, base: str) -> DataFrame:
     return avro.typed(back, quote_records).select(*QUOTE_LOG.fieldNames())
 
 
+def processed_quotes_avro(spark: SparkSession, base: str) -> DataFrame:
+    """Stores every quote with the leverage in force as Avro, by route branch, and reads them all back."""
+    processed = enrich_asof(spark, base)
+    path = scratch_path(spark, "processed_avro")
+    avro.archive_processed(processed, path)
+    back = avro.read_avro(spark, path)
+    return back.select("seq", "route", *[F.col(c).cast(t) for c, t in processed.dtypes if c != "seq"])
+
+
 # Leverage --------------------------------------------------------------------
 
 def _lev_records(spark: SparkSession, base: str) -> DataFrame:

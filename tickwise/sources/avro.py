@@ -9,9 +9,12 @@ every record reads back exactly as it went in.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import route
+
 # The short name needs the external Avro package registered; the file
 # format class works wherever the Avro classes are on the class path.
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
@@ -21,22 +24,26 @@ AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 QUOTE_FIELDS = ["symbol", "tradeValue", "tradeTime", "seq", "record_ms", "payload_symbol"]
 LEVERAGE_FIELDS = ["symbol", "leverage", "seq", "record_ms"]
 WINDOW_FIELDS = ["symbol", "startTime", "endTime", "count", "seq", "record_ms"]
+PROCESSED_FIELDS = ["symbol", "tradeValue", "tradeTime", "leverage", "seq"]
 
 
 def _first_working(action):
-    last = None
-    for fmt in AVRO_FORMATS:
-        try:
-            return action(fmt)
-        except Exception as err:  # the short name is missing without the package
-            last = err
-    raise last
+    """Runs ``action`` with the short name, or with the class where the package is not registered."""
+    try:
+        return action(AVRO_FORMATS[0])
+    except AnalysisException as err:
+        if "Failed to find" not in str(err):
+            raise
+    return action(AVRO_FORMATS[1])
+
 
+def write_avro(df: DataFrame, path: str, record_name: str, folders_by: tuple[str, ...] = ()) -> str:
+    """Writes ``df`` as Avro records named ``record_name``; returns the format used.
 
-def write_avro(df: DataFrame, path: str, record_name: str) -> str:
-    """Writes ``df`` as Avro records named ``record_name``; returns the format used."""
+    Each value of the columns ``folders_by`` gets a folder of its own.
+    """
     def attempt(fmt: str) -> str:
-        (df.write.format(fmt).option("recordName", record_name)
+        (df.write.format(fmt).option("recordName", record_name).partitionBy(*folders_by)
          .option("recordNamespace", "tickwise.records").mode("errorifexists").save(path))
         return fmt
     return _first_working(attempt)
@@ -70,3 +77,8 @@ def typed(df: DataFrame, like: DataFrame) -> DataFrame:
     """Casts the columns read back to the types of ``like`` (Avro long/double map one to one)."""
     types = dict(like.dtypes)
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in like.columns])
+
+
+def archive_processed(processed: DataFrame, path: str) -> None:
+    """Writes quotes with their leverage as Avro, a folder for each route branch."""
+    write_avro(processed.select(*PROCESSED_FIELDS, route("symbol").alias("route")), path, "ProcessedQuote", ("route",))
