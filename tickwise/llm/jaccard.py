@@ -5,11 +5,14 @@ Two documents link when their sets of shingles have a Jaccard similarity of at l
 1. Screen.  A document with a partner shares most of its shingles, hence also several of those with
    the smallest hashes.  Shingles are only counted for this, so a passage that a third of
    all documents share costs no more than any other.
-2. Group.  The sets that remain are ordered from their rarest shingle on.  Linked sets then share a
-   shingle among their first ones (the prefix).  Sets with the same size and prefix form one group, and
-   groups that meet at a prefix shingle form a block.
-3. Expand and verify.  The members of a block are compared by their whole sets.  A large block is
-   cut into parts, and every two parts meet in a task of their own.
+2. Group.  The sets that remain are ordered from their rarest shingle on.  Linked sets then share some of
+   their first shingles (the prefix).  Sets with the same size and prefix form one group.
+3. Filter pairs of groups.  A pair stays if its sizes and the number of shingles that its prefixes share
+   allow a link.  Each group first meets only the first group of each of its shingles; what that brings
+   together is a block, and only groups of different blocks are paired after it.  So the many pairs within
+   a large class of near copies are never listed.
+4. Expand and verify.  The members of a block are compared by their whole sets.  A large block is cut into
+   parts; parts meet each other only for members that are not yet in the block's largest class.
 
 Defined cases: a text without words, or null, has an empty set and links with nothing; one with fewer
 words than a shingle has its whole sequence as its only shingle; repeated rows belong together.
@@ -78,10 +81,7 @@ def _by_rarity(sets: DataFrame, percent: int) -> DataFrame:
 
 def _links(percent: int):
     def links(members: pd.DataFrame) -> pd.DataFrame:
-        """A spanning set of the links among the members: at most one row per member.
-
-        Where two parts of a block meet, each link is found from either side.
-        """
+        """A spanning set of the links among the members: at most one row per member."""
         keys, sets = members["text_key"].to_numpy(), members["shingles"].to_list()
         sizes = np.array([len(s) for s in sets])
         of = np.repeat(np.arange(len(sets)), sizes)
@@ -93,7 +93,7 @@ def _links(percent: int):
         for root in range(len(sets)):
             todo = [root] if new[root] else []
             new[root] = False
-            while todo:
+            while todo and new.any():
                 i = todo.pop()
                 lists = token[mine[i]:mine[i + 1]]
                 shared = np.bincount(np.concatenate([of_token[starts[t]:starts[t + 1]] for t in lists]), minlength=len(sets))
@@ -105,6 +105,81 @@ def _links(percent: int):
     return links
 
 
+def _may_link(percent: int, size: str, other: str, shared: Column) -> Column:
+    """Whether prefixes that share so many shingles leave room for a link.
+
+    Of the two sets, take the one whose prefix ends first.  What it shares with the other one is either in
+    both prefixes or behind its own.
+    """
+    overlap = F.ceil(percent * (F.col(size) + F.col(other)) / (100 + percent))
+    behind = F.ceil(F.greatest(size, other) * percent / 100) - 1
+    return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (shared >= overlap - behind)
+
+
+def _blocks(prefixed: DataFrame, percent: int) -> DataFrame:
+    """(text_key, block) of all sets that may have a link; both ends of a link are in one block."""
+    groups = prefixed.groupBy("group").agg(F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("members"))
+    leaders = saved(prefixed.join(groups.select("text_key"), "text_key", "left_semi").select("group", "size", "prefix"), "groups")
+    postings = leaders.select("group", "size", F.posexplode("prefix").alias("place", "s"))
+    first = (postings.groupBy("s").agg(F.min(F.struct("group", "size")).alias("first"), F.max("group").alias("top"))
+             .where("first.group < top").select("s", F.col("first.group").alias("b"), F.col("first.size").alias("b_size")))
+    near = saved(postings.join(first, "s").where("group != b").groupBy(F.col("group").alias("a"), "size", "b", "b_size")
+                 .agg(F.count(F.lit(1)).alias("n")).where(_may_link(percent, "size", "b_size", F.col("n"))).select("a", "b"), "near")
+
+    met = components(near)
+    placed = postings.join(met.select(F.col("node").alias("group"), "component"), "group", "left").withColumn("block", F.coalesce("component", "group"))
+    open_ = placed.groupBy("s").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("low < high").select("s")
+    rest = saved(placed.join(open_, "s", "left_semi").select("s", "group", "size", "place", "block"), "open")
+    # The first shingle that two linked sets share lies early, most of all in the smaller set.
+    small = (rest.where(F.col("size") - F.col("place") >= F.ceil(2 * percent * F.col("size") / (100 + percent)))
+             .select("s", F.col("group").alias("a"), F.col("size").alias("a_size"), F.col("place").alias("a_place"), F.col("block").alias("a_block")))
+    fits = ((F.col("block") != F.col("a_block")) & (F.struct("a_size", "a") < F.struct("size", "group"))
+            & (100 * F.col("a_size") >= percent * F.col("size"))
+            & (F.least(F.col("a_size") - F.col("a_place"), F.col("size") - F.col("place"))
+               >= F.ceil(percent * (F.col("size") + F.col("a_size")) / (100 + percent))))
+    pairs = saved(small.join(rest, "s").where(fits).select("a", F.col("group").alias("b")).distinct(), "pairs")
+    left = leaders.select(F.col("group").alias("a"), F.col("size").alias("a_size"), F.col("prefix").alias("a_prefix"))
+    right = leaders.select(F.col("group").alias("b"), "size", "prefix")
+    far = (pairs.join(left, "a").join(right, "b")
+           .where(_may_link(percent, "a_size", "size", F.size(F.array_intersect("a_prefix", "prefix")))).select("a", "b"))
+
+    blocks = components(near.unionByName(far)).select(F.col("node").alias("group"), F.col("component").alias("block"))
+    alone = groups.where("members > 1").select("group").join(blocks, "group", "left_anti").withColumn("block", F.col("group"))
+    return prefixed.select("text_key", "group").join(blocks.unionByName(alone), "group").select("text_key", "block")
+
+
+def _verified(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect all linked members of each block."""
+    def compare(tasks: DataFrame) -> DataFrame:
+        return tasks.distinct().join(sets, "text_key").groupBy("block", "part", "with").applyInPandas(_links(percent), "a long, b long")
+
+    def parts(rows: Column) -> Column:
+        return F.ceil(rows / PART_ROWS)
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    sizes = members.groupBy("block").agg(parts(F.count(F.lit(1))).alias("parts"), F.min("text_key").alias("first"))
+    placed = members.join(sizes, "block").withColumn("part", F.pmod("text_key", "parts"))
+    # Every part also has the block's first member, at which the classes of the parts meet.
+    guests = sizes.where("parts > 1").select(F.col("first").alias("text_key"), "block", each("parts").alias("part"))
+    within = saved(compare(placed.select("text_key", "block", "part").unionByName(guests).withColumn("with", F.lit(-1).cast("long"))), "links")
+
+    large = placed.where("parts > 1")
+    if large.isEmpty():
+        return within
+    classes = components(within)
+    known = saved(large.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+                  .select("text_key", "block", "part", "parts", F.coalesce("component", "text_key").alias("class")), "classes")
+    largest = (known.groupBy("block", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("block")
+               .agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("all")).where("most.n < all")
+               .select("block", F.col("most.class").alias("largest"), parts(F.col("all") - F.col("most.n")).alias("other_parts")))
+    split = known.join(largest, "block")
+    others = split.where("class != largest").select("text_key", "block", each("parts").alias("part"), F.pmod("text_key", "other_parts").alias("with"))
+    everyone = split.select("text_key", "block", "part", each("other_parts").alias("with"))
+    return within.unionByName(compare(others.unionByName(everyone)))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, and component_id, the smallest id that links lead to."""
     def row_key(id_: Column, text_key: Column) -> Column:
@@ -127,22 +202,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
                  .where("size > 0").dropDuplicates(["text_key"]), "sets")
 
     prefixed = saved(_by_rarity(sets, percent).select("text_key", "size", "prefix", F.xxhash64("size", "prefix").alias("group")), "prefixes")
-    groups = prefixed.groupBy("group").agg(F.min("text_key").alias("first"), F.count(F.lit(1)).alias("members"))
-    leaders = prefixed.join(groups.select(F.col("first").alias("text_key")), "text_key", "left_semi")
-    postings = leaders.select("group", F.explode("prefix").alias("s"))
-    meeting = postings.groupBy("s").agg(F.min("group").alias("b"), F.max("group").alias("top")).where("b < top").select("s", "b")
-    blocks = components(postings.join(meeting, "s").select(F.col("group").alias("a"), "b"))
-    alone = groups.where("members > 1").select("group").join(blocks.select(F.col("node").alias("group")), "group", "left_anti")
-    blocks = blocks.select(F.col("node").alias("group"), F.col("component").alias("block")).unionByName(alone.withColumn("block", F.col("group")))
-    members = saved(prefixed.select("text_key", "group").join(blocks, "group").select("text_key", "block"), "blocks")
-
-    sizes = members.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
-    own = F.pmod(F.col("text_key"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tasks = (members.join(sizes, "block").withColumn("own", own).withColumn("other", other)
-             .select("text_key", "block", F.least("own", "other").alias("part"), F.greatest("own", "other").alias("with")))
-    links = (tasks.join(sets.select("text_key", "shingles"), "text_key").groupBy("block", "part", "with")
-             .applyInPandas(_links(percent), "a long, b long"))
+    members = saved(_blocks(prefixed, percent), "blocks")
+    links = _verified(members, sets.select("text_key", "shingles"), percent)
     classes = components(links)
     named = (texts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
              .withColumn("component", F.coalesce("component", "text_key")))
