@@ -33,7 +33,7 @@ from tickwise.llm.components import components
 from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, shingles, word_blocks
 
-SPARE = 0.05  # share of a set by which the screen looks beyond the prefix
+SPARE = 0.2  # share of a set by which the screen looks beyond the prefix; the more, the fewer sets pass by chance
 COUNTERS = 1 << 18  # of the fixed-size table that orders shingles by frequency
 PART_ROWS = 3000  # sets in each part of a large block
 
