@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import SCHEMA, sentence
@@ -89,9 +90,22 @@ def test_planted_passages_are_found(spark):
         assert any(r["first_word"] <= start + 5 and r["last_word"] >= start + 64 for r in found if r["doc_id"] == doc)
 
 
+def test_edited_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(13)
+    texts = []
+    for i in range(150):
+        words = sentence(rng, 52).split()
+        texts.append(sentence(rng, 30 + i) + " " + " ".join(words) + " " + sentence(rng, 60))
+        words[20] = words[23] = "edited"
+        texts.append(sentence(rng, 180 - i) + " " + " ".join(words) + " " + sentence(rng, 60))
+    runs = [[hash(tuple(t.split()[i:i + 5])) for i in range(len(t.split()) - 4)] for t in texts]
+    wanted = {i for i in range(len(texts)) if passages.covered(np.array(runs[i]), np.array(runs[i ^ 1]), 5, 46)}
+    found = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert len(wanted) == 300 and len(wanted & {r["doc_id"] for r in found}) >= 0.98 * len(wanted)
+
+
 def test_compact_windows_match_all_stretches():
     """Every stretch of the least length lies in the window of its smallest place, and windows reach as far as they can."""
-    import numpy as np
     rng = np.random.default_rng(3)
     hashes, row = rng.integers(0, 1 << 63, 400, np.uint64), np.repeat([0, 1, 2], [150, 5, 245])
     windows = {c: (a, b) for a, c, b in zip(*passages.compact_windows(hashes, row, 12))}

@@ -5,9 +5,8 @@ Under one hash function, all subsequences of a text that have the same smallest
 windows are the nodes of the Cartesian tree over the text's hashes; only those that hold a stretch of
 the least length are kept, about two for each such length of text.
 
-Windows of different documents with the same centre shingle meet at the first document that has it, so a passage
-that a third of all documents share costs one row per document.  Where enough hash functions agree on
-overlapping windows, the two texts are compared shingle by shingle.
+Where windows of two hash functions overlap by the least length, their centres together are a key.  Documents with
+the same key meet at the first document that has it, and the two texts are compared shingle by shingle.
 
 Defined cases: a null text, or one shorter than a passage, has no passage; a passage repeated within one document only
 is not reported; rows that repeat id and text count as one document.
@@ -23,12 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.bits import bits_of, flag_members, only_members
+from tickwise.llm.bits import SLOTS, bits_of, flag_members, only_members
 from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, mix, shingles, word_blocks
 
-HASHES = 4  # hash functions
-AGREE = 2  # of them that must lead to the same document
+HASHES = 6  # hash functions, of which two must agree
 SHARE = 0.8  # of a passage's shingles that the other text must have
 
 
@@ -78,7 +76,7 @@ def compact_windows(hashes: np.ndarray, row: np.ndarray, least: int) -> tuple[np
 
 
 def _text_windows(rows: DataFrame, words: int, least: int) -> DataFrame:
-    """(doc, centres, lefts, rights): a text's windows under all hash functions; a centre's key tells its function too."""
+    """(doc, key, hash_no, left, centre, right): lists of a text's windows, by hash function and place."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), SPACED):
@@ -87,16 +85,59 @@ def _text_windows(rows: DataFrame, words: int, least: int) -> DataFrame:
                 for i in range(HASHES):
                     hashes = mix(runs ^ np.uint64(i + 1))
                     left, centre, right = compact_windows(hashes, row, least)
-                    found.append((row[centre], hashes[centre].view(np.int64), left, centre, right))
-                owner, key, left, centre, right = (np.concatenate(x) for x in zip(*found))
+                    found.append((row[centre], hashes[centre].view(np.int64), np.full(len(centre), i), left, centre, right))
+                owner, key, hash_no, left, centre, right = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(owner, kind="stable")
                 ends = pa.array(np.searchsorted(owner[order], np.arange(block.rows + 1)).astype(np.int32))
                 first = np.searchsorted(row, owner)
                 lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in
-                         (key, (left - first).astype(np.int32), (centre - first).astype(np.int32), (right - first).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows), *lists], names=["doc", "key", "left", "centre", "right"])
+                         (key, hash_no.astype(np.int8), *((x - first).astype(np.int32) for x in (left, centre, right)))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows), *lists],
+                                                 names=["doc", "key", "hash_no", "left", "centre", "right"])
 
-    return rows.select("doc", "text").mapInArrow(compute, "doc long, key array<long>, left array<int>, centre array<int>, right array<int>")
+    return rows.select("doc", "text").mapInArrow(compute, "doc long, key array<long>, hash_no array<byte>, left array<int>, centre array<int>, right array<int>")
+
+
+def overlaps(left: np.ndarray, centre: np.ndarray, right: np.ndarray, hash_no: np.ndarray, row: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of windows of two hash functions that have a stretch of ``least`` places with both centres in common.
+
+    Windows of one function are in order of row and place.
+    """
+    # Where such stretches of a window start; within one function, no two windows have the same start.
+    start = (row << 32) + np.maximum(left, centre - least + 1)
+    end = (row << 32) + np.minimum(centre, right - least + 1)
+    own = [np.flatnonzero(hash_no == i) for i in range(HASHES)]
+    one, two = [], []
+    for i, a in enumerate(own):
+        for b in own[i + 1:]:
+            low, high = np.searchsorted(end[b], start[a]), np.searchsorted(start[b], end[a], "right")
+            n = high - low
+            one.append(np.repeat(a, n))
+            two.append(b[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)])
+    return np.concatenate(one), np.concatenate(two)
+
+
+def _agreements(by_text: DataFrame, repeated: DataFrame, least: int) -> DataFrame:
+    """(doc, key, low, high): overlapping windows of two hash functions whose own keys may be repeated, and their centres."""
+    masks = np.zeros(SLOTS // 64, np.int64)
+    for r in bits_of(repeated, F.col("key")).toLocalIterator():  # at most SLOTS / 64 rows
+        masks[r["mask_no"]] = r["mask"]
+    given = by_text.sparkSession.sparkContext.broadcast(masks.view(np.uint64))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = np.repeat(np.arange(len(batch)), np.diff(batch.column("key").offsets))
+            key, hash_no, left, centre, right = (batch.column(c).flatten().to_numpy() for c in ("key", "hash_no", "left", "centre", "right"))
+            key = key.view(np.uint64)
+            slot = key % np.uint64(SLOTS)
+            met = np.flatnonzero(given.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+            key, centre, row = key[met], centre[met].astype(np.int64), row[met]
+            a, b = overlaps(left[met], centre, right[met], hash_no[met], row, least)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row[a])), pa.array(mix(key[a] + mix(key[b])).view(np.int64)),
+                                              pa.array(np.minimum(centre[a], centre[b]).astype(np.int32)),
+                                              pa.array(np.maximum(centre[a], centre[b]).astype(np.int32))], names=["doc", "key", "low", "high"])
+
+    return by_text.mapInArrow(compute, "doc long, key long, low int, high int")
 
 
 def _sequences(rows: DataFrame, words: int) -> DataFrame:
@@ -141,14 +182,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id
     least = least_words - words + 1
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     by_text = saved(_text_windows(rows, words, least), "windows")
-    windows = (by_text
-               .select("doc", F.explode(F.arrays_zip("key", "left", "centre", "right")).alias("w")).select("doc", "w.*"))
-    repeated = windows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = saved(only_members(windows, F.col("key"), bits_of(repeated, F.col("key"))), "shared_windows")
-    first = shared.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last")).where("other < last").select("key", "other")
-    # Overlapping windows of one document that lead to the same other document count for each of their hash functions.
-    pairs = (shared.join(first, "key").where("doc != other").groupBy("doc", "other", F.floor(F.col("centre") / (2 * least)).alias("part"))
-             .agg(F.count_distinct("key").alias("agree")).where(F.col("agree") >= AGREE).select("doc", "other").distinct())
+    repeated = by_text.select(F.explode("key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    agreements = saved(_agreements(by_text, repeated, least), "agreements")
+    first = agreements.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last")).where("other < last").select("key", "other")
+    pairs = agreements.join(first, "key").where("doc != other").select("doc", "other").distinct()
     pairs = saved(pairs, "pairs")
     needed = bits_of(pairs.select("doc").unionByName(pairs.select(F.col("other").alias("doc"))), F.col("doc"))
     # Only texts of repeated rows are shuffled to keep one of each.
