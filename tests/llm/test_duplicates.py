@@ -90,6 +90,20 @@ def test_planted_passages_are_found(spark):
         assert any(r["first_word"] <= start + 5 and r["last_word"] >= start + 64 for r in found if r["doc_id"] == doc)
 
 
+def test_passages_behind_common_text_are_found(spark):
+    """Two texts share 10 words more than the 45 that many others have too, which alone are no passage."""
+    rng = random.Random(12)
+    texts, wanted = [], set()
+    for _ in range(12):
+        common = sentence(rng, 45)
+        texts += [sentence(rng, 40) + " " + common + " " + sentence(rng, 40) for _ in range(12)]
+        longer = common + " " + sentence(rng, 10)
+        wanted |= {len(texts), len(texts) + 1}
+        texts += [sentence(rng, 40) + " " + longer + " " + sentence(rng, 40) for _ in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == wanted
+
+
 def test_edited_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(13)
     texts = []

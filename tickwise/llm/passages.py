@@ -6,7 +6,9 @@ windows are the nodes of the Cartesian tree over the text's hashes; only those t
 the least length are kept, about two for each such length of text.
 
 Where windows of two hash functions overlap by the least length, their centres together are a key.  Documents with
-the same key meet at the first document that has it, and the two texts are compared shingle by shingle.
+the same key are compared shingle by shingle: first with about one document of the key, then with ever more, until
+a confirmed passage holds the key's centres or all its documents were met.  So a passage that a third of
+all documents share costs about one row per document, and an unrelated first partner doesn't end the search.
 
 Defined cases: a null text, or one shorter than a passage, has no passage; a passage repeated within one document only
 is not reported; rows that repeat id and text count as one document.
@@ -27,6 +29,7 @@ from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, mix, shingles, word_blocks
 
 HASHES = 6  # hash functions, of which two must agree
+GROWTH = 4  # how many times more documents of a key are met in each round
 SHARE = 0.8  # of a passage's shingles that the other text must have
 
 
@@ -184,10 +187,14 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id
     by_text = saved(_text_windows(rows, words, least), "windows")
     repeated = by_text.select(F.explode("key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     agreements = saved(_agreements(by_text, repeated, least), "agreements")
-    first = agreements.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last")).where("other < last").select("key", "other")
-    pairs = agreements.join(first, "key").where("doc != other").select("doc", "other").distinct()
-    pairs = saved(pairs, "pairs")
-    needed = bits_of(pairs.select("doc").unionByName(pairs.select(F.col("other").alias("doc"))), F.col("doc"))
+    groups = saved(agreements.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
+                   .where("first < last").select("key", "n"), "groups")
+    # A document's hash tells about how many of a key's documents come before it, and so the round in which the others meet it.
+    before = (F.col("doc") / 2.0 ** 64 + 0.5) * F.col("n")
+    turn = lambda place: F.ceil(F.log(float(GROWTH), F.greatest(place, F.lit(1.0)))).cast("int")
+    members = saved(only_members(agreements, F.col("key"), bits_of(groups, F.col("key"))).join(groups, "key")
+                    .select("key", "doc", "low", "high", turn(before).alias("turn"), turn(F.col("n").cast("double")).alias("last_turn")), "members")
+    needed = bits_of(members.select("doc"), F.col("doc"))
     # Only texts of repeated rows are shuffled to keep one of each.
     repeats = bits_of(by_text.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.col("doc"))
     flagged = flag_members(only_members(rows, F.col("doc"), needed), F.col("doc"), repeats, "again")
@@ -203,8 +210,22 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id
             yield pd.DataFrame(found, columns=["doc", "other", "first_word", "last_word"], dtype=np.int64)
 
     others = texts.select(F.col("doc").alias("other"), F.col("runs").alias("other_runs"))
-    spans = (pairs.join(texts, "doc").join(others, "other").mapInPandas(verify, "doc long, other long, first_word long, last_word long")
-             .groupBy("doc", "first_word", "last_word").agg(F.min("other").alias("other")))
+    waiting, tested, found = members, None, None
+    for now in range((members.agg(F.max("last_turn")).first()[0] or 0) + 1):
+        partners = members.where(F.col("turn") == now).select("key", F.col("doc").alias("other")).distinct()
+        pairs = (waiting.select("key", "doc").join(partners, "key").where("doc != other")
+                 .select(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other")).distinct())
+        pairs = saved(pairs.join(tested, ["doc", "other"], "left_anti") if tested else pairs, "pairs")
+        confirmed = saved(pairs.join(texts, "doc").join(others, "other").mapInPandas(verify, "doc long, other long, first_word long, last_word long")
+                          .groupBy("doc", "first_word", "last_word").agg(F.min("other").alias("other")), "confirmed")
+        tested, found = (tested.unionByName(pairs), found.unionByName(confirmed)) if tested else (pairs, confirmed)
+        # Keys whose centres lie in a confirmed passage are done, and so are those whose documents were all met.
+        covers = confirmed.groupBy("doc").agg(F.collect_set(F.struct("first_word", "last_word")).alias("covers"))
+        inside = F.exists("covers", lambda c: (c.first_word <= F.col("low")) & (F.col("high") + words - 1 <= c.last_word))
+        waiting = saved(waiting.where(F.col("last_turn") > now).join(covers, "doc", "left").where(~F.coalesce(inside, F.lit(False))).drop("covers"), "waiting")
+        if waiting.isEmpty():
+            break
+    spans = found.groupBy("doc", "first_word", "last_word").agg(F.min("other").alias("other"))
     names = rows.select("id", "doc").distinct()
     return (spans.join(names, "doc").join(names.select(F.col("id").alias("same_as"), F.col("doc").alias("other")), "other")
             .select(F.col("id").alias(id_col), "first_word", "last_word", "same_as"))
