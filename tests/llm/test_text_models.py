@@ -82,3 +82,20 @@ def test_quality_of_unlabelled_documents(spark, odd_docs, odd_rows, no_docs):
     unlabelled = quality.learn_quality(docs, labels.limit(0), [F.col("source")])
     assert {r["quality"] for r in quality.score_quality(docs, unlabelled, [F.col("source")]).collect()} == {0.5}
     assert quality.score_quality(no_docs, model, [F.col("source")]).isEmpty()
+
+
+def test_quality_learns_from_rare_kinds_of_unlabelled_documents(spark, monkeypatch):
+    """Only 15 of 1,500 unlabelled documents come from a source without labels, and their texts are good."""
+    monkeypatch.setattr(quality, "UNLABELLED", 100)
+    rng = random.Random(10)
+    rows = []
+    for i in range(2700):
+        rare = i >= 1200 and i % 100 == 0
+        good = rare or rng.random() < 0.5
+        text = sentence(rng, 60) if good else " ".join([sentence(rng, 2)] * 30)
+        rows.append((i, text, "rare" if rare else "book" if good == (rng.random() < 0.8) else "spam", good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, good boolean")
+    model = quality.learn_quality(docs, docs.where("doc_id < 1200").select("doc_id", "good"), [F.col("source")])
+    new = spark.createDataFrame([(1, "", "rare"), (2, "", "unknown")], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["by_metadata"] for r in quality.score_quality(new, model, [F.col("source")]).collect()}
+    assert found[1] > found[2] + 0.1

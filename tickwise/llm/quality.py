@@ -1,11 +1,11 @@
 """A quality classifier by co-training on two views of a document.
 
 One logistic classifier sees the text (its words, and how it is written), the other the page's metadata.
-Both start from the labelled documents.  In each round, either one labels the unlabelled documents that it is sure of,
-and the other learns from them.  In the end both are calibrated on labelled documents that
-neither has seen, and their evidence is added up for every document.
+Both start from the labelled documents.  In each round, either one labels all unlabelled documents that it is sure of,
+and the other learns from a sample of them, in which rare kinds of documents have as many places as frequent ones.
+In the end both are calibrated on labelled documents that neither has seen, and their evidence is added up for every document.
 
-The classifiers are fitted on samples of at most ``LABELLED`` and ``UNLABELLED`` documents; every document is scored.
+The classifiers are fitted on samples of at most ``LABELLED`` and ``UNLABELLED`` documents; every document is scored in each round.
 
 Defined cases: a null text counts as empty, and null metadata is a value of its own; if labels of one kind are missing,
 every document gets the share of good ones among the labels, or 0.5 without any.
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.store import saved
 from tickwise.llm.words import ALNUM, Block, mix, word_blocks
 
 LABELLED, UNLABELLED = 12_000, 6_000
@@ -69,9 +70,9 @@ def fit(features: list[np.ndarray], good: np.ndarray, steps: int = 60, penalty:
     """Logistic regression over features that at least ``least`` documents have, with one learning rate per feature."""
     sizes = np.array([len(f) for f in features])
     flat, of = np.concatenate(features), np.repeat(np.arange(len(features)), sizes)
-    often = np.bincount(flat, minlength=SLOTS)[flat] >= least
-    slots, flat = np.unique(flat[often], return_inverse=True)
-    of = of[often]
+    met = np.bincount(flat, minlength=SLOTS) >= least
+    often, slots = met[flat], np.flatnonzero(met)
+    flat, of = (np.cumsum(met) - 1)[flat[often]], of[often]
     balance = np.where(good, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9)) / len(good)
     weight, bias, seen, seen_bias = np.zeros(len(slots)), 0.0, np.full(len(slots), 1e-8), 1e-8
     for _ in range(steps):
@@ -101,51 +102,56 @@ class QualityModel(NamedTuple):
     prior: float  # log-odds
 
 
-def co_train(text: list[np.ndarray], metadata: list[np.ndarray], good: np.ndarray, known: np.ndarray) -> QualityModel:
-    """Fits both views; ``good`` counts where ``known``, and a quarter of those documents serves to calibrate."""
-    views, labelled = [text, metadata], np.flatnonzero(known)
-    share = good[labelled].mean() if len(labelled) else 0.5
-    prior = float(np.log(np.clip(share, 0.01, 0.99) / np.clip(1 - share, 0.01, 0.99)))
-    test = np.zeros(len(good), bool)
-    test[labelled[::4]] = True
-    if min(good[known & ~test].sum(), (~good)[known & ~test].sum(), good[test].sum(), (~good)[test].sum()) == 0:
-        return QualityModel([], [], prior)
-    held = np.flatnonzero(test)
-    labels = [{int(i): bool(good[i]) for i in np.flatnonzero(known & ~test)} for _ in views]
-    for round_ in range(ROUNDS + 1):
-        models = [fit([view[i] for i in own], np.array(list(own.values()))) for view, own in zip(views, labels)]
-        scales = [calibrate(m.margins([view[i] for i in held]), good[held]) for m, view in zip(models, views)]
-        if round_ < ROUNDS:
-            free = np.flatnonzero(~known)
-            for model, (scale, shift), view, taught in zip(models, scales, views, labels[::-1]):
-                chance = _chance(scale * model.margins([view[i] for i in free]) + shift)
-                taught |= {int(i): bool(p > 0.5) for i, p in zip(free, chance) if max(p, 1 - p) >= SURE}
-    return QualityModel(models, scales, prior)
-
-
 def _featured(docs: DataFrame) -> pd.DataFrame:
-    """The sample's features of both views and labels."""
+    """The sample's features of both views, its labels, and the view that learns from them."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), ALNUM):
                 part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([pa.array([f.astype(np.int32) for f in text_features(block)], pa.list_(pa.int32())), part.column("metadata"), part.column("good")],
-                                                 names=["words", "metadata", "good"])
+                yield pa.RecordBatch.from_arrays([pa.array([f.astype(np.int32) for f in text_features(block)], pa.list_(pa.int32())), part.column("metadata"), part.column("good"), part.column("view")],
+                                                 names=["words", "metadata", "good", "view"])
+
+    return docs.select("text", "metadata", "good", "view").mapInArrow(compute, "words array<int>, metadata array<long>, good boolean, view int").toPandas()
 
-    return docs.select("text", "metadata", "good").mapInArrow(compute, "words array<int>, metadata array<long>, good boolean").toPandas()
+
+def _drawn(scores: DataFrame, teacher: str, view: int) -> DataFrame:
+    """(id, good, view): documents that the teacher is sure of, drawn evenly from all kinds and both labels."""
+    chance = F.col(teacher)
+    sure = scores.where(F.greatest(chance, 1 - chance) >= SURE).select("id", "kind", (chance > 0.5).alias("good"))
+    sizes = sure.groupBy("kind", "good").agg(F.count(F.lit(1)).alias("n"))
+    place = (F.xxhash64("id", F.lit(7)) / 2.0 ** 64 + 0.5) * F.col("n")  # about the place in a random order of its kind
+    return sure.join(sizes, ["kind", "good"]).orderBy(place).limit(UNLABELLED).groupBy("id").agg(F.min("good").alias("good")).withColumn("view", F.lit(view))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, metadata: list[Column], id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
-    """Co-trains on samples of the labelled and unlabelled documents; ``labels`` has the id and the boolean ``good``."""
+    """Co-trains on labelled and unlabelled documents; ``labels`` has the id and the boolean ``good``.
+
+    The first metadata column tells the kinds of documents from which samples are drawn evenly.
+    """
     labels = labels.where(F.col("good").isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("good").alias("good"))
-    order = F.xxhash64("id", F.lit(7))
-    chosen = labels.orderBy(order).limit(LABELLED)
+    chosen = labels.orderBy(F.xxhash64("id", F.lit(7))).limit(LABELLED).withColumn("view", F.lit(-1))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), metadata_features(metadata).alias("metadata"))
-    unlabelled = docs.select(F.col(id_col).alias("id")).join(labels, "id", "left_anti").where("id is not null").distinct().orderBy(order).limit(UNLABELLED)
-    picked = F.broadcast(chosen.unionByName(unlabelled.withColumn("good", F.lit(None).cast("boolean"))))  # bounded by both limits
-    sample = _featured(rows.join(picked, "id"))
-    known = sample["good"].notna().to_numpy()
-    return co_train(list(sample["words"]), list(sample["metadata"]), sample["good"].eq(True).to_numpy(bool), known)
+    sample = _featured(rows.join(F.broadcast(chosen), "id"))
+    share = sample["good"].mean() if len(sample) else 0.5
+    prior = float(np.log(np.clip(share, 0.01, 0.99) / np.clip(1 - share, 0.01, 0.99)))
+    test = np.arange(len(sample)) % 4 == 0  # serves to calibrate
+    own, held = sample[~test], sample[test]
+    if min(own["good"].nunique(), held["good"].nunique()) < 2:
+        return QualityModel([], [], prior)
+    keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.get(metadata_features(metadata), F.lit(0)).alias("kind")))
+    lessons = [own, own]
+    for round_ in range(ROUNDS + 1):
+        views = [fit(list(lesson[view]), lesson["good"].to_numpy(bool)) for view, lesson in zip(("words", "metadata"), lessons)]
+        scales = [calibrate(v.margins(list(held[view])), held["good"].to_numpy(bool)) for view, v in zip(("words", "metadata"), views)]
+        model = QualityModel(views, scales, prior)
+        if round_ < ROUNDS:
+            scores = score_quality(keyed, model, metadata, "_key", text_col).select("_key.*", "by_text", "by_metadata")
+            scores = saved(scores.where("id is not null").join(labels, "id", "left_anti"), "scores")
+            picked = _drawn(scores, "by_metadata", 0).unionByName(_drawn(scores, "by_text", 1))
+            lessons = drawn = None  # frees the last sample before the next one comes
+            drawn = _featured(rows.join(F.broadcast(picked), "id"))  # bounded by both limits
+            lessons = [pd.concat([own, drawn[drawn["view"] == view]]) for view in (0, 1)]
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, metadata: list[Column], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
