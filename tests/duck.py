@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TABLES = ["quote_log", "leverage_log", "window_updates", "total_updates", "quote_requests",
-          "leverage_requests", "read_requests"]
+          "leverage_requests", "read_requests", "gateway_requests"]
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickwise.config import DEFAULT_ROUTE, ROUTES, WINDOW_MS
 
@@ -50,3 +51,9 @@ def window_start(ms: str | Column = "record_ms", size_ms: int = WINDOW_MS) -> Co
 def ms_to_timestamp(ms: str | Column) -> Column:
     """Epoch milliseconds to a TIMESTAMP instant."""
     return F.timestamp_millis(_col(ms))
+
+
+def time_then_id(ms: str | Column, number: str | Column) -> Column:
+    """One number that orders records by a time, then by an id; aggregates by hash, unlike a struct."""
+    more_than_any_id = F.lit("20000000000000000000").cast(DecimalType(20, 0))
+    return (_col(ms).cast(DecimalType(18, 0)) * more_than_any_id + _col(number)).cast(DecimalType(38, 0))

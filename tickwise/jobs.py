@@ -15,6 +15,7 @@ from tickwise.config import GRACE_MS, RETENTION_MS, ROWS_PER_BUCKET, WINDOW_MS
 from tickwise.operators import ingest as ing
 from tickwise.operators.joins import bounded_lookup
 from tickwise.operators import leverage as lev
+from tickwise.operators import monitoring, prices
 from tickwise.operators import quotes as qt
 from tickwise.operators import services as svc
 from tickwise.operators import store as st
@@ -183,6 +184,42 @@ def processed_quotes_avro(spark: SparkSession, base: str) -> DataFrame:
     return back.select("seq", "route", *[F.col(c).cast(t) for c, t in processed.dtypes if c != "seq"])
 
 
+# Prices and monitoring ------------------------------------------------------
+
+def symbol_price_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes whose price is zero, negative or far above their symbol's median."""
+    return prices.price_anomalies(_read(spark, base, "quote_log"))
+
+
+def price_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Open, high, low and close per symbol and 30 s window, without faulty prices."""
+    return prices.price_bars(_read(spark, base, "quote_log"))
+
+
+def market_snapshot(spark: SparkSession, base: str, at_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """Each symbol's price, change, day range and leverage at ``at_ms``."""
+    return prices.market_snapshot(_read(spark, base, "quote_log"), leverage_table_as_of(spark, base, at_ms), at_ms)
+
+
+def publish_delay_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Hour by hour, how long quotes take from trade to publication."""
+    return monitoring.publish_delays(quotes(_read(spark, base, "quote_log"), ["symbol", "tradeTime", "record_ms"]))
+
+
+def unusual_activity(spark: SparkSession, base: str, threshold: float = 6, least: float = 5) -> DataFrame:
+    """Hours in which a symbol was quoted far more or less than usual."""
+    return monitoring.unusual_activity(quotes(_read(spark, base, "quote_log"), ["symbol", "record_ms"]), threshold, least)
+
+
+def request_retry_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted quote requests that repeat an earlier body within a minute, in both request logs."""
+    def audited(name: str) -> DataFrame:
+        parsed = ing.parse_quote_requests(_read(spark, base, name))
+        found = monitoring.retries(ing.accepted_requests(parsed))
+        return found.select(F.lit(name).alias("log"), "request_id", "retry_of", "delay_ms")
+    return audited("quote_requests").unionByName(audited("gateway_requests"))
+
+
 # Leverage --------------------------------------------------------------------
 
 def _lev_records(spark: SparkSession, base: str) -> DataFrame:
@@ -484,6 +521,33 @@ def leverage_ingest(spark: SparkSession, base: str, alias: bool = False, out: st
     return log.read(LEVERAGE_LOG_OUT).select("request_id", "symbol", "leverage", "record_ms")
 
 
+def submission_dataflow(spark: SparkSession, base: str, out: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """The whole application on both request logs; returns the processed quotes it stored, by request."""
+    from tickwise.streaming.submissions import PROCESSED as SUBMITTED, take_submissions
+    root, ck = _folders(spark, "submissions", out)
+    kept = take_submissions(spark, _stream(spark, base, "quote_requests", files_per_trigger),
+                            _stream(spark, base, "leverage_requests", files_per_trigger), root, ck)
+    kept.finish()
+    return kept.processed.read(SUBMITTED).select("request_id", "symbol", "tradeValue", "tradeTime", "leverage", "route")
+
+
+def backfill_handover(spark: SparkSession, base: str, cut_seq: int | None = None, out: str | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Loads the quote log up to ``cut_seq`` in batch, goes on live; each symbol's total at the handover and at the end."""
+    from tickwise.streaming.handover import load_history, middle_of, totals_at_handover
+    from tickwise.streaming.publish import published_totals
+    from tickwise.streaming.topology import run_topology
+    root, ck = _folders(spark, "handover", out)
+    log = _read(spark, base, "quote_log")
+    load_history(spark, log, _read(spark, base, "leverage_log"), middle_of(log) if cut_seq is None else cut_seq, root)
+    made = run_topology(spark, lambda: _stream(spark, base, "quote_log", files_per_trigger),
+                        _stream(spark, base, "leverage_log", files_per_trigger), root, ck)
+    history = totals_at_handover(spark, root).withColumnRenamed("count", "history")
+    return (published_totals(made["totals"]).join(history, "symbol", "left")
+            .select("symbol", F.coalesce("history", F.lit(0)).cast("long").alias("history"), "count"))
+
+
 # Dataflow building blocks ----------------------------------------------------------
 
 def quote_source(spark: SparkSession, base: str) -> DataFrame:

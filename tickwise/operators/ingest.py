@@ -145,6 +145,11 @@ def accepted_leverage(parsed: DataFrame) -> DataFrame:
                         F.col("received_ms").alias("record_ms")])
 
 
+def accepted_requests(parsed: DataFrame) -> DataFrame:
+    """Accepted requests as they were posted."""
+    return _rows_where(parsed, F.col("reason").isNull(), [F.col("request_id"), F.col("received_ms"), F.col("body")])
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """Rejected requests with their body and reason."""
     return _rows_where(parsed, F.col("reason").isNotNull(),

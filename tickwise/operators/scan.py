@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.config import ROWS_PER_BUCKET
+from tickwise.sources.logs import drop_copies
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -122,8 +123,8 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str], buckets: Buckets | No
     rows = _non_null(df, keys)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     if buckets is not None and buckets.count > usual:  # every bucket gets a task
-        return rows.repartition(buckets.count, *keys).distinct()
-    return rows.repartition(*keys).distinct()
+        return drop_copies(rows.repartition(buckets.count, *keys))
+    return drop_copies(rows.repartition(*keys))
 
 
 def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,
@@ -180,7 +181,8 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     The deciding record is the one with the greatest ``record_order`` among
     the key's records with ``record_time <= probe_time``.  ``out`` is a
     struct ``(order, value)``: null when no record qualifies, and with a null
-    ``value`` when the deciding record carries none (a delete).
+    ``value`` when the deciding record carries none (a delete).  ``record_order``
+    is a number without ties within a key.
 
     Probes and records are merged into one time-ordered sequence per key and
     scanned once with a running maximum; records win ties with probes.  Both
@@ -189,10 +191,11 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     same shuffle, so callers can pass raw log rows.
     """
     value_type = dict(records.dtypes)[value]
+    order_type = dict(records.dtypes)[record_order]
     p = probes.select("*", F.col(probe_time).cast("long").alias("_t"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast("long").alias("_ro"), F.lit(None).cast(value_type).alias("_rv"))
+                      F.lit(None).cast(order_type).alias("_ro"), F.lit(None).cast(value_type).alias("_rv"))
     r = records.select(F.col(key), F.col(record_time).cast("long").alias("_t"), F.lit(0).alias("_kind"),
-                       F.col(record_order).cast("long").alias("_ro"), F.col(value).alias("_rv"))
+                       F.col(record_order).alias("_ro"), F.col(value).alias("_rv"))
     merged = p.unionByName(r, allowMissingColumns=True)
     buckets = order_buckets(merged, "_t", rows_per_bucket)
     merged = distinct_by_seq_within(merged.withColumn("_b", buckets.of()), [key, "_b"], buckets)

@@ -48,6 +48,7 @@ TABLES = {
     "total_updates": TOTAL_UPDATES,
     "quote_requests": REQUESTS,
     "leverage_requests": REQUESTS,
+    "gateway_requests": REQUESTS,
     "read_requests": READ_REQUESTS,
 }
 

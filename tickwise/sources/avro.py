@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.functions.columns import route
 
@@ -49,10 +50,13 @@ def write_avro(df: DataFrame, path: str, record_name: str, folders_by: tuple[str
     return _first_working(attempt)
 
 
-def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    """Reads an Avro dataset written by :func:`write_avro`."""
+def read_avro(spark: SparkSession, path: str | list[str], schema: StructType | None = None, base: str | None = None) -> DataFrame:
+    """Reads Avro datasets written by :func:`write_avro`; folders below ``base`` named ``column=value`` give columns."""
     def attempt(fmt: str) -> DataFrame:
-        df = spark.read.format(fmt).load(path)
+        reader = spark.read.format(fmt)
+        if base:
+            reader = reader.option("basePath", base)
+        df = (reader.schema(schema) if schema else reader).load(path)
         df.schema  # resolves the format now, so a missing one falls through
         return df
     return _first_working(attempt)

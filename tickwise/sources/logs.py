@@ -21,16 +21,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of identical rows.
+
+    Doubles are not grouped by, which would turn -0.0 into 0.0; copies have the same ones.  So the other
+    columns must tell different records apart.
+    """
+    doubles = [c for c, t in rows.dtypes if t == "double"]
+    if not doubles:
+        return rows.distinct()
+    return rows.groupBy(*[c for c in rows.columns if c not in doubles]).agg(*[F.max(c).alias(c) for c in doubles]).select(*rows.columns)
+
+
 def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``seq``: rows repeating a seq are replayed copies of one record.
 
-    Copies are identical rows, so a row-level distinct over ``seq`` and the
+    Copies are identical rows, so dropping repeated rows of ``seq`` and the
     ``columns`` a job needs is the same as keeping one row per seq; it
     aggregates by hash on the pruned columns only.
     """
     if columns:
         log = log.select("seq", *[c for c in columns if c != "seq"])
-    return log.distinct()
+    return drop_copies(log)
 
 
 def valid_quotes(quote_log: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tickwise.sources.avro import read_avro, write_avro
+
 # Commit rows live in one folder per key (``_commits/key=<key>``), so checking
 # one key reads one folder and reads after a key prune the older ones.
 _COMMIT_ROW = StructType([StructField("attempt", StringType()), StructField("committed_ms", LongType()),
@@ -34,11 +36,21 @@ _COMMIT_SCHEMA = StructType([*_COMMIT_ROW.fields, StructField("key", LongType())
 
 
 class CommittedTable:
-    """A keyed sequence of committed writes (batches or versions)."""
+    """A keyed sequence of committed writes (batches or versions).
+
+    Rows are stored as Parquet, or as Avro records named ``avro_record``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, avro_record: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.avro_record = avro_record
+
+    def _load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        if self.avro_record:
+            return read_avro(self.spark, paths, schema, f"{self.path}/data")
+        reader = self.spark.read.option("basePath", f"{self.path}/data")
+        return (reader.schema(schema) if schema else reader).parquet(*paths)
 
     def commits(self, after_key: int | None = None, before_key: int | None = None) -> DataFrame:
         """Committed (key, attempt) rows, the first commit of each key between the given ones."""
@@ -73,20 +85,17 @@ class CommittedTable:
         attempt = uuid.uuid4().hex
         if key_column:
             df = df.withColumn(key_column, F.lit(int(key)).cast("long"))
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         target = f"{self.path}/data/key={int(key)}/attempt={attempt}"
-        writer.parquet(target)
+        if self.avro_record:
+            write_avro(df, target, self.avro_record, tuple(partition_by or ()))
+        else:
+            df.write.mode("errorifexists").partitionBy(*(partition_by or ())).parquet(target)
         # An empty partitioned write leaves no partition folders (at most a
         # schema-only file at the top); such attempts are marked so readers
         # skip them rather than mix the two layouts.
         has_rows = True
         if partition_by:
-            try:
-                has_rows = self.spark.read.parquet(target).limit(1).count() > 0
-            except AnalysisException:
-                has_rows = False
+            has_rows = not self._load([target], df.schema).isEmpty()
         commit = self.spark.createDataFrame([(attempt, int(time.time() * 1000), has_rows)], _COMMIT_ROW)
         commit.coalesce(1).write.mode("append").json(f"{self.path}/_commits/key={int(key)}")
         return True
@@ -110,9 +119,7 @@ class CommittedTable:
         paths = self._paths(latest_only, after_key, before_key)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        df = (self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-              .parquet(*[p for _, p in paths]))
-        return df.select(*schema.fieldNames())
+        return self._load([p for _, p in paths], schema).select(*schema.fieldNames())
 
 
 def next_version(table: CommittedTable) -> int:

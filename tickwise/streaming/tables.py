@@ -15,6 +15,8 @@ so reading does not grow with the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
@@ -44,7 +46,8 @@ def _resolved(spark: SparkSession, out_path: str, schema, keys: list[str],
 
 
 def sync_leverage_table(spark: SparkSession, leverage_stream: DataFrame, out_path: str,
-                        checkpoint: str, snapshot_every: int = SNAPSHOT_EVERY) -> str:
+                        checkpoint: str, snapshot_every: int = SNAPSHOT_EVERY,
+                        run: Callable = run_until_caught_up) -> str:
     """Maintains the leverage table from the leverage log stream; returns its folder."""
     upserts = CommittedTable(spark, f"{out_path}/upserts")
     quarantine = CommittedTable(spark, f"{out_path}/quarantine")
@@ -62,7 +65,7 @@ def sync_leverage_table(spark: SparkSession, leverage_stream: DataFrame, out_pat
             state = _resolved(spark, out_path, LEVERAGE_UPSERTS, ["symbol"], ["leverage"])
             snapshots.write(state, batch_id, key_column="batch_id")
 
-    run_until_caught_up(leverage_stream.writeStream.foreachBatch(apply), checkpoint)
+    run(leverage_stream.writeStream.foreachBatch(apply), checkpoint)
     return out_path
 
 

@@ -1,7 +1,7 @@
 """The whole quote dataflow as streams, and requests answered as they arrive.
 
-The dataflow runs as separate streaming queries, each with its own
-checkpoint, over the same input: the leverage table kept from the leverage
+The dataflow runs as separate streaming queries at the same time, each with its
+own checkpoint, over the same input: the leverage table kept from the leverage
 stream, the processed quotes (enriched with the leverage table as it stands
 at each micro-batch, routed three ways), the running totals and the window
 counts.  Spark streams do not share scans, so each query reads the input.
@@ -9,6 +9,9 @@ counts.  Spark streams do not share scans, so each query reads the input.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
@@ -22,7 +25,7 @@ from tickwise.operators.scan import order_buckets, running_count
 from tickwise.operators.store import day_of
 from tickwise.schemas import QUOTE_LOG, REQUESTS, _schema
 from tickwise.sources.sinks import CommittedTable
-from tickwise.streaming.common import run_until_caught_up, unseen_records
+from tickwise.streaming.common import RunningStreams, run_until_caught_up, unseen_records
 from tickwise.streaming.publish import publish_totals, publish_window_counts
 from tickwise.streaming.tables import leverage_table, sync_leverage_table
 
@@ -51,7 +54,7 @@ REJECTS = _schema(*[(f.name, f.dataType, True) for f in REQUESTS.fields],
 
 
 def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path: str,
-                     out_path: str, checkpoint: str) -> CommittedTable:
+                     out_path: str, checkpoint: str, run: Callable = run_until_caught_up) -> CommittedTable:
     """Processed quotes: each micro-batch joined to the leverage table as it stands, then routed.
 
     Records with a null key or value are quarantined with a reason.  A later
@@ -74,27 +77,44 @@ def enrich_processed(spark: SparkSession, quote_stream: DataFrame, leverage_path
                             route("symbol").alias("route")))
         processed.write(enriched, batch_id, partition_by=["route"], key_column="batch_id")
 
-    run_until_caught_up(quote_stream.writeStream.foreachBatch(handle), checkpoint)
+    run(quote_stream.writeStream.foreachBatch(handle), checkpoint)
     return processed
 
 
-def run_topology(spark: SparkSession, quote_stream_factory, leverage_stream: DataFrame,
-                 out_path: str, checkpoint_path: str, grace_ms: int = GRACE_MS,
-                 size_ms: int = WINDOW_MS) -> dict[str, object]:
-    """Runs the leverage table, processed quotes, totals and window counts streams.
+def start_topology(spark: SparkSession, quote_stream_factory, leverage_stream: DataFrame,
+                   out_path: str, checkpoint_path: str, grace_ms: int = GRACE_MS,
+                   size_ms: int = WINDOW_MS, every: str | None = None) -> tuple[dict[str, object], RunningStreams]:
+    """Starts the leverage table, processed quotes, totals and window counts streams; returns what they keep, and them.
 
+    Leverage goes on changing while quotes flow: a quote gets what the table holds when its micro-batch is processed.
+    The quotes start once the first leverage updates are in the table.  With ``every``, a least time between
+    micro-batches such as ``"10 seconds"``, the streams run until they are stopped.
     ``quote_stream_factory`` returns a new streaming DataFrame of the quote
     log for each query that reads it.
     """
-    leverage_path = sync_leverage_table(spark, leverage_stream, f"{out_path}/leverage",
-                                        f"{checkpoint_path}/leverage")
-    processed = enrich_processed(spark, quote_stream_factory(), leverage_path, out_path,
-                                 f"{checkpoint_path}/processed")
-    totals = publish_totals(spark, quote_stream_factory(), f"{out_path}/total_counts",
-                            f"{checkpoint_path}/total_counts")
-    windows = publish_window_counts(spark, quote_stream_factory(), f"{out_path}/window_counts",
-                                    f"{checkpoint_path}/window_counts", grace_ms, size_ms)
-    return {"leverage": leverage_path, "processed": processed, "totals": totals, "windows": windows}
+    streams = RunningStreams(every)
+    try:
+        leverage_path = sync_leverage_table(spark, leverage_stream, f"{out_path}/leverage", f"{checkpoint_path}/leverage", run=streams)
+        updates = CommittedTable(spark, f"{leverage_path}/upserts")
+        while streams.queries[0].isActive and updates.latest_key() is None:
+            time.sleep(0.2)
+        processed = enrich_processed(spark, quote_stream_factory(), leverage_path, out_path, f"{checkpoint_path}/processed", run=streams)
+        totals = publish_totals(spark, quote_stream_factory(), f"{out_path}/total_counts", f"{checkpoint_path}/total_counts", run=streams)
+        windows = publish_window_counts(spark, quote_stream_factory(), f"{out_path}/window_counts",
+                                        f"{checkpoint_path}/window_counts", grace_ms, size_ms, run=streams)
+    except BaseException:
+        streams.stop()
+        raise
+    return {"leverage": leverage_path, "processed": processed, "totals": totals, "windows": windows}, streams
+
+
+def run_topology(spark: SparkSession, quote_stream_factory, leverage_stream: DataFrame,
+                 out_path: str, checkpoint_path: str, grace_ms: int = GRACE_MS,
+                 size_ms: int = WINDOW_MS) -> dict[str, object]:
+    """Runs the streams of ``start_topology`` until all have caught up with their input."""
+    kept, streams = start_topology(spark, quote_stream_factory, leverage_stream, out_path, checkpoint_path, grace_ms, size_ms)
+    streams.wait()
+    return kept
 
 
 def answer_leverage_requests(spark: SparkSession, request_stream: DataFrame, leverage_path: str,
@@ -131,6 +151,23 @@ def answer_count_requests(spark: SparkSession, request_stream: DataFrame, store_
     return answers
 
 
+def append_numbered(accepted: DataFrame, log: CommittedTable, marks: CommittedTable, batch_id: int) -> None:
+    """Appends accepted requests to their log, with seqs that continue it in (record_ms, request_id) order."""
+    last = marks.read(_SEQ_MARK, latest_only=True, before_key=batch_id).agg(F.max("last_seq").alias("m")).first()["m"]
+    buckets = order_buckets(accepted, "record_ms")
+    numbered = running_count(accepted.withColumn("_b", buckets.of()), [], ["record_ms", "request_id"],
+                             "_b", out="_n")
+    start = -1 if last is None else int(last)
+    out = (numbered.withColumn("seq", F.col("_n") + F.lit(start)).drop("_n", "_b")
+           .withColumn("day", day_of("record_ms")))
+    out = out.persist()
+    # The log is committed last: a batch that stops before it is done again with the same seqs.
+    marks.write(out.agg(F.coalesce(F.max("seq"), F.lit(start)).alias("last_seq")), batch_id,
+                key_column="batch_id")
+    log.write(out, batch_id, partition_by=["day"])
+    out.unpersist()
+
+
 def ingest_requests(spark: SparkSession, request_stream: DataFrame, kind: str, out_path: str,
                     checkpoint: str, alias: bool = False) -> CommittedTable:
     """Validates request bodies, appends accepted records to a log and quarantines the rest.
@@ -166,20 +203,7 @@ def ingest_requests(spark: SparkSession, request_stream: DataFrame, kind: str, o
 
         refused = ing.rejects(parsed).join(earlier(rejected, REJECTS), "request_id", "left_anti")
         rejected.write(refused.withColumn("day", day_of("received_ms")), batch_id, partition_by=["day"])
-        last = marks.read(_SEQ_MARK, latest_only=True, before_key=batch_id).agg(F.max("last_seq").alias("m")).first()["m"]
-        fresh = accepted.join(earlier(log, log_schema), "request_id", "left_anti")
-        buckets = order_buckets(fresh, "record_ms")
-        numbered = running_count(fresh.withColumn("_b", buckets.of()), [], ["record_ms", "request_id"],
-                                 "_b", out="_n")
-        start = -1 if last is None else int(last)
-        out = (numbered.withColumn("seq", F.col("_n") + F.lit(start)).drop("_n", "_b")
-               .withColumn("day", day_of("record_ms")))
-        out = out.persist()
-        # The log is committed last: a batch that stops before it is done again with the same seqs.
-        marks.write(out.agg(F.coalesce(F.max("seq"), F.lit(start)).alias("last_seq")), batch_id,
-                    key_column="batch_id")
-        log.write(out, batch_id, partition_by=["day"])
-        out.unpersist()
+        append_numbered(accepted.join(earlier(log, log_schema), "request_id", "left_anti"), log, marks, batch_id)
         parsed.unpersist()
         batch.unpersist()
 
