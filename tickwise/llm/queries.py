@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, exact, jaccard, language, licenses, packing, passages, pitman_yor, quality, token_counts
+from tickwise.llm import decontaminate, exact, jaccard, language, licenses, minhash, packing, passages, pitman_yor, quality, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 END_TOKEN = 2
@@ -76,6 +76,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.near_duplicates(table(spark, folder, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 85 % of their three-word shingles, and the first of each."""
+    return minhash.near_duplicate_classes(table(spark, folder, "documents"), percent=85, words=3)
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model learned from six sevenths of them."""
     docs = table(spark, folder, "documents")

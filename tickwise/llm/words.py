@@ -66,11 +66,22 @@ def _hashed(first: int, data: np.ndarray, edges: np.ndarray, kind: np.ndarray) -
     before[edges[:-1][edges[:-1] < len(data)]] = False
     after[edges[1:][edges[1:] > 0] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * up[:len(data)], out=total[1:])
-    return Block(first, len(edges) - 1, raw, data, edges, np.searchsorted(edges, start, "right") - 1, start, end,
-                 mix((total[end] - total[start]) * down[start]))
+    return Block(first, len(edges) - 1, raw, data, edges, np.searchsorted(edges, start, "right") - 1, start, end, _word_hashes(data, start, end))
+
+
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word by its bytes alone, computed over about ``BLOCK_BYTES`` at a time."""
+    found, low = np.empty(len(start), np.uint64), 0
+    while low < len(start):
+        at = start[low]
+        high = max(low + 1, int(np.searchsorted(end, at + BLOCK_BYTES, "right")))
+        piece = data[at:end[high - 1]]
+        up, down = _powers(max(BLOCK_BYTES, 1 << int(len(piece)).bit_length()))
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_VALUE[piece] * up[:len(piece)], out=total[1:])
+        found[low:high] = mix((total[end[low:high] - at] - total[start[low:high] - at]) * down[start[low:high] - at])
+        low = high
+    return found
 
 
 def word_blocks(texts: pa.Array, kind: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
