@@ -6,9 +6,9 @@
    0.85 two documents share at least one with a chance of more than 0.9999999.
 3. Stars.  A bucket's documents are not paired with each other but with one centre, the one that shares most buckets
    with others.  Pairs are confirmed on the full sets of shingles.
-4. Rest.  In a bucket that is not yet in one class after that, further documents from outside its main class take their turn
-   as centres, twice as many in each round, until every pair from different classes has been compared.  So no link is
-   lost to the stars, and a large class of copies costs one pair for each of them.
+4. Rest.  Buckets that are not in one class after that make up blocks.  Their documents outside the block's main class are looked
+   up in an inverted index of the block's shingles, which finds all links that the stars have missed without listing
+   pairs.  Large blocks are cut into parts of bounded size.
 
 Equal sets are looked at once.
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, mix, shingles, word_blocks
 from tickwise.operators.joins import bounded_lookup
 
+PART_SHINGLES = 2_000_000  # in each part of a large block
 BANDS, BAND_BINS = 32, 6
 BINS = BANDS * BAND_BINS
 ROWS_AT_ONCE = 4096
@@ -103,40 +105,56 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", (100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).alias("linked"))
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _new_links(percent: int):
+    def links(task: pd.DataFrame) -> pd.DataFrame:
+        """Links of the outside sets to sets of other classes, one for each class."""
+        sets, classes, nodes = task["shingles"].to_list(), task["class"].to_numpy(), task["node"].to_numpy()
+        sizes = np.array([len(s) for s in sets])
+        _, token = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(token, kind="stable")
+        having, starts = np.repeat(np.arange(len(sets)), sizes)[order], np.concatenate([[0], np.cumsum(np.bincount(token))])
+        own, found = np.concatenate([[0], np.cumsum(sizes)]), []
+        for i in np.flatnonzero(task["outside"].to_numpy()):
+            shared = np.bincount(np.concatenate([having[starts[t]:starts[t + 1]] for t in token[own[i]:own[i + 1]]]), minlength=len(sets))
+            near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (classes != classes[i]))
+            found += [(nodes[i], nodes[j]) for j in near[np.unique(classes[near], return_index=True)[1]]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+    return links
+
+
+def _missed(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between sets that share a bucket but not yet a class."""
+    placed = members.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
+    mixed = (placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("node").alias("first"))
+             .where("low < high").select("bucket", "first"))
+    rest = saved(placed.join(mixed, "bucket"), "rest")
+    blocks = components(rest.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "block")
+    rest = saved(rest.select("node", "size", "class").distinct().join(blocks, "node"), "blocks")
+    of_class = rest.groupBy("block", "class").agg(F.sum("size").alias("held"))
+    parts = lambda held: F.ceil(held / PART_SHINGLES)
+    sizes = of_class.groupBy("block").agg(F.max(F.struct("held", "class")).alias("main"), F.sum("held").alias("all"))
+    sizes = sizes.select("block", F.col("main.class").alias("main"), parts(F.col("all")).alias("parts"), parts(F.col("all") - F.col("main.held")).alias("outside_parts"))
+    rest = rest.join(sizes, "block")
+    number = lambda n: F.pmod(F.xxhash64("node"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ["node", "class", "block"]
+    # Each part of the outside sets meets each part of all.
+    outside = rest.where("class != main").select(*columns, number(F.col("outside_parts")).alias("part"), each("parts").alias("with"), F.lit(True).alias("outside"))
+    everyone = rest.select(*columns, each("outside_parts").alias("part"), number(F.col("parts")).alias("with"), F.lit(False).alias("outside"))
+    tasks = outside.unionByName(everyone).groupBy(*columns, "part", "with").agg(F.max("outside").alias("outside"))
+    return saved(tasks.join(sets, "node").groupBy("block", "part", "with").applyInPandas(_new_links(percent), "a long, b long"), "missed")
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of all linked sets; ``members`` has bucket, node and size."""
     counts = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     shares = members.join(counts, "bucket").groupBy("node").agg(F.sum("n").alias("shares"))
-    open_ = saved(members.join(shares, "node"), "members")
-    of_bucket = open_.groupBy("bucket").agg(F.max(F.struct("shares", "node", "size")).alias("top"))
-    centres = of_bucket.select("bucket", F.col("top.node").alias("a"), F.col("top.size").alias("a_size"))
-    compared, classes, turn = None, None, 0
-    while True:
-        fits = (F.col("a") != F.col("node")) & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size"))
-        pairs = open_.join(centres, "bucket").where(fits)
-        if classes is not None:
-            pairs = pairs.where("class != a_class")
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        found = saved(_compared(pairs, sets, percent), "compared")
-        compared = found if compared is None else compared.unionByName(found)
-        classes = components(compared.where("linked").select("a", "b"))
-
-        # Centres have met all others of their buckets.
-        done = centres.select("bucket", F.col("a").alias("node"))
-        left = (open_.select("bucket", "node", "size", "shares").join(done, ["bucket", "node"], "left_anti")
-                .join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component"))
-        mixed = left.groupBy("bucket").agg(F.max(F.struct("shares", "class")).alias("top"), F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        open_ = saved(left.join(mixed.select("bucket", F.col("top.class").alias("main")), "bucket"), "members")
-        outside = open_.where("class != main")
-        if outside.isEmpty():
-            return classes
-        turn += 1
-        waiting = outside.groupBy("bucket").agg(F.count(F.lit(1)).alias("waiting"))
-        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.ceil(F.col("waiting") / (1 << turn))) == 0
-        centres = saved(outside.join(waiting, "bucket").where(drawn).select(
-            "bucket", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("class").alias("a_class")), "centres")
+    centres = members.join(shares, "node").groupBy("bucket").agg(F.max(F.struct("shares", "node", "size")).alias("top"))
+    centres = centres.select("bucket", F.col("top.node").alias("a"), F.col("top.size").alias("a_size"))
+    fits = (F.col("a") != F.col("node")) & (100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size"))
+    stars = members.join(centres, "bucket").where(fits).select("a", F.col("node").alias("b")).distinct()
+    links = saved(_compared(stars, sets, percent).where("linked").select("a", "b"), "stars")
+    return components(links.unionByName(_missed(members, components(links), sets, percent)))
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
