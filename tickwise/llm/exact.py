@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.bits import bits_of, flag_members
+from tickwise.operators.joins import bounded_lookup
 
 PREFIX_CHARS = 64
 
@@ -66,10 +67,20 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns, with one row for each distinct text: the one with the largest id."""
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.struct("*").alias("doc"))
-    refined = _refined(rows)
-    copies = refined.where("copy_key is not null").select("copy_key", "id", "doc")
-    best = copies.join(_groups(refined), "copy_key", "left").where("keep_id is null or id = keep_id")
-    one = best.dropDuplicates(["copy_key"]).select("doc.*")
-    return refined.where("copy_key is null").select("doc.*").unionByName(one)
+    """The documents, all columns, with one row for each distinct text: the one with the largest id.
+
+    Only ids and hashes are shuffled to decide; whole documents are read again and filtered.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    copies = _refined(rows.withColumn("text_key", F.xxhash64("text"))).where("copy_key is not null")
+    # Rows that repeat both id and text count as one copy here.
+    once = copies.groupBy("copy_key", "text_key", "id").agg(F.count(F.lit(1)).alias("rows"))
+    best = once.groupBy("copy_key").agg(F.max("id").alias("best"))
+    judged = once.join(best, "copy_key").select("id", "text_key", (~F.col("id").eqNullSafe(F.col("best"))).alias("dropped"), F.col("rows") > 1).toDF(
+        "copy_id", "copy_text", "dropped", "repeated")
+    judged = bounded_lookup(judged.where("dropped or repeated"))
+    keyed = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_key"))
+    met = keyed.join(judged, keyed["id"].eqNullSafe(judged["copy_id"]) & (keyed["text_key"] == judged["copy_text"]), "left")
+    left = met.where("dropped is null or not dropped")
+    repeated = left.where("repeated").dropDuplicates(["id", "text_key"])
+    return left.where("repeated is null or not repeated").select("doc.*").unionByName(repeated.select("doc.*"))
