@@ -15,18 +15,19 @@ from tickwise.config import GRACE_MS, RETENTION_MS, ROWS_PER_BUCKET, WINDOW_MS
 from tickwise.operators import ingest as ing
 from tickwise.operators.joins import bounded_lookup
 from tickwise.operators import leverage as lev
-from tickwise.operators import monitoring, prices
+from tickwise.operators import monitoring, prices, replay
 from tickwise.operators import quotes as qt
 from tickwise.operators import services as svc
 from tickwise.operators import store as st
 from tickwise.operators import windows as win
 from tickwise.plans.backfill import PROCESSED, run_backfill
 from tickwise.plans.summary import symbol_summary as _symbol_summary
-from tickwise.schemas import QUOTE_LOG, WINDOW_UPDATES, _schema
+from tickwise.schemas import QUOTE_LOG, STOCK_QUOTE, WINDOW_UPDATES, _schema
 from tickwise.session import scratch_path, use_utc
 from tickwise.sources import avro
 from tickwise.sources.logs import (distinct_records, leverage_rows, quotes, read_table,
                                    valid_quotes)
+from tickwise.sources.messages import load_messages
 from tickwise.sources.sinks import CommittedTable, next_version
 from pyspark.sql.types import LongType, StringType
 
@@ -396,6 +397,21 @@ def request_latest_leverage(spark: SparkSession, base: str, alias: bool = False)
     return ing.latest_from_requests(ing.accepted_leverage(parsed))
 
 
+def application_replay(spark: SparkSession, base: str) -> DataFrame:
+    """The reply that the application would have given to each recorded read request."""
+    quotes_in = ing.accepted_quotes(ing.parse_quote_requests(_read(spark, base, "quote_requests")))
+    updates = ing.accepted_leverage(ing.parse_leverage_requests(_read(spark, base, "leverage_requests")))
+    return replay.replies(_read(spark, base, "read_requests"), quotes_in, updates)
+
+
+def load_quote_messages(spark: SparkSession, messages: DataFrame, schema_id: int = 1) -> DataFrame:
+    """Quote messages (seq, symbol, value) as typed rows; those with a problem are also set aside with their bytes."""
+    loaded = load_messages(messages.withColumnRenamed("symbol", "key"), STOCK_QUOTE, schema_id)
+    quarantine = CommittedTable(spark, scratch_path(spark, "message_quarantine"))
+    quarantine.write(loaded.where("problem is not null").select("seq", "key", "value", "problem"), next_version(quarantine))
+    return loaded.select("seq", F.col("key").alias("symbol"), F.col("symbol").alias("payload_symbol"), "tradeValue", "tradeTime", "problem")
+
+
 # Streaming jobs ---------------------------------------------------------------------
 # Each reads its logs as file streams from ``base``, runs until it has caught up
 # with the files present, and returns the table it maintains or publishes, read

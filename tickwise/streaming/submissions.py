@@ -24,7 +24,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tickwise.functions.columns import route, time_then_id
 from tickwise.operators import ingest as ing
-from tickwise.operators.scan import asof_latest
+from tickwise.operators.replay import leverage_when_received
 from tickwise.operators.store import day_of
 from tickwise.operators.windows import with_window
 from tickwise.schemas import REQUESTS, _schema
@@ -45,16 +45,6 @@ _IN_FORCE = _schema(("request_id", LongType(), True), ("symbol", StringType(), T
 _CLOCK = _schema(("quote_ms", LongType(), True), ("leverage_ms", LongType(), True))
 
 
-def leverage_when_received(quotes: DataFrame, updates: DataFrame) -> DataFrame:
-    """Adds ``leverage``: of the symbol's updates received by then, the last one's value.
-
-    Both have request_id, symbol and record_ms, the time of arrival.
-    """
-    ordered = updates.select("symbol", "leverage", "record_ms", time_then_id("record_ms", "request_id").alias("arrival"))
-    found = asof_latest(quotes, ordered, "symbol", "record_ms", "record_ms", "arrival", "leverage")
-    return found.withColumn("leverage", F.col("_asof.value")).drop("_asof")
-
-
 class Submissions:
     """The tables that the dataflow keeps under ``path``."""
 
