@@ -26,8 +26,9 @@ def test_languages_of_new_texts(spark, odd_docs, no_docs):
 
 
 def test_codewords_differ_in_many_bits():
-    for n in (2, 4, 6, 30):
+    for n in range(2, 61):
         code = language.codewords(n)
+        assert (abs(code.sum(0)) < n).all()  # every bit tells some languages from others
         assert min((code[a] != code[b]).sum() for a in range(n) for b in range(a)) >= max(1, code.shape[1] // 4)
 
 

@@ -39,11 +39,19 @@ class LanguageModel(NamedTuple):
 
 
 def codewords(n: int) -> np.ndarray:
-    """All different splits of up to six languages; random ones, 10 log2(n) of them, for more."""
+    """All different splits of up to six languages; random ones, 10 log2(n) of them, for more.
+
+    Every bit splits the languages, and any two codewords differ in a quarter of the bits or more.
+    """
     if n <= 6:
         bits = [[1 if i == 0 or not split >> i - 1 & 1 else -1 for i in range(n)] for split in range(1, 1 << max(0, n - 1))]
         return np.array(bits, float).reshape(len(bits), n).T
-    return np.random.default_rng(n).choice([-1.0, 1.0], (n, math.ceil(10 * math.log2(n))))
+    rng, bits = np.random.default_rng(n), math.ceil(10 * math.log2(n))
+    while True:
+        code = rng.choice([-1.0, 1.0], (n, bits))
+        differing = (bits - code @ code.T) / 2 + bits * np.eye(n)
+        if (np.abs(code.sum(0)) < n).all() and differing.min() >= bits / 4:
+            return code
 
 
 def _trigrams(block) -> tuple[np.ndarray, np.ndarray]:
