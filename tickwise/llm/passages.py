@@ -5,32 +5,42 @@ Under one hash function, all subsequences of a text that have the same smallest
 windows are the nodes of the Cartesian tree over the text's hashes; only those that hold a stretch of
 the least length are kept, about two for each such length of text.
 
-Where windows of two hash functions overlap by the least length, their centres together are a key.  Documents with
-the same key are compared shingle by shingle: first with about one document of the key, then with ever more, until
-a confirmed passage holds the key's centres or all its documents were met.  So a passage that a third of
-all documents share costs about one row per document, and an unrelated first partner doesn't end the search.
+Where windows of two hash functions overlap by the least length, their centres together are a key.  Every document is
+compared, shingle by shingle, with the first document of its key, so a passage that a third of all documents share
+costs about one row per document.  A small share of the keys finds most passages; then all keys
+follow for what these passages leave open.
+
+Documents may have less in common with the first one than with each other.  If so, they go on alike where the first one
+ends to agree.  So what is still open gets a new key, the shingles on both sides of that end, and meets the first
+document of the new key.  Text that is common but shorter than a passage goes on differently everywhere and is done after one comparison.
 
 Defined cases: a null text, or one shorter than a passage, has no passage; a passage repeated within one document only
-is not reported; rows that repeat id and text count as one document.
+is not reported; equal texts are compared as one, and each of them is reported; rows that repeat id and text count as one document.
+A stretch that lies in a reported passage is not looked up again, so of passages that overlap the shorter may be missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.bits import SLOTS, bits_of, flag_members, only_members
+from tickwise.llm.bits import SLOTS, bits_of
+from tickwise.llm.exact import drop_copies
 from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, mix, shingles, word_blocks
 
 HASHES = 6  # hash functions, of which two must agree
-GROWTH = 4  # how many times more documents of a key are met in each round
+FIRST_KEYS = 16  # one in so many keys is looked up first
 SHARE = 0.8  # of a passage's shingles that the other text must have
+BLOCK_PLACES = 1 << 18
+KEYS = "key long, doc long, place int, open boolean"
+OUTCOME = "doc long, other long, first int, last int, key long, place int, open boolean"
 
 
 def _smaller_before(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -78,27 +88,116 @@ def compact_windows(hashes: np.ndarray, row: np.ndarray, least: int) -> tuple[np
     return left, centre, right
 
 
-def _text_windows(rows: DataFrame, words: int, least: int) -> DataFrame:
-    """(doc, key, hash_no, left, centre, right): lists of a text's windows, by hash function and place."""
+def _sequences(rows: DataFrame, words: int, least: int) -> DataFrame:
+    """Per text: doc, its shingles in order as 32-bit hashes, and its windows by hash function and place."""
+    names = ["doc", "runs", "hash_no", "left", "centre", "right"]
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), SPACED):
                 runs, places = shingles(block, words, short=False)
-                row, found = block.row[places], []
+                runs, row, found = runs.astype(np.uint32), block.row[places], []
                 for i in range(HASHES):
-                    hashes = mix(runs ^ np.uint64(i + 1))
-                    left, centre, right = compact_windows(hashes, row, least)
-                    found.append((row[centre], hashes[centre].view(np.int64), np.full(len(centre), i), left, centre, right))
-                owner, key, hash_no, left, centre, right = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(owner, kind="stable")
-                ends = pa.array(np.searchsorted(owner[order], np.arange(block.rows + 1)).astype(np.int32))
+                    left, centre, right = compact_windows(_hashed(runs, i), row, least)
+                    found.append((row[centre], np.full(len(centre), i, np.int8), left, centre, right))
+                owner, hash_no, *edges = (np.concatenate(x) for x in zip(*found))
+                order, texts = np.argsort(owner, kind="stable"), np.arange(block.rows + 1)
                 first = np.searchsorted(row, owner)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in
-                         (key, hash_no.astype(np.int8), *((x - first).astype(np.int32) for x in (left, centre, right)))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows), *lists],
-                                                 names=["doc", "key", "hash_no", "left", "centre", "right"])
+                ends = pa.array(np.searchsorted(owner[order], texts).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (hash_no, *((e - first).astype(np.int32) for e in edges))]
+                runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, texts).astype(np.int32)), pa.array(runs.view(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows), runs, *lists], names=names)
+
+    return rows.select("doc", "text").mapInArrow(compute, "doc long, runs array<int>, hash_no array<byte>, left array<int>, centre array<int>, right array<int>")
+
+
+def _hashed(runs: np.ndarray, hash_no: np.ndarray | int) -> np.ndarray:
+    return mix((runs.astype(np.uint64) << np.uint64(3)) + np.asarray(hash_no).astype(np.uint64) + np.uint64(1))
+
+
+class Windows(NamedTuple):
+    """The windows of some texts; places are counted over all of these texts."""
+
+    doc: np.ndarray  # of each window
+    row: np.ndarray
+    first: np.ndarray  # place where the window's text starts
+    key: np.ndarray
+    hash_no: np.ndarray
+    left: np.ndarray
+    centre: np.ndarray
+    right: np.ndarray
+    reach: np.ndarray  # for each place, how far the known passages go that start there or before
+
+    def known(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether one known passage holds all from low to high."""
+        return self.reach[low] >= high
+
+
+def _window_blocks(batch: pa.RecordBatch) -> Iterator[Windows]:
+    """Windows of a batch of texts, about ``BLOCK_PLACES`` places at a time; a longer text is a block."""
+    sizes = pc.list_value_length(batch.column("runs")).to_numpy(zero_copy_only=False)
+    block = np.cumsum(sizes) // BLOCK_PLACES
+    for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(block)) + 1):
+        if not len(rows) or not sizes[rows].sum():
+            continue
+        part = batch.slice(rows[0], len(rows))
+        runs = part.column("runs").flatten().to_numpy().view(np.uint32)
+        starts = np.concatenate([[0], np.cumsum(sizes[rows])])
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(part.column("centre")).to_numpy(zero_copy_only=False))
+        hash_no, left, centre, right = (part.column(c).flatten().to_numpy() for c in ("hash_no", "left", "centre", "right"))
+        first = starts[row]
+        reach = np.full(len(runs), -1)
+        if "known" in part.schema.names:
+            spans = part.column("known").flatten()
+            of = np.repeat(starts[:-1], pc.fill_null(pc.list_value_length(part.column("known")), 0).to_numpy(zero_copy_only=False))
+            np.maximum.at(reach, of + spans.field("first").to_numpy(), of + spans.field("last").to_numpy())
+            reach = np.maximum.accumulate(reach)
+        centre = first + centre
+        yield Windows(part.column("doc").to_numpy()[row], row, first, _hashed(runs[centre], hash_no), hash_no, first + left, centre, first + right, reach)
+
+
+def _keys(texts: DataFrame, least: int, repeated: DataFrame | None = None) -> DataFrame:
+    """(key, doc, place, open): overlapping windows of two hash functions; open unless a known passage holds both centres.
+
+    Without ``repeated``, one in ``FIRST_KEYS`` keys; else all of windows whose own keys may be repeated.
+    """
+    given = None
+    if repeated is not None:
+        masks = np.zeros(SLOTS // 64, np.int64)
+        for r in bits_of(repeated, F.col("key")).toLocalIterator():  # at most SLOTS / 64 rows
+            masks[r["mask_no"]] = r["mask"]
+        given = texts.sparkSession.sparkContext.broadcast(masks.view(np.uint64))
 
-    return rows.select("doc", "text").mapInArrow(compute, "doc long, key array<long>, hash_no array<byte>, left array<int>, centre array<int>, right array<int>")
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in _window_blocks(batch):
+                met = np.arange(len(w.key))
+                if given:
+                    slot = w.key % np.uint64(SLOTS)
+                    met = np.flatnonzero(given.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
+                a, b = overlaps(w.left[met], w.centre[met], w.right[met], w.hash_no[met], w.row[met], least)
+                a, b = met[a], met[b]
+                key = mix(w.key[a] + mix(w.key[b]))
+                once = np.unique(mix(key ^ mix(w.row[a].astype(np.uint64))), return_index=True)[1]  # a text has a key once
+                if not given:
+                    once = once[key[once] % np.uint64(FIRST_KEYS) == 0]
+                a, b = a[once], b[once]
+                is_open = ~w.known(np.minimum(w.centre[a], w.centre[b]), np.maximum(w.centre[a], w.centre[b]))
+                yield pa.RecordBatch.from_arrays([pa.array(key[once].view(np.int64)), pa.array(w.doc[a]), pa.array((w.centre[a] - w.first[a]).astype(np.int32)),
+                                                  pa.array(is_open)], names=["key", "doc", "place", "open"])
+
+    return texts.mapInArrow(compute, KEYS)
+
+
+def _open_windows(texts: DataFrame) -> DataFrame:
+    """(key): the windows' own keys that several windows have, one of them outside the known passages."""
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in _window_blocks(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(w.key.view(np.int64)), pa.array(~w.known(w.left, w.right))], names=["key", "open"])
+
+    found = texts.mapInArrow(compute, "key long, open boolean").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("open").alias("open"))
+    return found.where("n > 1 and open").select("key")
 
 
 def overlaps(left: np.ndarray, centre: np.ndarray, right: np.ndarray, hash_no: np.ndarray, row: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,42 +219,6 @@ def overlaps(left: np.ndarray, centre: np.ndarray, right: np.ndarray, hash_no: n
     return np.concatenate(one), np.concatenate(two)
 
 
-def _agreements(by_text: DataFrame, repeated: DataFrame, least: int) -> DataFrame:
-    """(doc, key, low, high): overlapping windows of two hash functions whose own keys may be repeated, and their centres."""
-    masks = np.zeros(SLOTS // 64, np.int64)
-    for r in bits_of(repeated, F.col("key")).toLocalIterator():  # at most SLOTS / 64 rows
-        masks[r["mask_no"]] = r["mask"]
-    given = by_text.sparkSession.sparkContext.broadcast(masks.view(np.uint64))
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = np.repeat(np.arange(len(batch)), np.diff(batch.column("key").offsets))
-            key, hash_no, left, centre, right = (batch.column(c).flatten().to_numpy() for c in ("key", "hash_no", "left", "centre", "right"))
-            key = key.view(np.uint64)
-            slot = key % np.uint64(SLOTS)
-            met = np.flatnonzero(given.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-            key, centre, row = key[met], centre[met].astype(np.int64), row[met]
-            a, b = overlaps(left[met], centre, right[met], hash_no[met], row, least)
-            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(row[a])), pa.array(mix(key[a] + mix(key[b])).view(np.int64)),
-                                              pa.array(np.minimum(centre[a], centre[b]).astype(np.int32)),
-                                              pa.array(np.maximum(centre[a], centre[b]).astype(np.int32))], names=["doc", "key", "low", "high"])
-
-    return by_text.mapInArrow(compute, "doc long, key long, low int, high int")
-
-
-def _sequences(rows: DataFrame, words: int) -> DataFrame:
-    """(doc, runs): all shingles of each text in order, as 32-bit hashes, which are enough to compare two texts."""
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in word_blocks(batch.column("text"), SPACED):
-                runs, places = shingles(block, words, short=False)
-                ends = pa.array(np.searchsorted(block.row[places], np.arange(block.rows + 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, block.rows),
-                                                  pa.ListArray.from_arrays(ends, pa.array(runs.astype(np.uint32).view(np.int32)))], names=["doc", "runs"])
-
-    return rows.select("doc", "text").mapInArrow(compute, "doc long, runs array<int>")
-
-
 def covered(own: np.ndarray, other: np.ndarray, words: int, least: int) -> list[tuple[int, int]]:
     """Stretches of ``own``, at least ``least`` long, of which the share ``SHARE`` is in ``other``; from their first to their last match."""
     met = np.flatnonzero(np.isin(own, other))
@@ -177,55 +240,101 @@ def covered(own: np.ndarray, other: np.ndarray, words: int, least: int) -> list[
     return found
 
 
+def next_keys(own: np.ndarray, other: np.ndarray, place: np.ndarray, other_place: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, place, which): new keys at both ends of the stretches around ``place`` that agree with the other text.
+
+    A new key is made of the old one and the shingles on both sides of the end; ``which`` tells the old one's number.
+    """
+    found, shift = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], other_place - place
+    for by in np.unique(shift):
+        which = np.flatnonzero(shift == by)
+        low, high = max(0, -by), min(len(own), len(other) - by)
+        ends = np.concatenate([[low - 1], low + np.flatnonzero(own[low:high] != other[low + by:high + by]), [high]])
+        at = np.maximum(1, np.searchsorted(ends, place[which]))
+        for side, end in ((-1, ends[at - 1]), (1, ends[at])):
+            inside = np.flatnonzero((end >= 0) & (end < len(own)) & (end - side >= 0) & (end - side < len(own)))
+            end, old = end[inside], which[inside]
+            found.append((mix(key[old] ^ _hashed(own[end], 1 + side) + mix(_hashed(own[end - side], 1 + side))), end, old))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _compared(keys: DataFrame, texts: DataFrame, words: int, least: int, follow: bool, chained: bool) -> DataFrame:
+    """Compares each document with the first one of its keys.
+
+    Rows are passages (doc, other, first, last) or, with ``follow``, new keys (doc, key, place, open), ``chained`` to the old ones.
+    """
+    groups = (keys.groupBy("key").agg(F.min("doc").alias("other"), F.max("doc").alias("last"), F.min_by("place", "doc").alias("other_place"),
+                                      F.max("open").alias("any_open"), F.min_by("open", "doc").alias("other_open"))
+              .where("other < last and any_open").drop("last", "any_open"))
+    links = keys.join(groups, "key").where("doc != other and (open or other_open)")
+    if follow:
+        pairs = links.groupBy("doc", "other").agg(F.collect_list(F.struct("key", "place", "other_place", "open")).alias("keys"))
+    else:
+        pairs = links.select("doc", "other").distinct().withColumn("keys", F.array().cast("array<struct<key:long,place:int,other_place:int,open:boolean>>"))
+    pairs = saved(pairs, "pairs")
+    first = pairs.select(F.col("other").alias("doc")).distinct()
+    others = texts.join(first, "doc", "left_semi").select(F.col("doc").alias("other"), F.col("runs").alias("other_runs"))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans, ends = [], []
+            for i in range(len(batch)):
+                doc, other = batch.column("doc")[i].as_py(), batch.column("other")[i].as_py()
+                own, its = (batch.column(c)[i].values.to_numpy().view(np.uint32) for c in ("runs", "other_runs"))
+                passages = covered(own, its, words, least)
+                spans += [(doc, other, a, b) for a, b in passages] + [(other, doc, a, b) for a, b in covered(its, own, words, least)]
+                if not follow:
+                    continue
+                old = batch.column("keys")[i].values
+                key, place, other_place, is_open = (old.field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "other_place", "open"))
+                for a, b in passages:
+                    is_open = is_open & ((place < a) | (place > b))
+                key, end, which = next_keys(own, its, place.astype(np.int64), other_place.astype(np.int64), key.view(np.uint64) if chained else np.zeros(len(key), np.uint64))
+                order = np.lexsort((~is_open[which], key))  # of equal keys an open one stays
+                order = order[np.flatnonzero(np.diff(key[order].view(np.int64), prepend=~key[order][:1].view(np.int64)))]
+                ends.append((np.full(len(order), doc), key[order].view(np.int64), end[order], is_open[which][order]))
+            yield from _outcome(spans, ends)
+
+    return saved(pairs.join(texts.select("doc", "runs"), "doc").join(others, "other").mapInArrow(verify, OUTCOME), "compared")
+
+
+def _outcome(spans: list[tuple], ends: list[tuple]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in OUTCOME.split(", ")]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.bool_()]
+    if spans:
+        yield pa.RecordBatch.from_arrays([*(pa.array(x, k) for x, k in zip(zip(*spans), kinds)), *(pa.nulls(len(spans), k) for k in kinds[4:])], names=names)
+    if ends:
+        doc, key, place, is_open = (np.concatenate(x) for x in zip(*ends))
+        yield pa.RecordBatch.from_arrays([pa.array(doc, kinds[0]), *(pa.nulls(len(doc), k) for k in kinds[1:4]), pa.array(key), pa.array(place.astype(np.int32)),
+                                          pa.array(is_open.astype(bool))], names=names)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least_words`` words that another document has too, one row each.
 
-    Columns: id, first_word and last_word (from 0), and same_as, the id of the other document.
+    Columns: id, first_word and last_word (from 0), and same_as, the id of another document that has the passage.
     """
     least = least_words - words + 1
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    by_text = saved(_text_windows(rows, words, least), "windows")
-    repeated = by_text.select(F.explode("key").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    agreements = saved(_agreements(by_text, repeated, least), "agreements")
-    groups = saved(agreements.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count(F.lit(1)).alias("n"))
-                   .where("first < last").select("key", "n"), "groups")
-    # A document's hash tells about how many of a key's documents come before it, and so the round in which the others meet it.
-    before = (F.col("doc") / 2.0 ** 64 + 0.5) * F.col("n")
-    turn = lambda place: F.ceil(F.log(float(GROWTH), F.greatest(place, F.lit(1.0)))).cast("int")
-    members = saved(only_members(agreements, F.col("key"), bits_of(groups, F.col("key"))).join(groups, "key")
-                    .select("key", "doc", "low", "high", turn(before).alias("turn"), turn(F.col("n").cast("double")).alias("last_turn")), "members")
-    needed = bits_of(members.select("doc"), F.col("doc"))
-    # Only texts of repeated rows are shuffled to keep one of each.
-    repeats = bits_of(by_text.groupBy("doc").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), F.col("doc"))
-    flagged = flag_members(only_members(rows, F.col("doc"), needed), F.col("doc"), repeats, "again")
-    texts = saved(_sequences(flagged.where("not again"), words)
-                  .unionByName(_sequences(flagged.where("again"), words).dropDuplicates(["doc"])), "sequences")
-
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for doc, other, own, its in batch[["doc", "other", "runs", "other_runs"]].itertuples(index=False):
-                found += [(doc, other, a, b + words - 1) for a, b in covered(own, its, words, least)]
-                found += [(other, doc, a, b + words - 1) for a, b in covered(its, own, words, least)]
-            yield pd.DataFrame(found, columns=["doc", "other", "first_word", "last_word"], dtype=np.int64)
-
-    others = texts.select(F.col("doc").alias("other"), F.col("runs").alias("other_runs"))
-    waiting, tested, found = members, None, None
-    for now in range((members.agg(F.max("last_turn")).first()[0] or 0) + 1):
-        partners = members.where(F.col("turn") == now).select("key", F.col("doc").alias("other")).distinct()
-        pairs = (waiting.select("key", "doc").join(partners, "key").where("doc != other")
-                 .select(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other")).distinct())
-        pairs = saved(pairs.join(tested, ["doc", "other"], "left_anti") if tested else pairs, "pairs")
-        confirmed = saved(pairs.join(texts, "doc").join(others, "other").mapInPandas(verify, "doc long, other long, first_word long, last_word long")
-                          .groupBy("doc", "first_word", "last_word").agg(F.min("other").alias("other")), "confirmed")
-        tested, found = (tested.unionByName(pairs), found.unionByName(confirmed)) if tested else (pairs, confirmed)
-        # Keys whose centres lie in a confirmed passage are done, and so are those whose documents were all met.
-        covers = confirmed.groupBy("doc").agg(F.collect_set(F.struct("first_word", "last_word")).alias("covers"))
-        inside = F.exists("covers", lambda c: (c.first_word <= F.col("low")) & (F.col("high") + words - 1 <= c.last_word))
-        waiting = saved(waiting.where(F.col("last_turn") > now).join(covers, "doc", "left").where(~F.coalesce(inside, F.lit(False))).drop("covers"), "waiting")
-        if waiting.isEmpty():
-            break
-    spans = found.groupBy("doc", "first_word", "last_word").agg(F.min("other").alias("other"))
-    names = rows.select("id", "doc").distinct()
-    return (spans.join(names, "doc").join(names.select(F.col("id").alias("same_as"), F.col("doc").alias("other")), "other")
-            .select(F.col("id").alias(id_col), "first_word", "last_word", "same_as"))
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = saved(_sequences(drop_copies(rows, "id").withColumn("doc", text_key), words, least).where(F.size("runs") >= least), "sequences")
+    passage = lambda outcome: outcome.where("key is null").select("doc", "other", "first", "last")
+    found = passage(_compared(_keys(texts, least), texts, words, least, follow=False, chained=False))
+    known = found.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("known"))
+    marked = texts.join(known, "doc", "left")
+    keys, chained = saved(_keys(marked, least, _open_windows(marked)), "keys"), False
+    while not keys.isEmpty():
+        outcome = _compared(keys, texts, words, least, follow=True, chained=chained)
+        found = found.unionByName(passage(outcome))
+        keys, chained = outcome.where("key is not null").select("key", "doc", "place", "open"), True
+    spans = found.groupBy("doc", "first", "last").agg(F.min("other").alias("other"))
+    # Copies of a text have its passages, and are a passage themselves.
+    names = rows.select("id", text_key.alias("doc")).groupBy("doc", "id").agg(F.count(F.lit(1)).alias("rows"))
+    groups = names.groupBy("doc").agg(F.min("id").alias("least_id"), F.max("id").alias("greatest_id"), F.count(F.lit(1)).alias("n"))
+    whole = texts.select("doc", F.lit(0).alias("first"), (F.size("runs") - 1).alias("last")).join(groups.where("n > 1"), "doc")
+    copies = names.join(whole, "doc").select("id", "first", "last", F.when(~F.col("id").eqNullSafe(F.col("least_id")), F.col("least_id"))
+                                             .otherwise(F.nullif("greatest_id", "least_id")).alias("same_as"))
+    others = groups.select(F.col("doc").alias("other"), F.col("least_id").alias("same_as"))
+    return (spans.join(others, "other").join(names, "doc").select("id", "first", "last", "same_as").unionByName(copies)
+            .groupBy("id", "first", "last").agg(F.min("same_as").alias("same_as"))
+            .select(F.col("id").alias(id_col), F.col("first").cast("long").alias("first_word"), (F.col("last") + words - 1).cast("long").alias("last_word"), "same_as"))
