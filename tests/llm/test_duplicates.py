@@ -104,6 +104,32 @@ def test_passages_behind_common_text_are_found(spark):
     assert {r["doc_id"] for r in found} == wanted
 
 
+def test_comparisons_grow_with_the_texts_that_share_too_little(spark, monkeypatch):
+    """Texts with the same 45 words: three times as many lead to about three times the compared pairs, not nine times."""
+    rng, saved = random.Random(14), passages.saved
+    common, compared = sentence(rng, 45), {}
+
+    def counted(table, name):
+        table = saved(table, name)
+        if name == "pairs":
+            compared[n] = compared.get(n, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(passages, "saved", counted)
+    for n in (80, 240):
+        texts = [sentence(rng, 40) + " " + common + " " + sentence(rng, 40) for _ in range(n)]
+        assert passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).isEmpty()
+    assert 0 < compared[240] < 4.5 * compared[80]
+
+
+def test_copies_of_a_text_have_its_passages(spark):
+    rng = random.Random(15)
+    shared = sentence(rng, 60)
+    texts = [shared + " " + sentence(rng, 40)] * 3 + [sentence(rng, 20) + " " + shared] + [sentence(rng, 49)] * 2
+    found = {tuple(r) for r in passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert found == {(0, 0, 99, 2), (1, 0, 99, 0), (2, 0, 99, 0), (0, 0, 59, 3), (1, 0, 59, 3), (2, 0, 59, 3), (3, 20, 79, 0)}
+
+
 def test_edited_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(13)
     texts = []

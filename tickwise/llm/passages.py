@@ -221,7 +221,10 @@ def overlaps(left: np.ndarray, centre: np.ndarray, right: np.ndarray, hash_no: n
 
 def covered(own: np.ndarray, other: np.ndarray, words: int, least: int) -> list[tuple[int, int]]:
     """Stretches of ``own``, at least ``least`` long, of which the share ``SHARE`` is in ``other``; from their first to their last match."""
-    met = np.flatnonzero(np.isin(own, other))
+    if not len(other):
+        return []
+    known = np.sort(other)
+    met = np.flatnonzero(known[np.minimum(known.searchsorted(own), len(known) - 1)] == own)
     if len(met) < SHARE * least:
         return []
     # One changed word breaks as many shingles as they have words.
@@ -246,15 +249,15 @@ def next_keys(own: np.ndarray, other: np.ndarray, place: np.ndarray, other_place
     A new key is made of the old one and the shingles on both sides of the end; ``which`` tells the old one's number.
     """
     found, shift = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], other_place - place
-    for by in np.unique(shift):
+    for by in set(shift.tolist()):
         which = np.flatnonzero(shift == by)
         low, high = max(0, -by), min(len(own), len(other) - by)
         ends = np.concatenate([[low - 1], low + np.flatnonzero(own[low:high] != other[low + by:high + by]), [high]])
         at = np.maximum(1, np.searchsorted(ends, place[which]))
-        for side, end in ((-1, ends[at - 1]), (1, ends[at])):
-            inside = np.flatnonzero((end >= 0) & (end < len(own)) & (end - side >= 0) & (end - side < len(own)))
-            end, old = end[inside], which[inside]
-            found.append((mix(key[old] ^ _hashed(own[end], 1 + side) + mix(_hashed(own[end - side], 1 + side))), end, old))
+        end, side = np.concatenate([ends[at - 1], ends[at]]), np.repeat([-1, 1], len(at))
+        inside = np.flatnonzero((end >= 0) & (end < len(own)) & (end - side >= 0) & (end - side < len(own)))
+        end, side, old = end[inside], side[inside], np.concatenate([which, which])[inside]
+        found.append((mix(key[old] ^ (_hashed(own[end], 1 + side) + mix(_hashed(own[end - side], 1 + side)))), end, old))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -277,27 +280,34 @@ def _compared(keys: DataFrame, texts: DataFrame, words: int, least: int, follow:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, other_ids = batch.column("doc").to_numpy(), batch.column("other").to_numpy()
+            (own_at, own_runs), (its_at, its_runs), (keys_at, old) = (_lists(batch.column(c)) for c in ("runs", "other_runs", "keys"))
+            own_runs, its_runs = own_runs.to_numpy().view(np.uint32), its_runs.to_numpy().view(np.uint32)
+            keys, places, other_places, opens = (old.field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "other_place", "open"))
+            keys = keys.view(np.uint64) if chained else np.zeros(len(keys), np.uint64)
             spans, ends = [], []
-            for i in range(len(batch)):
-                doc, other = batch.column("doc")[i].as_py(), batch.column("other")[i].as_py()
-                own, its = (batch.column(c)[i].values.to_numpy().view(np.uint32) for c in ("runs", "other_runs"))
+            for i, (doc, other) in enumerate(zip(ids.tolist(), other_ids.tolist())):
+                own, its, of = own_runs[own_at[i]:own_at[i + 1]], its_runs[its_at[i]:its_at[i + 1]], slice(keys_at[i], keys_at[i + 1])
                 passages = covered(own, its, words, least)
                 spans += [(doc, other, a, b) for a, b in passages] + [(other, doc, a, b) for a, b in covered(its, own, words, least)]
                 if not follow:
                     continue
-                old = batch.column("keys")[i].values
-                key, place, other_place, is_open = (old.field(c).to_numpy(zero_copy_only=False) for c in ("key", "place", "other_place", "open"))
+                place, is_open = places[of], opens[of]
                 for a, b in passages:
                     is_open = is_open & ((place < a) | (place > b))
-                key, end, which = next_keys(own, its, place.astype(np.int64), other_place.astype(np.int64), key.view(np.uint64) if chained else np.zeros(len(key), np.uint64))
-                order = np.lexsort((~is_open[which], key))  # of equal keys an open one stays
-                order = order[np.flatnonzero(np.diff(key[order].view(np.int64), prepend=~key[order][:1].view(np.int64)))]
-                ends.append((np.full(len(order), doc), key[order].view(np.int64), end[order], is_open[which][order]))
+                key, end, which = next_keys(own, its, place, other_places[of], keys[of])
+                ends.append((np.full(len(key), doc), key.view(np.int64), end, is_open[which]))
             yield from _outcome(spans, ends)
 
     return saved(pairs.join(texts.select("doc", "runs"), "doc").join(others, "other").mapInArrow(verify, OUTCOME), "compared")
 
 
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """Where each list starts among the values of all, and these values."""
+    ends = np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False))
+    return np.concatenate([[0], ends]).astype(np.int64), column.flatten()
+
+
 def _outcome(spans: list[tuple], ends: list[tuple]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in OUTCOME.split(", ")]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.bool_()]
@@ -305,8 +315,12 @@ def _outcome(spans: list[tuple], ends: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(pa.array(x, k) for x, k in zip(zip(*spans), kinds)), *(pa.nulls(len(spans), k) for k in kinds[4:])], names=names)
     if ends:
         doc, key, place, is_open = (np.concatenate(x) for x in zip(*ends))
-        yield pa.RecordBatch.from_arrays([pa.array(doc, kinds[0]), *(pa.nulls(len(doc), k) for k in kinds[1:4]), pa.array(key), pa.array(place.astype(np.int32)),
-                                          pa.array(is_open.astype(bool))], names=names)
+        order = np.lexsort((~is_open, key, doc))  # a document has a key once, and an open one stays
+        new = (np.diff(doc[order], prepend=0) != 0) | (np.diff(key[order], prepend=0) != 0)
+        new[:1] = True
+        at = order[new]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[at]), *(pa.nulls(len(at), k) for k in kinds[1:4]), pa.array(key[at]), pa.array(place[at].astype(np.int32)),
+                                          pa.array(is_open[at])], names=names)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
