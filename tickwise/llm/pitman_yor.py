@@ -1,41 +1,45 @@
 """A language model of hierarchical Pitman-Yor restaurants.
 
-The most frequent words are classes of their own; all others share one class, and so does the end of a text.
-For every class there is a restaurant that seats the classes that followed it.  The new tables of all these
-restaurants are customers of one parent, which knows how often a class opens a new context.  How many
-tables each class has in each restaurant is sampled by Gibbs sweeps; independent chains run as
-Spark tasks, and predictive probabilities are averaged over chains and sweeps.  Within the class
-of other words, one more restaurant seats each word at a table of its own, and what it keeps for new tables
-is the probability of a word never seen.
-
-Word counts are exact and cover all texts learned from.  Frequent words, whose number is bounded by
-their definition, are known to every task; all others meet their counts in a join.
-
-Defined cases: a null text counts as empty and has the end token alone; with nothing to learn from,
-all counts are 0 and all classes are equally likely.
+Every word that was met has a restaurant, which seats the words that followed it; a text starts after the end of
+another.  Each table of these restaurants is a customer of one shared parent, which gives every word one table and
+keeps the rest for words never seen.  How many tables a word has in each restaurant is sampled by Gibbs sweeps, and what
+the predictions are made of is averaged over the sweeps.
+
+All pairs of words are counted, seated and looked up as Spark tables, so the model grows with its input.  Given the
+parent's probabilities and one gamma variable per restaurant, the tables of all pairs are independent of each other, and
+each pair's number is drawn from its exact conditional distribution.  With a discount of one half, the
+number of ways to seat n customers at t tables has a closed form: no customer has to be moved on its own, however
+often a pair occurs.  A pair met once always has one table.
+
+Words that make up at least one in ``FREQUENT`` tokens are broadcast (their number is bounded by that definition), so no
+hot word is a join key; all others meet in shuffled joins.
+
+Defined cases: a null text counts as empty and has the end token alone; all unseen words are one event; with nothing
+to learn from, that event is certain.  Draws are random: scores of two models of the same texts differ slightly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from tickwise.llm.store import saved
 from tickwise.llm.words import SPACED, Block, word_blocks
 
-CLASSES = 512
-OTHER, END = 0, 1  # the first two classes
-FREQUENT = 1 << 22  # a word is frequent if at least one in so many tokens is that word
-CHAINS, BURN_IN, SWEEPS = 3, 5, 10
-DISCOUNT, STRENGTH = 0.6, 1.0
+FREQUENT = 1 << 20
+BURN_IN, SWEEPS = 2, 3
+DISCOUNT, STRENGTH = 0.5, 1.0  # the closed form needs this discount
 END_WORD = np.uint64(0)
 BLOCK = 4 << 20
+HELD = 1_500_000  # counts that a task adds up before it passes them on
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -44,174 +48,193 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(block.hash, bounds[1:], END_WORD), bounds + np.arange(block.rows + 1)
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, of = np.unique(np.concatenate(keys), return_inverse=True)
-    return key, np.bincount(of, np.concatenate(counts)).astype(np.int64)
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each token; a text starts after the end of another."""
+    return np.concatenate([[END_WORD], tokens[:-1]])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts, added up within the task while the words are few."""
-    def emit() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys[0].view(np.int64)), pa.array(counts[0])], names=["word", "n"])
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for two words; ``_pair_column`` computes the same in Spark."""
+    return (before << np.uint64(1)) ^ (before >> np.uint64(63)) ^ word
 
-    keys, counts = [], []
+
+def _pair_column() -> Column:
+    return F.shiftleft("before", 1).bitwiseXOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a word follows another, added up within the task while the pairs are few."""
+    def added() -> tuple[np.ndarray, ...]:
+        before, word, n = (np.concatenate(part) for part in zip(*held))
+        _, first, of = np.unique(_pair(before, word), return_index=True, return_inverse=True)
+        return before[first], word[first], np.bincount(of, n).astype(np.int64)
+
+    def emit(before: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(before)  # equal words side by side compress well
+        return pa.RecordBatch.from_arrays([pa.array(before[order].view(np.int64)), pa.array(word[order].view(np.int64)), pa.array(n[order])],
+                                          names=["before", "word", "n"])
+
+    held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
         for block in word_blocks(batch.column("text"), SPACED, BLOCK):
-            key, n = np.unique(_tokens(block)[0], return_counts=True)
-            keys, counts = [*keys, key], [*counts, n]
-            if sum(map(len, keys)) > 3_000_000:
-                key, n = _summed(keys, counts)
-                keys, counts = [key], [n]
-                if len(key) > 1_500_000:
-                    yield emit()
-                    keys, counts = [], []
-    if keys:
-        key, n = _summed(keys, counts)
-        keys, counts = [key], [n]
-        yield emit()
-
-
-class Vocabulary(NamedTuple):
-    words: np.ndarray  # hashes of the frequent words, sorted
-    counts: np.ndarray
-    classes: np.ndarray
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count and class of each token; 0 and OTHER if it isn't frequent."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.where(tokens == END_WORD, END, OTHER)
-        word, place = np.unique(tokens, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-        met = self.words[at] == word
-        kind = np.where(word == END_WORD, END, np.where(met, self.classes[at], OTHER))
-        return np.where(met, self.counts[at], 0)[place], kind[place]
-
-
-def _before(kinds: np.ndarray) -> np.ndarray:
-    """The class before each token; a text starts after the end of another."""
-    return np.concatenate([[END], kinds[:-1]])
-
-
-def _seated(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Tables after the customers sat down one after another; ``opening`` is the weight of a new table.
-
-    Late customers, who hardly change the odds, are seated in small groups.
-    """
-    tables, seated, group = np.minimum(customers, 1), 1, 1
-    while (active := np.flatnonzero(customers > seated)).size:
-        chance = opening[active] / (opening[active] + seated - DISCOUNT * tables[active])
-        tables[active] += rng.binomial(np.minimum(group, customers[active] - seated), chance)
-        seated, group = seated + group, max(1, seated // 8)
-    return tables
-
+            tokens, _ = _tokens(block)
+            held.append((_before(tokens), tokens, np.ones(len(tokens), np.int64)))
+            if sum(len(part[0]) for part in held) > 2 * HELD:
+                held = [added()]
+                if len(held[0][0]) > HELD:
+                    yield emit(*held.pop())
+    if held:
+        yield emit(*added())
 
-def sample_predictions(follow: np.ndarray, seed: int) -> np.ndarray:
-    """Probabilities of a class (column) after another (row), averaged over the sweeps of one chain."""
-    rng, n = np.random.default_rng(seed), len(follow)
-    tables, total = np.minimum(follow, 1), np.zeros((n, n))
-    parents = np.minimum(tables.sum(0), 1)
-    for sweep in range(BURN_IN + SWEEPS):
-        guests = tables.sum(0)  # the parent's customers
-        parents = _seated(guests, (STRENGTH + DISCOUNT * (parents.sum() - parents)) / n, rng)
-        parent = (guests - DISCOUNT * parents + (STRENGTH + DISCOUNT * parents.sum()) / n) / (STRENGTH + guests.sum())
-        others = tables.sum(1, keepdims=True) - tables
-        tables = _seated(follow.ravel(), ((STRENGTH + DISCOUNT * others) * parent).ravel(), rng).reshape(n, n)
-        if sweep >= BURN_IN:
-            kept = STRENGTH + DISCOUNT * tables.sum(1, keepdims=True)
-            total += (follow - DISCOUNT * tables + kept * parent) / (STRENGTH + follow.sum(1, keepdims=True))
-    return total / SWEEPS
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, after a step of six to where it is exact enough."""
+    y = x + 6
+    return (y - 0.5) * np.log(y) - y + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
-def _predictions(spark: SparkSession, follow: np.ndarray) -> np.ndarray:
-    given = spark.sparkContext.broadcast(follow)
 
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"chances": [sample_predictions(given.value, int(seed)).tobytes() for seed in batch["id"]]})
+def draw_tables(customers: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Numbers of tables t, with chances in proportion to (weight / 4) ** t times the ways to seat the customers at t tables.
 
-    drawn = spark.range(0, CHAINS, 1, CHAINS).mapInPandas(chain, "chances binary").collect()
-    return np.mean([np.frombuffer(r["chances"]).reshape(follow.shape) for r in drawn], 0)
+    A Poisson variable with the same most likely value is drawn until it is accepted.
+    """
+    n, tables = customers.astype(float), np.ones(len(customers), np.int64)
+    half = (2 * n - 1 + weight) / 2
+    mode = n * weight / (half + np.sqrt(np.maximum(half * half - n * weight, 0)))  # where t and t + 1 are equally likely
+    slope = np.log(np.maximum(weight, 1e-300) / np.maximum(mode, 1e-300))
+
+    def excess(at: np.ndarray, t: np.ndarray) -> np.ndarray:
+        return t * slope[at] + _log_gamma(2 * n[at] - t) - _log_gamma(n[at] - t + 1)
+
+    left = np.flatnonzero(customers > 1)
+    top = np.zeros(len(n))
+    top[left] = excess(left, np.minimum(np.floor(mode[left]) + 1, n[left]))
+    while left.size:
+        t = 1 + rng.poisson(mode[left])
+        fits = t <= n[left]
+        fits[fits] = np.log(rng.random(fits.sum())) <= excess(left[fits], t[fits]) - top[left[fits]]
+        tables[left[fits]] = t[fits]
+        left = left[~fits]
+    return tables
 
 
-class Model(NamedTuple):
-    tokens: int
-    distinct: int
-    vocabulary: Vocabulary
-    chances: np.ndarray  # of a class after another
-    other_tokens: int
-    other_distinct: int
-
-
-def learn(texts: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
-    """The model, and the counts (word, n) of all words learned."""
-    spark, rows = texts.sparkSession, texts.select(F.col(text_col).alias("text"))
-    counts = saved(rows.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    tokens, distinct = (int(x) for x in counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first())
-    often = counts.where((F.col("n") * FREQUENT >= tokens) | (F.col("word") == 0)).toPandas()  # at most FREQUENT words and the end
-    often["word"] = often["word"].to_numpy(np.int64).view(np.uint64)
-    often = often.sort_values(["n", "word"], ascending=[False, True])
-    often["kind"] = OTHER
-    own = often.index[often["word"] != END_WORD][:CLASSES - 2]
-    often.loc[own, "kind"] = np.arange(2, 2 + len(own))
-    often.loc[often["word"] == END_WORD, "kind"] = END
-    in_classes = often[often["kind"] != OTHER]
-    often = often.sort_values("word")
-    vocabulary = Vocabulary(*(often[c].to_numpy() for c in ("word", "n", "kind")))
-    given = spark.sparkContext.broadcast(vocabulary)
+@F.pandas_udf(LongType())
+def _tables(customers: pd.Series, weight: pd.Series) -> pd.Series:
+    return pd.Series(draw_tables(customers.to_numpy(), weight.to_numpy(), np.random.default_rng()))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            for block in word_blocks(batch.column("text"), SPACED, BLOCK):
-                _, kinds = given.value.find(_tokens(block)[0])
-                total += np.bincount(_before(kinds) * CLASSES + kinds, minlength=len(total))
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["pair", "n"])
 
-    found = rows.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()  # at most CLASSES ** 2 rows
-    follow = np.zeros(CLASSES * CLASSES, np.int64)
-    follow[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    chances = _predictions(spark, follow.reshape(CLASSES, CLASSES))
-    return Model(tokens, distinct, vocabulary, chances, tokens - int(in_classes["n"].sum()), distinct - len(in_classes)), counts
+@F.pandas_udf(DoubleType())
+def _gamma(shape: pd.Series) -> pd.Series:
+    return pd.Series(np.random.default_rng().standard_gamma(shape.to_numpy()))
 
 
-def score(docs: DataFrame, model: Model, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: id, n_tokens, n_known, base_score (add-one unigrams), score (log10 of the text's probability), perplexity."""
+class Model(NamedTuple):
+    tokens: int
+    distinct: int
+    words: DataFrame  # word, n, value: log10 of its chance in the parent and of what its restaurant leaves to the parent
+    pairs: DataFrame  # pair, bonus: log10 of how much likelier the pair is than by its words' values
+    unseen: float  # value of a word never seen
+
+
+def _with_word(rows: DataFrame, key: str, words: DataFrame, value: str, often: Column) -> DataFrame:
+    """Adds a word's value to rows that name it in ``key``; frequent words are broadcast."""
+    values = words.select(F.col("word").alias(key), F.col(value).alias(f"{key}_{value}"), often.alias("often"))
+    met = rows.join(F.broadcast(values.where("often").drop("often")), key, "left")
+    rest = met.where(F.col(f"{key}_{value}").isNull()).select(*rows.columns).join(values.where("not often").drop("often"), key)
+    return met.where(F.col(f"{key}_{value}").isNotNull()).unionByName(rest)
+
+
+def _by_word(pairs: DataFrame) -> DataFrame:
+    """Per word: its customers in the parent (guests), and the tables (opened) and customers (n) of its own restaurant."""
+    none = F.lit(0).cast("long")
+    roles = F.array(F.struct("word", F.col("tables").alias("guests"), none.alias("opened"), none.alias("n")),
+                    F.struct(F.col("before").alias("word"), none.alias("guests"), F.col("tables").alias("opened"), F.col("n")))
+    return _added(pairs.select(F.inline(roles)))
+
+
+def _added(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("guests", "opened", "n")))
+
+
+def learn(texts: DataFrame, text_col: str = "text") -> Model:
+    """Counts all pairs of words in the texts and samples their tables."""
+    counted = texts.select(F.col(text_col).alias("text")).mapInArrow(_count_pairs, "before long, word long, n long")
+    pairs = saved(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    one = F.lit(1).cast("long")
+    once = saved(_by_word(pairs.where("n = 1").withColumn("tables", one)), "once")
+    seated = pairs.where("n > 1").withColumn("tables", one).withColumn("total", F.lit(0).cast("long"))
+    rng, kept = np.random.default_rng(), []
+    for sweep in range(BURN_IN + SWEEPS + 1):
+        words = _added(once.unionByName(_by_word(seated)))
+        words = saved(words.withColumn("chance", _gamma(F.col("guests") - DISCOUNT)).withColumn("room", _gamma(F.col("opened") + STRENGTH / DISCOUNT)), "words")
+        tokens, distinct, guests, chances = words.agg(F.sum("n"), F.count("word"), F.sum("guests"), F.sum("chance")).first()
+        tokens, guests = tokens or 0, guests or 0
+        often = F.col("n") * FREQUENT >= tokens
+        if sweep > BURN_IN:
+            parent = (F.col("guests") - DISCOUNT) / (STRENGTH + guests)
+            kept.append((words.select("word", "n", parent.alias("chance"), (STRENGTH + DISCOUNT * F.col("opened")).alias("room")),
+                         (STRENGTH + DISCOUNT * distinct) / (STRENGTH + guests)))
+        if sweep < BURN_IN + SWEEPS:
+            share = 2 / ((chances or 0) + rng.standard_gamma(STRENGTH + DISCOUNT * distinct))
+            given = _with_word(_with_word(seated.select("before", "word", "n", "total"), "word", words, "chance", often), "before", words, "room", often)
+            drawn = given.withColumn("tables", _tables("n", F.col("word_chance") * F.col("before_room") * share))
+            total = F.col("total") + F.col("tables") if sweep >= BURN_IN else F.col("total")
+            seated = saved(drawn.select("before", "word", "n", "tables", total.alias("total")), "seated")
+    means = reduce(DataFrame.unionByName, (words for words, _ in kept)).groupBy("word").agg(
+        F.first("n").alias("n"), F.avg("chance").alias("chance"), F.avg("room").alias("room"))
+    means = saved(means.withColumn("value", F.log10(F.col("chance") * F.col("room") / (F.col("n") + STRENGTH))), "means")
+    mass = pairs.where("n = 1").select("before", "word", F.lit(1 - DISCOUNT).alias("mass")).unionByName(
+        seated.select("before", "word", (F.col("n") - DISCOUNT * F.col("total") / SWEEPS).alias("mass")))
+    mass = _with_word(_with_word(mass, "word", means, "chance", often), "before", means, "room", often)
+    bonus = F.log10(1 + F.col("mass") / (F.col("word_chance") * F.col("before_room")))
+    return Model(tokens, distinct, means.select("word", "n", "value"), saved(mass.select(_pair_column().alias("pair"), bonus.alias("bonus")), "bonus"),
+                 float(np.log10(np.mean([unseen for _, unseen in kept]))))
+
+
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: id, n_tokens, n_known, base_score (add-one unigrams), score (log10 of the text's probability), perplexity.
+
+    Each token of a text is once the word that follows and once the word before, so a text's score is the sum of its
+    tokens' values and of its pairs' bonuses.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    given = docs.sparkSession.sparkContext.broadcast(model)
-    total, unseen = STRENGTH + model.other_tokens, STRENGTH + DISCOUNT * model.other_distinct
-    names = ["id", "n_tokens", "n_known", "base", "score", "words"]
+    often = model.words.where(F.col("n") * FREQUENT >= model.tokens).toPandas()  # at most FREQUENT words
+    often["word"] = often["word"].to_numpy(np.int64).view(np.uint64)
+    often = often.sort_values("word")
+    given = docs.sparkSession.sparkContext.broadcast(tuple(often[c].to_numpy() for c in ("word", "n", "value")))
+    names = ["id", "n_tokens", "n_known", "base", "score", "words", "pairs"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = given.value
-        logs = np.log10(model.chances)
+        words, counts, values = given.value
         for batch in batches:
             for block in word_blocks(batch.column("text"), SPACED, BLOCK):
                 tokens, bounds = _tokens(block)
-                n, kinds = model.vocabulary.find(tokens)
-                chance = logs[_before(kinds), kinds]
-                among = (kinds == OTHER) & (n > 0)
-                chance[among] += np.log10((n[among] - DISCOUNT) / total)
+                at = np.minimum(np.searchsorted(words, tokens), max(0, len(words) - 1))
+                met = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
+                n, value = np.zeros(len(tokens)), np.zeros(len(tokens))
+                n[met], value[met] = counts[at[met]], values[at[met]]
 
-                def by_text(values: np.ndarray) -> pa.Array:
-                    return pa.array(np.add.reduceat(values, bounds[:-1]))
+                def by_text(numbers: np.ndarray) -> pa.Array:
+                    return pa.array(np.add.reduceat(numbers, bounds[:-1]))
 
-                rare = np.flatnonzero(n == 0)
+                rare = np.flatnonzero(~met)
                 ends = pa.array(np.searchsorted(rare, bounds).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(block.first, block.rows), pa.array(np.diff(bounds)), by_text((n > 0).astype(np.int64)),
-                    by_text(np.log10(n + 1.0)), by_text(chance), pa.ListArray.from_arrays(ends, pa.array(tokens[rare].view(np.int64)))], names=names)
+                    batch.column("id").slice(block.first, block.rows), pa.array(np.diff(bounds)), by_text(met.astype(np.int64)),
+                    by_text(np.log10(n + 1)), by_text(value), pa.ListArray.from_arrays(ends, pa.array(tokens[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(_pair(_before(tokens), tokens).view(np.int64)))], names=names)
 
-    schema = f"id {id_type}, n_tokens long, n_known long, base double, score double, words array<long>"
+    schema = f"id {id_type}, n_tokens long, n_known long, base double, score double, words array<long>, pairs array<long>"
     measured = saved(rows.mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = measured.select("row", F.explode("words").alias("word")).where(F.col("word") != 0)
-    met = rare.join(counts.where(F.col("n") * FREQUENT < model.tokens), "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    chance = F.when(F.col("n") > 0, F.col("n") - DISCOUNT).otherwise(unseen) / total
-    sums = met.groupBy("row").agg(F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"),
-                                  F.sum(F.log10(chance)).alias("more_score"))
-    both = measured.drop("words").join(sums, "row", "left").na.fill(0, ["more_known", "more_base", "more_score"])
-    whole = F.col("score") + F.col("more_score")
-    return both.select(F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"),
+    rare = measured.select("row", F.explode("words").alias("word")).join(model.words.where(F.col("n") * FREQUENT < model.tokens), "word", "left")
+    met = measured.select("row", F.explode("pairs").alias("pair")).join(model.pairs, "pair")
+    known, base, value = F.col("n").isNotNull().cast("long"), F.log10(F.coalesce("n", F.lit(0)) + 1), F.coalesce("value", F.lit(model.unseen))
+    more = rare.select("row", known.alias("known"), base.alias("more_base"), value.alias("more")).unionByName(
+        met.select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("more_base"), F.col("bonus").alias("more")))
+    sums = more.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "more_base", "more")))
+    both = measured.drop("words", "pairs").join(sums, "row", "left").na.fill(0, ["known", "more_base", "more"])
+    whole = F.col("score") + F.col("more")
+    return both.select(F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
                        (F.col("base") + F.col("more_base") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
                        whole.alias("score"), F.pow(F.lit(10.0), -whole / F.col("n_tokens")).alias("perplexity"))

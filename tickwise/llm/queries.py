@@ -84,8 +84,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model learned from six sevenths of them."""
     docs = table(spark, folder, "documents")
-    model, counts = pitman_yor.learn(docs.where(~held_out(7)))
-    found = pitman_yor.score(docs, model, counts)
+    model = pitman_yor.learn(docs.where(~held_out(7)))
+    found = pitman_yor.score(docs, model)
     return found.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                         "base_score", "score", "perplexity")
 
