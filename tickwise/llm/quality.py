@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,16 +101,35 @@ class QualityModel(NamedTuple):
     prior: float  # log-odds
 
 
-def _featured(docs: DataFrame) -> pd.DataFrame:
-    """The sample's features of both views, its labels, and the view that learns from them."""
+def _featured(docs: DataFrame) -> DataFrame:
+    """The features of both views for a sample of documents; a hash of the id orders them and tells which serve to calibrate."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), ALNUM):
                 part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([pa.array([f.astype(np.int32) for f in text_features(block)], pa.list_(pa.int32())), part.column("metadata"), part.column("good"), part.column("view")],
-                                                 names=["words", "metadata", "good", "view"])
+                words = pa.array([f.astype(np.int32) for f in text_features(block)], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([words, *map(part.column, names[1:])], names=names)
 
-    return docs.select("text", "metadata", "good", "view").mapInArrow(compute, "words array<int>, metadata array<long>, good boolean, view int").toPandas()
+    names = ["words", "metadata", "good", "view", "place"]
+    given = docs.select("text", "metadata", "good", "view", F.xxhash64("id", F.lit(3)).alias("place"))
+    return given.mapInArrow(compute, "words array<int>, metadata array<long>, good boolean, view int, place long")
+
+
+def _fitted(sample: DataFrame, prior: float) -> QualityModel:
+    """Fits and calibrates both views in one task, which the limits on samples keep small; only the weights come back."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        good, view, place = (rows.column(c).to_numpy() for c in ("good", "view", "place"))
+        held, found = (view < 0) & (place % 4 == 0), []
+        for i, name in enumerate(("words", "metadata")):
+            features, learned = rows.column(name).to_numpy(), ((view < 0) & ~held) | (view == i)
+            linear = fit(list(features[learned]), good[learned].astype(bool))
+            found.append((linear.weight.tobytes(), float(linear.bias), *calibrate(linear.margins(list(features[held])), good[held].astype(bool))))
+        yield pa.RecordBatch.from_arrays([pa.array([0, 1]), *map(pa.array, zip(*found))], names=["view", "weight", "bias", "scale", "shift"])
+
+    one_task = sample.repartition(1).sortWithinPartitions("place", "good", "view")
+    views = sorted(one_task.mapInArrow(train, "view long, weight binary, bias double, scale double, shift double").collect())
+    return QualityModel([Linear(np.frombuffer(v["weight"], np.float32), v["bias"]) for v in views], [(v["scale"], v["shift"]) for v in views], prior)
 
 
 def _drawn(scores: DataFrame, teacher: str, view: int) -> DataFrame:
@@ -131,26 +149,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, metadata: list[Column], id
     labels = labels.where(F.col("good").isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.min("good").alias("good"))
     chosen = labels.orderBy(F.xxhash64("id", F.lit(7))).limit(LABELLED).withColumn("view", F.lit(-1))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), metadata_features(metadata).alias("metadata"))
-    sample = _featured(rows.join(F.broadcast(chosen), "id"))
-    share = sample["good"].mean() if len(sample) else 0.5
+    labelled = saved(_featured(rows.join(F.broadcast(chosen), "id")), "labelled")
+    sizes = {(r["held"], r["good"]): r["count"] for r in labelled.groupBy((F.col("place") % 4 == 0).alias("held"), "good").count().collect()}
+    share = sum(n for (_, good), n in sizes.items() if good) / sum(sizes.values()) if sizes else 0.5
     prior = float(np.log(np.clip(share, 0.01, 0.99) / np.clip(1 - share, 0.01, 0.99)))
-    test = np.arange(len(sample)) % 4 == 0  # serves to calibrate
-    own, held = sample[~test], sample[test]
-    if min(own["good"].nunique(), held["good"].nunique()) < 2:
+    if len(sizes) < 4:  # no good or no bad document to learn from or to calibrate with
         return QualityModel([], [], prior)
     keyed = docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.get(metadata_features(metadata), F.lit(0)).alias("kind")))
-    lessons = [own, own]
-    for round_ in range(ROUNDS + 1):
-        views = [fit(list(lesson[view]), lesson["good"].to_numpy(bool)) for view, lesson in zip(("words", "metadata"), lessons)]
-        scales = [calibrate(v.margins(list(held[view])), held["good"].to_numpy(bool)) for view, v in zip(("words", "metadata"), views)]
-        model = QualityModel(views, scales, prior)
-        if round_ < ROUNDS:
-            scores = score_quality(keyed, model, metadata, "_key", text_col).select("_key.*", "by_text", "by_metadata")
-            scores = saved(scores.where("id is not null").join(labels, "id", "left_anti"), "scores")
-            picked = _drawn(scores, "by_metadata", 0).unionByName(_drawn(scores, "by_text", 1))
-            lessons = drawn = None  # frees the last sample before the next one comes
-            drawn = _featured(rows.join(F.broadcast(picked), "id"))  # bounded by both limits
-            lessons = [pd.concat([own, drawn[drawn["view"] == view]]) for view in (0, 1)]
+    model = _fitted(labelled, prior)
+    for _ in range(ROUNDS):
+        scores = score_quality(keyed, model, metadata, "_key", text_col).select("_key.*", "by_text", "by_metadata")
+        scores = saved(scores.where("id is not null").join(labels, "id", "left_anti"), "scores")
+        picked = _drawn(scores, "by_metadata", 0).unionByName(_drawn(scores, "by_text", 1))
+        model = _fitted(labelled.unionByName(_featured(rows.join(F.broadcast(picked), "id"))), prior)
     return model
 
 
