@@ -1,8 +1,10 @@
 """Bucketed ordered scans give the same answer for any bucket size."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.operators import leverage as lev
+from tickwise.operators import scan
 from tickwise.operators import windows as win
 from tickwise.sources.logs import leverage_rows, quotes, read_table
 
@@ -26,3 +28,21 @@ def test_bucket_size_does_not_change_results(spark, data_dir, rows_per_bucket):
     q = quotes(log)
     same(lev.leverage_at_arrival(q, levs, rows_per_bucket).drop("_decided"),
          lev.leverage_at_arrival(q, levs, big).drop("_decided"))
+
+
+def _most_rows_of_a_task(rows):
+    found = rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    assert sum(r["rows"] for r in found) == 20_000
+    return max(r["rows"] for r in found)
+
+
+def _hot_log(spark):
+    return spark.range(20_000).selectExpr("id as seq", "if(id < 0, 'B', 'A') as symbol", "1.0D as tradeValue", "id * 1000 as record_ms")
+
+
+def test_a_hot_symbol_of_a_large_log_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 2500)
+    log = _hot_log(spark)
+    buckets = scan.order_buckets(log, "seq", 2500)
+    placed = log.withColumn("_qb", buckets.of())
+    assert _most_rows_of_a_task(scan.distinct_by_seq_within(placed, ["symbol", "_qb"], buckets)) <= 10_000

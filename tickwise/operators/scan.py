@@ -53,6 +53,7 @@ class Buckets:
     count: int
     first: tuple[int, ...]
     parts: tuple[int, ...]
+    rows: int = 0
 
     def of(self) -> Column:
         """Bucket number of each row (0-based, never decreasing with the order)."""
@@ -65,7 +66,7 @@ class Buckets:
             tables = (F.split(F.lit(",".join(map(str, x))), ",").cast("array<bigint>") for x in (self.first, self.parts))
             first, parts = (F.element_at(x, (cell + 1).cast("int")) for x in tables)
         within = F.greatest(F.lit(0), F.least(F.lit(self.width - 1), value - F.lit(self.low) - cell * F.lit(self.width)))
-        return F.when(value.isNotNull(), first + F.floor(within * parts / F.lit(self.width))).cast("long")
+        return F.when(value.isNotNull(), first + F.floor(within * parts / F.lit(self.width))).cast("int")
 
 
 # Steps of the quantile statistics, and cells between the outermost of them.
@@ -108,7 +109,21 @@ def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BU
         held += share
         if own > 1 or held >= target:
             bucket, held = bucket + own, 0.0
-    return Buckets(column, low, width, bucket + 1, tuple(first), tuple(parts))
+    return Buckets(column, low, width, bucket + 1, tuple(first), tuple(parts), int(row["n"]))
+
+
+def spread(rows: DataFrame, keys: list[str], buckets: Buckets) -> DataFrame:
+    """Shuffles by ``keys``, the last of which is the bucket; from the size of one bucket on, into a task per bucket.
+
+    Without a given number of tasks, adaptive execution merges them by their compressed size.  A row of an
+    ordered log takes about ten bytes there, but hundreds in a sort or a hash table.
+    """
+    if buckets.rows <= ROWS_PER_BUCKET:
+        return rows.repartition(*keys)
+    if len(keys) == 1:  # by number, as hashing would put several buckets into one task
+        return rows.repartitionById(buckets.count, F.col(keys[0]))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return rows.repartition(max(usual, buckets.count), *keys)
 
 
 def distinct_by_seq_within(df: DataFrame, keys: list[str], buckets: Buckets | None = None) -> DataFrame:
@@ -121,10 +136,7 @@ def distinct_by_seq_within(df: DataFrame, keys: list[str], buckets: Buckets | No
     selected columns removes them.
     """
     rows = _non_null(df, keys)
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    if buckets is not None and buckets.count > usual:  # every bucket gets a task
-        return drop_copies(rows.repartition(buckets.count, *keys))
-    return drop_copies(rows.repartition(*keys))
+    return drop_copies(rows.repartition(*keys) if buckets is None else spread(rows, keys, buckets))
 
 
 def running_count(df: DataFrame, keys: list[str], order: str | list[str], bucket: str,
