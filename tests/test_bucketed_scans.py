@@ -46,3 +46,8 @@ def test_a_hot_symbol_of_a_large_log_is_spread_over_tasks(spark, monkeypatch):
     buckets = scan.order_buckets(log, "seq", 2500)
     placed = log.withColumn("_qb", buckets.of())
     assert _most_rows_of_a_task(scan.distinct_by_seq_within(placed, ["symbol", "_qb"], buckets)) <= 10_000
+
+
+def test_stream_time_of_a_large_log_has_a_task_for_each_bucket(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 2500)
+    assert _most_rows_of_a_task(win.quotes_with_stream_time(_hot_log(spark), rows_per_bucket=2500)) <= 4_000

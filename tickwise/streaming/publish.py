@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tickwise.config import GRACE_MS, ROWS_PER_BUCKET, WINDOW_MS
 from tickwise.functions.columns import window_start
-from tickwise.operators.scan import order_buckets, running_max_global
+from tickwise.operators.scan import order_buckets, running_max_global, spread
 from tickwise.operators.windows import with_window
 from tickwise.schemas import _schema
 from tickwise.sources.logs import valid_quotes
@@ -136,7 +136,8 @@ class StreamTime:
         """Adds ``stream_ms``: the greatest publish time up to each quote, in log order."""
         before = self.before(batch_id)
         buckets = order_buckets(batch, "seq", rows_per_bucket)
-        timed = running_max_global(batch.withColumn("_qb", buckets.of()), "record_ms", "seq", buckets, "_qb", "stream_ms").drop("_qb")
+        placed = batch.withColumn("_qb", buckets.of())
+        timed = running_max_global(spread(placed, ["_qb"], buckets), "record_ms", "seq", buckets, "_qb", "stream_ms", carry_source=placed).drop("_qb")
         return timed if before is None else timed.withColumn("stream_ms", F.greatest(F.col("stream_ms"), F.lit(before)))
 
 
