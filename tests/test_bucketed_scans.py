@@ -51,3 +51,16 @@ def test_a_hot_symbol_of_a_large_log_is_spread_over_tasks(spark, monkeypatch):
 def test_stream_time_of_a_large_log_has_a_task_for_each_bucket(spark, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_BUCKET", 2500)
     assert _most_rows_of_a_task(win.quotes_with_stream_time(_hot_log(spark), rows_per_bucket=2500)) <= 4_000
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quotes_with_a_price_are_shuffled_once_for_their_leverage(spark):
+    log = _hot_log(spark).withColumn("tradeValue", F.col("seq").cast("double"))
+    updates = spark.createDataFrame([(1, "A", 2.0, 5000), (2, "A", None, 9000)], "seq long, symbol string, leverage double, record_ms long")
+    found = lev.leverage_at_arrival(log, updates)
+    assert found.where("leverage = 2").count() == 4 and found.count() == 20_000
+    found.collect()
+    assert "ReusedExchange" in _plan(found)

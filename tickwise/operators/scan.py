@@ -219,7 +219,11 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, probe_time: str
     # Carry-in: the same over all earlier buckets of the key (max_by keeps a
     # null value of the winning record, which is how deletes stay visible).
     # The per-bucket aggregate reads the shuffle the window uses.
-    per = merged.groupBy(key, "_b").agg(F.max("_ro").alias("_po"), F.max_by("_rv", "_ro").alias("_pv"))
+    # Counting the probes' doubles, which are no part of what copies are told by, keeps them in that shuffle: without
+    # them it would be another one.
+    doubles = [F.count(c) for c, t in probes.dtypes if t == "double"]
+    per = merged.groupBy(key, "_b").agg(F.max("_ro").alias("_po"), F.max_by("_rv", "_ro").alias("_pv"),
+                                        sum(doubles, F.lit(0)).alias("_held")).where("_held >= 0")
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(_UNBOUNDED, -1)
     carry = per.select(key, "_b", F.max("_po").over(earlier).alias("_co"),
                        F.max_by("_pv", "_po").over(earlier).alias("_cv"))
