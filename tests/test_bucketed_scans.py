@@ -7,6 +7,7 @@ from tickwise.operators import leverage as lev
 from tickwise.operators import scan
 from tickwise.operators import windows as win
 from tickwise.sources.logs import leverage_rows, quotes, read_table
+from tickwise.streaming.common import one_per_key
 
 
 @pytest.mark.parametrize("rows_per_bucket", [37, 1000])
@@ -64,3 +65,11 @@ def test_quotes_with_a_price_are_shuffled_once_for_their_leverage(spark):
     assert found.where("leverage = 2").count() == 4 and found.count() == 20_000
     found.collect()
     assert "ReusedExchange" in _plan(found)
+
+
+def test_a_micro_batch_is_shuffled_before_it_is_sorted(spark):
+    log = _hot_log(spark)
+    once = one_per_key(log.unionByName(log), "seq")
+    assert once.count() == 20_000
+    plan = _plan(once)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]

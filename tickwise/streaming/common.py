@@ -70,6 +70,14 @@ def _seq_range(key: str) -> Column:
     return F.floor(F.col(key) / F.lit(SEQS_PER_RANGE))
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows for each ``key``.
+
+    Rows are shuffled first, so that only what a task gets then is sorted, and not whole file splits too.
+    """
+    return rows.repartition(key).dropDuplicates([key])
+
+
 def unseen_records(batch: DataFrame, batch_id: int, seen_path: str, key: str = "seq", key_range: Column | None = None) -> DataFrame:
     """The batch's records, one per ``key``, that no earlier micro-batch had; remembers their keys.
 
@@ -81,9 +89,10 @@ def unseen_records(batch: DataFrame, batch_id: int, seen_path: str, key: str = "
     finds the same records again.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates([key]).withColumn("seq_range", _seq_range(key) if key_range is None else key_range)
+    batch = batch.withColumn("seq_range", _seq_range(key) if key_range is None else key_range)
     # One row per range, which spans SEQS_PER_RANGE offsets or a day.
     ranges = [r["seq_range"] for r in batch.select("seq_range").distinct().collect()]
+    batch = one_per_key(batch, key)
     try:
         seen = spark.read.schema(_SEEN).parquet(seen_path).where(F.col("seq_range").isin(ranges) & (F.col("batch_id") < batch_id))
         batch = batch.join(seen.select(F.col("seq").alias(key)), key, "left_anti")
