@@ -8,6 +8,7 @@ from tests.test_streaming import _land, _staged_table
 from tickwise import jobs
 from tickwise.operators.windows import with_window
 from tickwise.sources.logs import quotes, read_table
+from tickwise.streaming import handover
 from tickwise.streaming.common import RunningStreams, stream_source
 from tickwise.streaming.handover import load_history
 from tickwise.streaming.publish import published_windows
@@ -52,6 +53,22 @@ def test_handover_does_not_depend_on_its_cut(spark, data_dir):
     assert log.count() > sum(total.values())  # copies were there to be counted twice
 
 
+def test_offsets_of_the_history_are_stored_without_a_shuffle(spark, data_dir, monkeypatch):
+    base, plans, remember = f"{data_dir}/sf0.001", [], handover.remember
+
+    def watched(keys, *rest):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        remember(keys, *rest)
+
+    monkeypatch.setattr(handover, "remember", watched)
+    out = tempfile.mkdtemp(prefix="tickwise-history-")
+    log = read_table(spark, base, "quote_log")
+    load_history(spark, log, read_table(spark, base, "leverage_log"), 3000, out)
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+    stored = spark.read.parquet(f"{out}/seen").select("seq").distinct()
+    assert sorted(stored.collect()) == sorted(log.where("seq < 3000").select("seq").distinct().collect())
+
+
 def test_streams_run_until_stopped_and_count_windows_across_the_cut_whole(spark, data_dir):
     base, out = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="tickwise-live-")
     log = read_table(spark, base, "quote_log")

@@ -47,7 +47,8 @@ def load_history(spark: SparkSession, quote_log: DataFrame, leverage_log: DataFr
     CommittedTable(spark, f"{out_path}/leverage/snapshots").write(table, BEFORE_STREAM, key_column="batch_id")
     CommittedTable(spark, f"{out_path}/quarantine").write(quarantine_reasons(history), BEFORE_STREAM, key_column="batch_id")
     for stream in (out_path, totals.path, windows.path):
-        remember(history.select("seq").distinct(), BEFORE_STREAM, f"{stream}/seen")
+        # Copies may stay: offsets are only looked up, and dropping copies would shuffle the whole history each time.
+        remember(history.select("seq"), BEFORE_STREAM, f"{stream}/seen")
     # Committed last: a load that stops before this is done again.
     processed.write(processed_at_arrival(history, leverage_log), BEFORE_STREAM, partition_by=["route"], key_column="batch_id")
 
